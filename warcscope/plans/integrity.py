@@ -249,3 +249,16 @@ SELECT GC.hash, GC.gold_count, CAST(coalesce(SC.n, 0) AS BIGINT) AS suggested_co
        CASE WHEN coalesce(SC.n, 0) = 0 THEN NULL ELSE coalesce(H.n, 0) / SC.n END AS precision,
        coalesce(H.n, 0) / GC.gold_count AS recall
 FROM GC LEFT JOIN SC ON GC.hash = SC.hash LEFT JOIN H ON GC.hash = H.hash"""
+
+
+KEEP_FIRST_PAGES_SQL = """
+SELECT hash, crawl_date, domain, url FROM webpages WHERE hash IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY hash ORDER BY crawl_date) = 1"""
+
+KEEP_FIRST_SCORES_SQL = """
+SELECT hash, qid, score, suggest_date FROM scores WHERE hash IS NOT NULL AND qid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY hash, qid ORDER BY suggest_date) = 1"""
+
+EXPORT_TABLES_CSV_SQL = "SELECT hash, text, extract_date FROM page_content"
+
+CLUSTER_TABLES_SQL = "SELECT hash, qid, score, suggest_date FROM scores"
