@@ -101,6 +101,11 @@ def append_run(rows: DataFrame, scores_dir: str) -> str:
     return path
 
 
+def _report_path(scores_dir: str, run_path: str, kind: str) -> str:
+    """Run reports live beside the score folder, never inside it."""
+    return os.path.join(scores_dir.rstrip("/") + "_reports", kind, os.path.basename(run_path))
+
+
 def append_suggestions(spark: SparkSession, suggestions: DataFrame, scores_dir: str,
                        existing: DataFrame | None = None, at: dt.datetime | None = None) -> DataFrame:
     """Turn answers into score rows and append those of documents not yet scored.
@@ -116,7 +121,7 @@ def append_suggestions(spark: SparkSession, suggestions: DataFrame, scores_dir:
     path = append_run(rows, scores_dir)
     report = (SJ.failed_batches(suggestions).groupBy("status", "reason")
               .agg(F.count(F.lit(1)).alias("batches")))
-    report.write.mode("overwrite").parquet(path + "-failed")
+    report.write.mode("overwrite").parquet(_report_path(scores_dir, path, "failed_batches"))
     return spark.read.parquet(path)
 
 
@@ -143,8 +148,9 @@ def index_pending(spark: SparkSession, content: DataFrame, existing: DataFrame |
     path = append_run(rows, scores_dir)
     written = spark.read.parquet(path)
     unscored = (pending.select("hash").distinct().join(written.select("hash").distinct(), "hash", "left_anti"))
-    unscored.write.mode("overwrite").parquet(path + "-unscored")
-    return written, spark.read.parquet(path + "-unscored")
+    report = _report_path(scores_dir, path, "unscored")
+    unscored.write.mode("overwrite").parquet(report)
+    return written, spark.read.parquet(report)
 
 
 def _materialised_profiles(spark: SparkSession, root: str, out: str) -> DataFrame:

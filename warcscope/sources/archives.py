@@ -207,7 +207,7 @@ def scan_paths(paths: DataFrame) -> DataFrame:
 
         def chunks(row):
             filesystem, inner = fs.FileSystem.from_uri(row["path"])
-            with filesystem.open_input_stream(inner) as stream:
+            with filesystem.open_input_stream(inner, compression=None) as stream:
                 while True:
                     block = stream.read(_CHUNK)
                     if not block:
