@@ -53,7 +53,9 @@ def _norm(v):
 
 
 def _key(row):
-    return repr(tuple(round(v, 5) if isinstance(v, float) else v for v in row))
+    exact = tuple(repr(v) for v in row if not isinstance(v, float))
+    floats = tuple(-1e308 if v is None else v for v in row if isinstance(v, float))
+    return exact, floats
 
 
 def _close(a, b) -> bool:
