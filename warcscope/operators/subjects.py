@@ -3,17 +3,18 @@
 The scorer is a vector-space model kept as tables:
 
 * a document is the L2-normalised vector of sublinear term frequencies
-  ``1 + ln(tf)`` over its words (one aggregate per document, no join);
+  ``1 + ln(tf)`` over its words (counted per document, normalised by a window over the document);
 * a subject profile is a unit vector over at most ``terms_per_subject`` terms,
   built from its label words and from the centroid of pages that indexers gave
   it, with each term weighted by its inverse document frequency scaled to
   (0, 1];
 * a score is the dot product of the two, so it lies in [0, 1].
 
-Scoring joins document terms to profile terms on ``term``. Document terms are
-first restricted to the profile vocabulary (a semi-join against a table whose
-size is bounded by the vocabulary, not by the collection), then summed per
-``(hash, qid)`` and cut to the best subjects per page with a ranking window.
+Scoring joins document terms to profile terms on ``term`` (the profile table
+is bounded by the vocabulary, not by the collection), sums per
+``(hash, qid)`` and cuts to the best subjects per page with a ranking window.
+Document vectors are built once per run and reused for document
+frequencies, example centroids and scoring.
 """
 
 from __future__ import annotations
@@ -49,46 +50,55 @@ def words(text: Column) -> Column:
     return F.filter(F.split(folded, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
 
 
-def document_vectors(content: DataFrame) -> DataFrame:
-    """(hash, term, w): unit-length sublinear term-frequency vector per document."""
-    tf = (content.select("hash", F.explode(words(F.col("text"))).alias("term"))
-                 .groupBy("hash", "term").agg(F.count(F.lit(1)).alias("tf")))
+def document_vectors(texts: DataFrame) -> DataFrame:
+    """(hash, term, w): unit-length sublinear term-frequency vector per document.
+
+    ``texts`` holds one (hash, text) per document. Term counts and the norm are
+    computed per hash; when ``texts`` is already partitioned by hash (as the
+    output of :func:`latest_text_per_hash` is), no further shuffle is needed.
+    """
+    tf = (texts.select("hash", F.explode(words(F.col("text"))).alias("term"))
+               .groupBy("hash", "term").agg(F.count(F.lit(1)).alias("tf")))
     raw = tf.select("hash", "term", (F.lit(1.0) + F.log(F.col("tf"))).alias("w"))
-    norm = raw.groupBy("hash").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    return raw.join(norm, "hash").select("hash", "term", (F.col("w") / F.col("norm")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("hash")))
+    return raw.select("hash", "term", (F.col("w") / norm).alias("w"))
+
+
+def document_frequencies(vectors: DataFrame) -> DataFrame:
+    """(term, df): documents containing each term, combined map-side."""
+    return vectors.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def subject_profiles(vocab: DataFrame, examples: DataFrame | None, content: DataFrame,
+def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: DataFrame,
                      terms_per_subject: int = 40, label_weight: float = 1.0,
-                     example_weight: float = 1.0) -> DataFrame:
+                     example_weight: float = 1.0, max_df: float = 0.5) -> DataFrame:
     """(qid, term, weight): one unit vector per subject.
 
     ``vocab`` gives (qid, pref_label); ``examples`` gives indexer-assigned
-    (hash, qid) pairs whose texts come from ``content`` (hash, text). Label
-    words get ``label_weight``; example pages add ``example_weight`` times their
-    centroid. Every term is weighted by idf / max idf, computed over ``content``.
+    (hash, qid) pairs; ``vectors`` are the collection's document vectors (see
+    :func:`document_vectors`). Label words get ``label_weight``; example pages
+    add ``example_weight`` times their centroid. Every term is weighted by
+    idf / max idf over the collection. Terms found in more than ``max_df`` of
+    all documents are the collection's stop words: they tell no subject apart
+    and would pair every document with most subjects, so no profile keeps
+    them. A subject keeps its ``terms_per_subject`` heaviest terms (the
+    model's sparsity; ranking is limited per subject before the sort).
     """
-    docs = content.select("hash", "text").filter(F.col("text").isNotNull())
-    n_docs = docs.select("hash").distinct().count()
+    n_docs = vectors.select("hash").distinct().count()
     max_idf = _idf(F.lit(0), n_docs)
     label_terms = (vocab.select("qid", F.explode(F.array_distinct(words(F.col("pref_label")))).alias("term"))
                    .select("qid", "term", F.lit(label_weight).alias("raw")))
-    parts = [label_terms]
+    raw = label_terms
     if examples is not None:
         pairs = examples.select("hash", "qid").distinct()
-        vectors = document_vectors(docs.join(pairs.select("hash").distinct(), "hash", "left_semi"))
         per_subject = pairs.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
         centroid = (pairs.join(vectors, "hash").groupBy("qid", "term").agg(F.sum("w").alias("s"))
                     .join(per_subject, "qid")
                     .select("qid", "term", (F.lit(example_weight) * F.col("s") / F.col("n")).alias("raw")))
-        parts.append(centroid)
-    raw = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        raw = raw.unionByName(centroid)
     raw = raw.groupBy("qid", "term").agg(F.sum("raw").alias("raw"))
-    doc_freq = (docs.select("hash", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-                    .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    candidate_terms = raw.select("term").distinct()
-    df_terms = doc_freq.join(candidate_terms, "term", "left_semi")
-    weighted = (raw.join(df_terms, "term", "left")
+    weighted = (raw.join(document_frequencies(vectors), "term", "left")
+                   .filter(F.coalesce(F.col("df"), F.lit(0)) <= F.lit(max_df * n_docs))
                    .select("qid", "term",
                            (F.col("raw") * _idf(F.coalesce(F.col("df"), F.lit(0)), n_docs) / max_idf)
                            .alias("weight")))
@@ -104,15 +114,22 @@ def _idf(df: Column, n_docs: int) -> Column:
     return F.log(F.lit(float(n_docs + 1)) / (df + F.lit(1.0))) + F.lit(1.0)
 
 
-def score_documents(content: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(hash, qid, score) for every subject sharing a term with a document."""
-    docs = content.select("hash", "text").filter(F.col("text").isNotNull())
-    vectors = document_vectors(docs)
-    terms = profiles.select("term").distinct()
-    scored = (vectors.join(terms, "term", "left_semi").join(profiles, "term")
+def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(hash, qid, score) in (0, 1] for every subject sharing a term with a document.
+
+    The join on ``term`` keeps the document side's partitioning by hash when
+    the profile table is broadcast (Spark decides from its size), so the sum
+    per (hash, qid) and the per-page ranking need no further shuffle.
+    """
+    scored = (vectors.join(profiles, "term")
               .groupBy("hash", "qid").agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
-    return scored.select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score")) \
-                 .filter(F.col("score") > 0)
+    return (scored.select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
+                  .filter(F.col("score") > 0))
+
+
+def score_documents(content: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(hash, qid, score) for the latest text of every document in ``content``."""
+    return score_vectors(document_vectors(latest_text_per_hash(content)), profiles)
 
 
 def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> DataFrame:
@@ -128,16 +145,27 @@ def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> D
 
 
 def latest_text_per_hash(content: DataFrame) -> DataFrame:
-    """One text per hash: the row with the greatest extract_date, non-null text."""
+    """One text per hash: the row with the greatest extract_date, non-null text.
+
+    Texts are hash-partitioned into ``spark.sql.shuffle.partitions`` parts
+    first: tokenising and counting words is the heavy step that follows, and
+    a fixed partition count keeps it spread over all cores instead of being
+    coalesced by size (text is small in bytes but costly per byte).
+    """
     rows = content.filter(F.col("text").isNotNull() & F.col("hash").isNotNull())
-    return (rows.groupBy("hash").agg(F.max(F.struct("extract_date", "text")).alias("_r"))
+    parts = int(content.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(parts, "hash").groupBy("hash").agg(F.max(F.struct("extract_date", "text")).alias("_r"))
                 .select("hash", F.col("_r.text").alias("text"), F.col("_r.extract_date").alias("extract_date")))
 
 
 def suggest_subjects(content: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
     """(hash, qid, score): up to ``limit`` best subjects per page text."""
-    return top_subjects(score_documents(latest_text_per_hash(content), profiles), limit) \
-        .select("hash", "qid", "score")
+    return top_subjects(score_documents(content, profiles), limit).select("hash", "qid", "score")
+
+
+def suggest_from_vectors(vectors: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
+    """(hash, qid, score): up to ``limit`` best subjects per document vector."""
+    return top_subjects(score_vectors(vectors, profiles), limit).select("hash", "qid", "score")
 
 
 def pending_documents(content: DataFrame, scores: DataFrame | None) -> DataFrame:

@@ -54,8 +54,11 @@ def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: Dat
     content = spark.read.parquet(os.path.join(stage, "page_content"))
     v = load_vocab(vocab)
     profiles_path = os.path.join(out, "_profiles")
-    SJ.subject_profiles(v, examples, content, 40).write.mode("overwrite").parquet(profiles_path)
-    scores = (SJ.suggest_subjects(content, spark.read.parquet(profiles_path))
+    vectors_path = os.path.join(out, "_vectors")
+    SJ.document_vectors(SJ.latest_text_per_hash(content)).write.mode("overwrite").parquet(vectors_path)
+    vectors = spark.read.parquet(vectors_path)
+    SJ.subject_profiles(v, examples, vectors, 40).write.mode("overwrite").parquet(profiles_path)
+    scores = (SJ.suggest_from_vectors(vectors, spark.read.parquet(profiles_path))
               .withColumn("suggest_date", run_stamp(at)))
     save_tables({"webpages": pages, "page_content": content, "vocab": v, "scores": scores}, out)
     t = Collection(webpages=read_table(spark, out, "webpages"), scores=read_table(spark, out, "scores"),

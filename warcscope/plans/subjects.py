@@ -21,33 +21,47 @@ from warcscope.session import run_dir
 from warcscope.sources.tables import SCORES_SCHEMA, read_table
 
 
+def collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Document vectors of the latest text per hash, written once under ``out``."""
+    path = os.path.join(out, "vectors")
+    texts = SJ.latest_text_per_hash(read_table(spark, root, "page_content"))
+    SJ.document_vectors(texts).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | None = None,
-                        terms_per_subject: int = 40) -> DataFrame:
+                        terms_per_subject: int = 40, vectors: DataFrame | None = None) -> DataFrame:
     """Subject profiles from the vocabulary and indexer examples under ``root``."""
     vocab = read_table(spark, root, "vocab").dropna()
     if examples is None:
         examples = read_table(spark, root, "subject_examples")
-    texts = SJ.latest_text_per_hash(read_table(spark, root, "page_content"))
-    return SJ.subject_profiles(vocab, examples, texts, terms_per_subject)
+    if vectors is None:
+        vectors = SJ.document_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
+    return SJ.subject_profiles(vocab, examples, vectors, terms_per_subject)
+
+
+def collection_model(spark: SparkSession, root: str, out: str,
+                     examples: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(document vectors, subject profiles), both materialised under ``out``."""
+    vectors = collection_vectors(spark, root, out)
+    path = os.path.join(out, "profiles")
+    collection_profiles(spark, root, examples, vectors=vectors).write.mode("overwrite").parquet(path)
+    return vectors, spark.read.parquet(path)
 
 
 def subject_profiles(spark: SparkSession, root: str) -> DataFrame:
     """(qid, term, weight) per vocabulary subject, written as a model table."""
-    path = os.path.join(run_dir(spark, "subject_profiles"), "profiles")
-    collection_profiles(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return collection_model(spark, root, run_dir(spark, "subject_profiles"))[1]
 
 
 def suggest_with_examples(spark: SparkSession, root: str, examples: DataFrame | None = None) -> DataFrame:
     """Up to five scored subjects for every page text (latest extraction per hash).
 
-    The profile model is materialised once under the working folder, so the
-    scoring plan reads it instead of recomputing its lineage.
+    Document vectors and the profile model are materialised once under the
+    working folder; scoring reuses the vectors instead of re-reading texts.
     """
-    path = os.path.join(run_dir(spark, "suggest_subjects"), "profiles")
-    collection_profiles(spark, root, examples).write.mode("overwrite").parquet(path)
-    profiles = spark.read.parquet(path)
-    return SJ.suggest_subjects(read_table(spark, root, "page_content"), profiles)
+    vectors, profiles = collection_model(spark, root, run_dir(spark, "suggest_subjects"), examples)
+    return SJ.suggest_from_vectors(vectors, profiles)
 
 
 def suggest_subjects(spark: SparkSession, root: str) -> DataFrame:
@@ -154,9 +168,7 @@ def index_pending(spark: SparkSession, content: DataFrame, existing: DataFrame |
 
 
 def _materialised_profiles(spark: SparkSession, root: str, out: str) -> DataFrame:
-    path = os.path.join(out, "profiles")
-    collection_profiles(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return collection_model(spark, root, out)[1]
 
 
 def index_pending_content(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +216,7 @@ def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32) -> Da
     """
     out = run_dir(spark, "score_in_batches")
     path = os.path.join(out, "profiles")
-    collection_profiles(spark, root).write.mode("overwrite").parquet(path)
+    collection_model(spark, root, out)
     pending = SJ.pending_documents(SJ.latest_text_per_hash(read_table(spark, root, "page_content")),
                                    read_table(spark, root, "scores"))
     return SJ.score_in_batches(pending, profile_model_factory(path), batch_size)
