@@ -19,7 +19,8 @@ CASES = [
     "vocab_count_per_domain", "scores_for_domain", "domain_volume_vs_score",
     "avg_score_by_crawl_date", "page_label_count_vs_score", "domain_diversity_vs_max_score",
     "label_reach_vs_score", "score_histogram", "domain_page_share", "metric_correlation",
-    "score_trend", "top_labels_per_domain", "subject_trend",
+    "score_trend", "top_labels_per_domain", "subject_trend", "domain_similarity",
+    "subject_cooccurrence",
 ]
 
 # Queries whose SQL fixes the full output order.

@@ -456,3 +456,34 @@ def approx_distinct_subjects(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_score_quantiles(load_tables(spark, root))
+
+
+def domain_similarity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    from warcscope.operators.similarity import domain_similarity as similarity
+    return similarity(load_tables(spark, root), k)
+
+
+DOMAIN_SIMILARITY_SQL = LOADED_TABLES_SQL + """,
+C AS (SELECT domain, qid, count(*)::DOUBLE AS c FROM SW GROUP BY domain, qid),
+N AS (SELECT domain, sqrt(sum(c * c)) AS n FROM C GROUP BY domain),
+U AS (SELECT C.domain, qid, c / n AS u FROM C JOIN N ON C.domain = N.domain),
+P AS (SELECT a.domain, b.domain AS similar_domain, round(sum(a.u * b.u), 12) AS cosine
+      FROM U a JOIN U b ON a.qid = b.qid AND a.domain <> b.domain GROUP BY a.domain, b.domain)
+SELECT domain, similar_domain, cosine, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY domain ORDER BY cosine DESC, similar_domain) AS rank
+  FROM P WHERE cosine > 0)
+WHERE rank <= 10"""
+
+
+def subject_cooccurrence(spark: SparkSession, root: str, min_pages: int = 5) -> DataFrame:
+    from warcscope.operators.similarity import subject_cooccurrence as cooccurrence
+    return cooccurrence(load_tables(spark, root), min_pages)
+
+
+SUBJECT_COOCCURRENCE_SQL = LOADED_TABLES_SQL + """,
+N AS (SELECT count(DISTINCT hash) AS n FROM S),
+Q AS (SELECT qid, count(*) AS n FROM S GROUP BY qid),
+P AS (SELECT a.qid AS qid_a, b.qid AS qid_b, count(*) AS pages
+      FROM S a JOIN S b ON a.hash = b.hash AND a.qid < b.qid GROUP BY a.qid, b.qid HAVING count(*) >= 5)
+SELECT qid_a, qid_b, pages, pages * (SELECT n FROM N) / (qa.n * qb.n) AS lift
+FROM P JOIN Q qa ON P.qid_a = qa.qid JOIN Q qb ON P.qid_b = qb.qid"""
