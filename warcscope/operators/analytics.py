@@ -27,9 +27,15 @@ from warcscope.operators.integrity import Collection
 def scores_pages(t: Collection, domain: str | None = None) -> DataFrame:
     """SW: scores joined to pages on hash, optionally for one exact domain.
 
-    The domain filter is applied to the page table, where it reaches the scan.
+    The domain filter is applied to the page table; with
+    ``Collection.pages_of_domain`` it reaches the Parquet scan.
     """
-    w = t.webpages if domain is None else t.webpages.filter(F.col("domain") == domain)
+    if domain is None:
+        w = t.webpages
+    elif t.pages_of_domain is not None:
+        w = t.pages_of_domain(domain)
+    else:
+        w = t.webpages.filter(F.col("domain") == domain)
     return t.scores.join(w, "hash")
 
 
@@ -43,10 +49,6 @@ def _sorted_join(values: Column) -> Column:
     return F.array_join(F.array_sort(values), ",")
 
 
-def _none_domain(t: Collection) -> DataFrame:
-    return t.webpages.limit(0)
-
-
 # Summary tables ------------------------------------------------------------
 
 def domain_summary(t: Collection) -> DataFrame:

@@ -9,6 +9,7 @@ map-side combining; none sorts a whole group.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,12 +75,19 @@ def conform(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass
 class Collection:
-    """The four loaded tables: one row per key, no nulls."""
+    """The loaded tables: one row per key, no nulls.
+
+    ``pages_of_domain`` optionally loads the pages of one site with the site
+    filter applied before the one-row-per-hash rule, so it reaches the Parquet
+    scan. That gives the same rows as filtering loaded pages because a page
+    hash is a key of its URL and the site is derived from the URL.
+    """
 
     webpages: DataFrame
     scores: DataFrame
     vocab: DataFrame
     content: DataFrame | None = None
+    pages_of_domain: Callable[[str], DataFrame] | None = None
 
 
 def load_webpages(df: DataFrame) -> DataFrame:
@@ -88,8 +96,17 @@ def load_webpages(df: DataFrame) -> DataFrame:
 
 
 def load_scores(df: DataFrame) -> DataFrame:
-    """Loaded scores: no nulls, one row per (hash, qid) (least suggest_date)."""
-    return first_per_key(df.dropna(how="any"), ["hash", "qid"], "suggest_date")
+    """Loaded scores: no nulls, one row per (hash, qid) (least suggest_date).
+
+    Rows are hash-partitioned on ``hash`` before the per-key minimum, so the
+    same shuffle serves the later join to pages on ``hash``. ``min_by`` keeps
+    the aggregate buffer fixed-width, so it runs as a hash aggregate.
+    """
+    rows = df.dropna(how="any")
+    return (rows.repartition("hash").groupBy("hash", "qid")
+                .agg(F.min_by("score", "suggest_date").alias("score"),
+                     F.min("suggest_date").alias("suggest_date"))
+                .select(*df.columns))
 
 
 def load_vocab(df: DataFrame) -> DataFrame:

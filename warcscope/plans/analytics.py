@@ -24,10 +24,12 @@ from warcscope.sources.tables import read_table
 
 def load_tables(spark: SparkSession, root: str) -> Collection:
     """The loaded pages, scores and vocabulary of the collection under ``root``."""
+    pages = read_table(spark, root, "webpages")
     return Collection(
-        webpages=load_webpages(read_table(spark, root, "webpages")),
+        webpages=load_webpages(pages),
         scores=load_scores(read_table(spark, root, "scores")),
         vocab=load_vocab(read_table(spark, root, "vocab")),
+        pages_of_domain=lambda d: load_webpages(pages.filter(F.col("domain") == d)),
     )
 
 
