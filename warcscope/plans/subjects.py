@@ -94,8 +94,8 @@ FAILED_BATCHES_SQL = """
 SELECT batch_id, run_id, endpoint, status,
        CASE WHEN status <> 200 THEN 'http_error' ELSE 'bad_body' END AS reason
 FROM suggestions
-WHERE status <> 200 OR body IS NULL OR NOT coalesce(json_valid(body), false)
-   OR json_type(body) <> 'ARRAY'"""
+WHERE status <> 200 OR body IS NULL
+   OR CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) <> 'ARRAY' ELSE true END"""
 
 
 def _read_runs(spark: SparkSession, path: str) -> DataFrame | None:
@@ -208,7 +208,8 @@ def index_until_complete(spark: SparkSession, root: str, max_rounds: int = 20) -
     return spark.createDataFrame(report, "round int, pending_docs long, scored_docs long")
 
 
-def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32) -> DataFrame:
+def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32,
+                     uri_prefix: str = "subject/") -> DataFrame:
     """Apply a subject model to pending page texts in batches of at most 32.
 
     The model is the profile table, written once as Parquet and loaded by
@@ -219,15 +220,16 @@ def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32) -> Da
     collection_model(spark, root, out)
     pending = SJ.pending_documents(SJ.latest_text_per_hash(read_table(spark, root, "page_content")),
                                    read_table(spark, root, "scores"))
-    return SJ.score_in_batches(pending, profile_model_factory(path), batch_size)
+    return SJ.score_in_batches(pending, profile_model_factory(path, uri_prefix), batch_size)
 
 
-def profile_model_factory(path: str):
-    """A factory that loads the profile table at ``path`` on the worker."""
+def profile_model_factory(path: str, uri_prefix: str = "subject/"):
+    """A factory that loads the profile table at ``path`` on the worker; answers
+    name subjects as ``uri_prefix + qid``."""
     def factory():
         import pyarrow.dataset as ds
         table = ds.dataset(path.replace("file:", ""), format="parquet").to_table()
         rows = list(zip(table.column("qid").to_pylist(), table.column("term").to_pylist(),
                         table.column("weight").to_pylist()))
-        return SJ.profile_scorer_factory(rows, "https://vocab.example/entity/")()
+        return SJ.profile_scorer_factory(rows, uri_prefix)()
     return factory

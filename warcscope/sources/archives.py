@@ -201,7 +201,11 @@ def scan_stored(files: DataFrame) -> DataFrame:
 
 def scan_paths(paths: DataFrame) -> DataFrame:
     """Record and file rows from a table of file paths (path, format), streamed
-    on the executor through the Arrow file systems, so no file is held whole."""
+    on the executor through the Arrow file systems, so no file is held whole.
+
+    Paths are spread over a fixed number of partitions first: a path row is
+    tiny, so a size-based split would put many files into one task.
+    """
     def run(batches):
         from pyarrow import fs
 
@@ -215,7 +219,9 @@ def scan_paths(paths: DataFrame) -> DataFrame:
                     yield bytes(block)
         return _rows(batches, chunks)
 
-    return paths.select("path", "format").mapInArrow(run, ARCHIVE_ROW_SCHEMA)
+    parts = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = paths.select("path", "format").repartition(parts, "path")
+    return spread.mapInArrow(run, ARCHIVE_ROW_SCHEMA)
 
 
 def captures_of(scan: DataFrame) -> DataFrame:
