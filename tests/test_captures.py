@@ -75,6 +75,16 @@ def test_text_title_and_main(spark):
     assert row["error"] is None
 
 
+def test_repaired_page_is_well_formed(spark):
+    row = PG.analyse_pages(_page_df(spark), want_repaired=True).select("page.*").first()
+    assert 'var s = "</p>";' in row["clean_html"]
+    clean = re.sub(r"<script>.*?</script>", "<script></script>", row["clean_html"], flags=re.S)
+    opened = re.findall(r"<(\w+)[ >]", clean)
+    closed = re.findall(r"</(\w+)>", clean)
+    voids = {"meta", "br", "img", "hr", "link", "input"}
+    assert sorted(t for t in opened if t not in voids) == sorted(closed)
+
+
 def test_links(spark):
     pages = PG.analyse_pages(_page_df(spark), want_main=False, want_links=True)
     edges = [(r.dest, r.anchor) for r in PG.link_edges(pages).collect()]

@@ -25,6 +25,7 @@ LINK_TYPE = T.ArrayType(T.StructType([T.StructField("dest", T.StringType()),
 PAGE_TYPE = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("text", T.StringType()),
+    T.StructField("clean_html", T.StringType()),
     T.StructField("main_html", T.StringType()),
     T.StructField("main_text", T.StringType()),
     T.StructField("lang", T.StringType()),
@@ -69,14 +70,14 @@ def html_records(captures: DataFrame, status_ok: bool = False, non_empty: bool =
 
 
 def page_parser(want_main: bool = True, want_links: bool = False,
-                profiles: dict | None = None):
+                profiles: dict | None = None, want_repaired: bool = False):
     """A pandas UDF (html, url) -> PAGE_TYPE struct; one parse per page."""
     sets = as_sets(profiles or SEED_PROFILES)
 
     def parse_batch(markup: pd.Series, url: pd.Series) -> pd.DataFrame:
         records = []
         for h, u in zip(markup, url):
-            r = H.analyse(h, u, want_links=want_links, want_main=want_main)
+            r = H.analyse(h, u, want_links=want_links, want_main=want_main, want_repaired=want_repaired)
             r["lang"] = None if r["text"] is None else H.language_of(r["text"], sets)
             r["main_lang"] = None if r["main_text"] is None else H.language_of(r["main_text"], sets)
             if r["links"] is not None:
@@ -89,12 +90,13 @@ def page_parser(want_main: bool = True, want_links: bool = False,
 
 def analyse_pages(df: DataFrame, html_col: str = "html", url_col: str = "url",
                   want_main: bool = True, want_links: bool = False,
-                  profiles: dict | None = None) -> DataFrame:
-    """Adds ``page``: title, text, main block, language and links of each row's HTML.
+                  profiles: dict | None = None, want_repaired: bool = False) -> DataFrame:
+    """Adds ``page``: title, text, repaired page (``want_repaired``), main
+    block, language and links of each row's HTML.
 
     Only the columns the parser needs cross into Python; the rest stay in the JVM.
     """
-    parser = page_parser(want_main, want_links, profiles)
+    parser = page_parser(want_main, want_links, profiles, want_repaired)
     return df.withColumn("page", parser(F.col(html_col), F.col(url_col)))
 
 
