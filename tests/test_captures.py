@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html
 import re
+from urllib.parse import urldefrag, urljoin, urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from conftest import assert_same_rows, data_root, duck_rows
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["url_keys", "dedupe_captures", "recrawl_history",
+@pytest.mark.parametrize("name", ["url_keys", "strip_http_headers", "dedupe_captures", "recrawl_history",
                                   "capture_inventory", "content_term_search"])
 def test_job_matches_sql(spark, sf, name):
     root = data_root(sf)
@@ -132,3 +134,56 @@ def test_extract_reader_rows_quality(spark):
     assert other_kept / max(other_total, 1) <= 0.03
     assert rows.select("extract_date").distinct().count() == 1
     assert rows.filter(F.col("hash") != F.md5("url")).count() == 0
+
+
+def _brute_text(body: str) -> str:
+    """Text by regular expressions alone: an independent reference."""
+    body = re.sub(r"(?is)<!--.*?-->", " ", body)
+    body = re.sub(r"(?is)<(script|style)[^>]*>.*?</\1\s*>", " ", body)
+    body = re.sub(r"(?is)<!doctype[^>]*>", " ", body)
+    body = re.sub(r"<[^>]*>", " ", body)
+    return re.sub(r"\s+", " ", html.unescape(body)).strip()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_text_and_titles_match_brute_force(spark, sf):
+    root = data_root(sf)
+    caps = spark.read.parquet(f"{root}/captures.parquet")
+    pages = PG.html_records(caps, non_empty=True).select("archive_file", "record_offset", "html")
+    got = {(r.archive_file, r.record_offset): r for r in
+           PG.analyse_pages(pages.withColumn("url", F.lit("http://x.example/")), want_main=False)
+             .select("archive_file", "record_offset", "html", "page.text", "page.title").collect()}
+    assert got
+    for row in got.values():
+        assert row.text.replace(" ", "") == _brute_text(row.html).replace(" ", "")
+        m = re.search(r"(?is)<title[^>]*>(.*?)</title>", row.html)
+        want = None if m is None else re.sub(r"\s+", " ", html.unescape(m.group(1))).strip()
+        assert row.title == want
+
+
+def test_links_match_brute_force(spark):
+    root = data_root("sf0.01")
+    caps = spark.read.parquet(f"{root}/captures.parquet")
+    got = sorted((r.src, r.dest) for r in C.archive_link_graph(spark, root).collect())
+    want = []
+    for r in PG.html_records(caps, non_empty=True).select("url", "html").collect():
+        body = re.sub(r"(?is)<!--.*?-->|<script[^>]*>.*?</script>", " ", r.html)
+        for m in re.finditer(r"""(?is)<a\s[^>]*?href\s*=\s*(?:"([^"]*)"|'([^']*)')""", body):
+            href = html.unescape(m.group(1) if m.group(1) is not None else m.group(2)).strip()
+            dest = urldefrag(r.url)[0] if href == "" else urljoin(r.url, href)
+            if urlsplit(dest).scheme in ("http", "https"):
+                want.append((r.url, dest))
+    assert got == sorted(want)
+
+
+def test_language_mix_close_to_markup_share(spark):
+    root = data_root("sf0.1")
+    mix = C.language_mix_by_domain(spark, root)
+    caps = spark.read.parquet(f"{root}/captures.parquet")
+    truth = (PG.html_records(caps, status_ok=True, non_empty=True).filter(F.col("domain").isNotNull())
+             .groupBy("domain").agg(F.count(F.lit(1)).alias("n"),
+                                    F.avg((F.regexp_extract("html", r"<html lang=\"(\w+)\"", 1) == "en")
+                                          .cast("double")).alias("share")))
+    joined = mix.join(truth, "domain")
+    assert joined.filter(F.col("pages") != F.col("n")).count() == 0
+    assert joined.filter((F.col("n") >= 30) & (F.abs(F.col("english_share") - F.col("share")) > 0.05)).count() == 0

@@ -243,3 +243,14 @@ FROM (SELECT url, regexp_replace(
                                  ':[0-9]*$', ''),
                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '^www\\.', '') AS h
       FROM (SELECT DISTINCT url FROM captures WHERE url IS NOT NULL))"""
+
+
+STRIP_HTTP_HEADERS_SQL = r"""
+SELECT archive_file, record_offset,
+  CASE WHEN raw_content IS NULL THEN NULL
+       WHEN starts_with(raw_content, 'HTTP/') THEN
+         CASE WHEN regexp_matches(raw_content, '(\r\n\r\n|\n\n)')
+              THEN regexp_replace(raw_content, '^HTTP/(?s:.*?)(\r\n\r\n|\n\n)', '')
+              ELSE '' END
+       ELSE raw_content END AS html
+FROM (SELECT DISTINCT ON (archive_file, record_offset) * FROM captures)"""
