@@ -38,6 +38,7 @@ def test_url_host_cases(spark):
 
 
 def test_strip_http_headers(spark):
+    # Made-up records with and without HTTP heads.
     rows = [("HTTP/1.1 200 OK\r\nA: b\r\n\r\n<p>x</p>\r\n\r\nmore", "<p>x</p>\r\n\r\nmore"),
             ("HTTP/1.0 200 OK\nA: b\n\nbody", "body"), ("HTTP/1.1 200 OK\r\nA: b", ""),
             ("<html>no header</html>", "<html>no header</html>"), (None, None), ("", "")]
@@ -137,7 +138,7 @@ def test_extract_reader_rows_quality(spark):
 
 
 def _brute_text(body: str) -> str:
-    """Text by regular expressions alone: an independent reference."""
+    """Text by regular expressions alone: an independent check."""
     body = re.sub(r"(?is)<!--.*?-->", " ", body)
     body = re.sub(r"(?is)<(script|style)[^>]*>.*?</\1\s*>", " ", body)
     body = re.sub(r"(?is)<!doctype[^>]*>", " ", body)

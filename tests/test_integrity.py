@@ -48,6 +48,7 @@ def test_csv_round_trip_of_awkward_text(spark):
 
 
 def test_merge_page_batch_keeps_stored_keys_and_is_idempotent(spark):
+    # Made-up stored pages and batch.
     base = run_dir(spark, "merge-test")
     stored_path = os.path.join(base, "webpages")
     stored = spark.createDataFrame([("a", 20240101000000, "x.test", "u1", False),

@@ -9,7 +9,8 @@ adding to it: restarts neither lose nor repeat rows.
 * :func:`ingest_suggestion_stream` keeps, per document, the answer of the
   usable batch with the latest ``sent_at`` in Spark's state store (a
   streaming ``max_by`` aggregate in update mode) and logs each change.
-* :func:`index_content_stream` scores arriving page texts not yet scored.
+* :func:`index_content_stream` scores arriving page texts not yet scored,
+  keeping the set of scored pages in the state store.
 * :func:`domain_summary_stream` logs arriving score rows and recomputes the
   summary of the sites the micro-batch touched.
 * :func:`reader_row_stream` extracts English main text from arriving
@@ -25,6 +26,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from warcscope.functions.dates import run_stamp
 from warcscope.operators import analytics as A
@@ -133,29 +135,70 @@ CONTENT_SCHEMA = T.StructType([
 ])
 
 
+class FirstUnscoredText(StatefulProcessor):
+    """Per hash, passes the latest non-null text once, unless the hash is scored.
+
+    The state store holds one flag per hash that was scored before the stream
+    started (the initial state) or offered to the scorer since, so skipping
+    scored pages costs a state lookup per arriving hash rather than a scan of
+    the score table per micro-batch.
+    """
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "flag boolean")
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.seen.update((True,))
+
+    def handleInputRows(self, key, rows, timerValues):
+        if self.seen.exists():
+            return
+        best = None
+        for frame in rows:
+            frame = frame[frame["text"].notna()]
+            if len(frame):
+                latest = frame.sort_values("extract_date", kind="stable").iloc[-1:]
+                if best is None or latest["extract_date"].iloc[0] > best["extract_date"].iloc[0]:
+                    best = latest
+        if best is not None:
+            self.seen.update((True,))
+            yield best[["hash", "text", "extract_date"]]
+
+    def close(self) -> None:
+        pass
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def index_content_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                          profiles: DataFrame, existing: DataFrame | None = None,
                          at: dt.datetime | None = None, max_files: int = 1, limit: int = 5):
     """Score arriving page texts and append up to ``limit`` subjects each.
 
-    Texts whose hash already has scores (in ``existing`` or in an earlier
-    epoch) are skipped; repeated texts of a hash in one micro-batch give one
-    set of rows.
+    A stateful step keyed by hash lets each page through once (its latest
+    text in the micro-batch), and never a page of ``existing`` scores; each
+    micro-batch then scores what passed and writes its own epoch folder. The
+    per-hash state needs the RocksDB state store, which is selected for the
+    session if another provider is set.
     """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stamp = run_stamp(at)
     stream = (spark.readStream.schema(CONTENT_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(source))
+    initial = None
+    if existing is not None:
+        initial = existing.select("hash").filter(F.col("hash").isNotNull()).distinct().groupBy("hash")
+    fresh = stream.filter(F.col("hash").isNotNull()).groupBy("hash").transformWithStateInPandas(
+        FirstUnscoredText(), CONTENT_SCHEMA, "append", "None", initialState=initial)
     log = os.path.join(out, "log")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        pending = batch
-        for done in (existing, read_epochs(spark, log, SCORES_SCHEMA, below=epoch)):
-            if done is not None:
-                pending = SJ.pending_documents(pending, done)
-        rows = SJ.suggest_subjects(pending, profiles, limit).withColumn("suggest_date", stamp)
+        rows = SJ.suggest_subjects(batch, profiles, limit).withColumn("suggest_date", stamp)
         rows.write.mode("overwrite").parquet(os.path.join(log, f"epoch={epoch}"))
 
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, max_files)
+    return _run(fresh.writeStream.foreachBatch(write), checkpoint, max_files)
 
 
 def indexed_scores(spark: SparkSession, out: str) -> DataFrame:
