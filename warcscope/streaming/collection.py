@@ -11,8 +11,8 @@ adding to it: restarts neither lose nor repeat rows.
   streaming ``max_by`` aggregate in update mode) and logs each change.
 * :func:`index_content_stream` scores arriving page texts not yet scored,
   keeping the set of scored pages in the state store.
-* :func:`domain_summary_stream` logs arriving score rows and recomputes the
-  summary of the sites the micro-batch touched.
+* :func:`domain_summary_stream` keeps each (page, subject) winner in the
+  state store and merges only changed winners into per-site partials.
 * :func:`reader_row_stream` extracts English main text from arriving
   captures into a Parquet sink with exactly-once file commits.
 """
@@ -23,15 +23,15 @@ import datetime as dt
 import os
 import re
 
+import pandas as pd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from warcscope.functions.dates import run_stamp
-from warcscope.operators import analytics as A
 from warcscope.operators import subjects as SJ
-from warcscope.operators.integrity import Collection, load_scores
 from warcscope.operators.pages import distinct_records
 from warcscope.plans.captures import reader_rows
 from warcscope.sources.tables import SCORES_SCHEMA
@@ -215,38 +215,106 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+class ScoreWinner(StatefulProcessor):
+    """Per (hash, qid): the score with the least suggest_date seen so far.
+
+    Emits a change only when the winner is new or replaced by an earlier
+    suggestion (with the score it replaces); repeated rows emit nothing.
+    """
+
+    def init(self, handle) -> None:
+        self.win = handle.getValueState("win", "suggest_date long, score double")
+
+    def handleInputRows(self, key, rows, timerValues):
+        best = None
+        for frame in rows:
+            if len(frame):
+                first = frame.sort_values("suggest_date", kind="stable").iloc[0]
+                if best is None or first["suggest_date"] < best["suggest_date"]:
+                    best = first
+        if best is None:
+            return
+        old = self.win.get() if self.win.exists() else None
+        if old is not None and old[0] <= best["suggest_date"]:
+            return
+        self.win.update((int(best["suggest_date"]), float(best["score"])))
+        yield pd.DataFrame({"hash": [key[0]], "qid": [key[1]],
+                            "old_score": [None if old is None else float(old[1])],
+                            "score": [float(best["score"])]})
+
+    def close(self) -> None:
+        pass
+
+
+CHANGE_SCHEMA = "hash string, qid string, old_score double, score double"
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("domain", T.StringType()), T.StructField("qid", T.StringType()),
+    T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
+    T.StructField("hi", T.DoubleType()), T.StructField("lo", T.DoubleType()),
+])
+
+
 def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                           webpages: DataFrame, max_files: int = 1):
     """Keep the per-site summary current while score files arrive.
 
-    ``webpages`` is the loaded page table. Each micro-batch logs its score
-    rows, then recomputes the summary of the sites it touched from every
-    logged row of those sites (least suggest_date per (hash, qid), so a
-    repeated row or a late earlier suggestion is handled), and writes a new
-    summary snapshot: untouched sites are carried over unchanged.
+    ``webpages`` is the loaded page table. The state store keeps each
+    (hash, qid)'s winning score; a micro-batch sees only winners that are new
+    or replaced. Per-(site, QID) partials (count, sum, max, min) are merged
+    with those changes; a group whose max or min may have been replaced is
+    recomputed exactly from the winner log, read only for its QIDs (the log is
+    sorted by QID, so Parquet statistics skip the rest). The site summary is
+    then the aggregate of the partials, whose size is bounded by sites times
+    subjects, not by score rows.
     """
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(SCORES_SCHEMA).option("maxFilesPerTrigger", max_files)
-              .parquet(source))
-    log = os.path.join(out, "log")
-    snapshots = os.path.join(out, "summary")
+              .parquet(source)).dropna(how="any")
+    changes = stream.groupBy("hash", "qid").transformWithStateInPandas(
+        ScoreWinner(), CHANGE_SCHEMA, "append", "None")
+    winners, partials, snapshots = (os.path.join(out, d) for d in ("winners", "partials", "summary"))
+    pages = webpages.select("hash", "domain")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        here = os.path.join(log, f"epoch={epoch}")
-        batch.dropna(how="any").write.mode("overwrite").parquet(here)
-        arrived = spark.read.schema(SCORES_SCHEMA).parquet(here)
-        touched = arrived.select("hash").distinct().join(webpages, "hash").select("domain").distinct()
-        pages = webpages.join(touched, "domain", "left_semi")
-        logged = read_epochs(spark, log, SCORES_SCHEMA)
-        scores = load_scores(logged.join(pages.select("hash"), "hash", "left_semi"))
-        fresh = A.domain_summary(Collection(webpages=pages, scores=scores, vocab=None))
-        earlier = [e for e in epochs(spark, snapshots) if e < epoch]
-        if earlier:
-            previous = spark.read.schema(SUMMARY_SCHEMA).parquet(
-                os.path.join(snapshots, f"epoch={earlier[-1]}"))
-            fresh = previous.join(touched, "domain", "left_anti").unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(os.path.join(snapshots, f"epoch={epoch}"))
-
-    return _run(stream.writeStream.foreachBatch(write), checkpoint, max_files)
+        here = os.path.join(winners, f"epoch={epoch}")
+        batch.select("hash", "qid", "score").sortWithinPartitions("qid").write.mode("overwrite").parquet(here)
+        moved = spark.read.parquet(here).select("hash", "qid").join(batch, ["hash", "qid"]).join(pages, "hash")
+        delta = (moved.groupBy("domain", "qid")
+                      .agg(F.sum(F.col("old_score").isNull().cast("long")).alias("dn"),
+                           F.sum(F.col("score") - F.coalesce(F.col("old_score"), F.lit(0.0))).alias("dt"),
+                           F.max("score").alias("dhi"), F.min("score").alias("dlo")))
+        earlier = [e for e in epochs(spark, partials) if e < epoch]
+        prev = (spark.read.schema(PARTIAL_SCHEMA).parquet(os.path.join(partials, f"epoch={earlier[-1]}"))
+                if earlier else spark.createDataFrame([], PARTIAL_SCHEMA))
+        merged = (prev.join(delta, ["domain", "qid"], "full")
+                      .select("domain", "qid",
+                              (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("long").alias("n"),
+                              (F.coalesce("total", F.lit(0.0)) + F.coalesce("dt", F.lit(0.0))).alias("total"),
+                              F.greatest("hi", "dhi").alias("hi"), F.least("lo", "dlo").alias("lo")))
+        # A replaced score that was the group's max or min may leave it stale.
+        stale = (moved.filter(F.col("old_score").isNotNull()).join(prev, ["domain", "qid"])
+                      .filter((F.col("old_score") >= F.col("hi")) | (F.col("old_score") <= F.col("lo")))
+                      .select("domain", "qid").distinct())
+        stale_qids = [r[0] for r in stale.select("qid").distinct().collect()]
+        if stale_qids:
+            log = (spark.read.parquet(winners).filter(F.col("qid").isin(stale_qids))
+                        .groupBy("hash", "qid").agg(F.max_by("score", "epoch").alias("score")))
+            exact = (log.join(pages, "hash").join(stale, ["domain", "qid"], "left_semi")
+                        .groupBy("domain", "qid")
+                        .agg(F.max("score").alias("hi2"), F.min("score").alias("lo2")))
+            merged = (merged.join(exact, ["domain", "qid"], "left")
+                            .select("domain", "qid", "n", "total", F.coalesce("hi2", "hi").alias("hi"),
+                                    F.coalesce("lo2", "lo").alias("lo")))
+        merged.write.mode("overwrite").parquet(os.path.join(partials, f"epoch={epoch}"))
+        current = spark.read.schema(PARTIAL_SCHEMA).parquet(os.path.join(partials, f"epoch={epoch}"))
+        (current.groupBy("domain")
+                .agg(F.max("hi").alias("max_score"), (F.sum("total") / F.sum("n")).alias("avg_score"),
+                     F.min("lo").alias("min_score"), F.sum("n").cast("long").alias("label_count"),
+                     F.count(F.lit(1)).alias("unique_label_count"))
+                .write.mode("overwrite").parquet(os.path.join(snapshots, f"epoch={epoch}")))
+
+    return _run(changes.writeStream.foreachBatch(write), checkpoint, max_files)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
