@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from warcscope.functions.dates import run_stamp
@@ -215,35 +216,27 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-class ScoreWinner(StatefulProcessor):
-    """Per (hash, qid): the score with the least suggest_date seen so far.
+def score_winner(key, frames, state):
+    """Per (hash, qid): keep the score with the least suggest_date seen so far.
 
     Emits a change only when the winner is new or replaced by an earlier
     suggestion (with the score it replaces); repeated rows emit nothing.
     """
-
-    def init(self, handle) -> None:
-        self.win = handle.getValueState("win", "suggest_date long, score double")
-
-    def handleInputRows(self, key, rows, timerValues):
-        best = None
-        for frame in rows:
-            if len(frame):
-                first = frame.sort_values("suggest_date", kind="stable").iloc[0]
-                if best is None or first["suggest_date"] < best["suggest_date"]:
-                    best = first
-        if best is None:
-            return
-        old = self.win.get() if self.win.exists() else None
-        if old is not None and old[0] <= best["suggest_date"]:
-            return
-        self.win.update((int(best["suggest_date"]), float(best["score"])))
-        yield pd.DataFrame({"hash": [key[0]], "qid": [key[1]],
-                            "old_score": [None if old is None else float(old[1])],
-                            "score": [float(best["score"])]})
-
-    def close(self) -> None:
-        pass
+    best_date = best_score = None
+    for frame in frames:
+        if len(frame):
+            dates = frame["suggest_date"].to_numpy()
+            i = int(dates.argmin())
+            if best_date is None or dates[i] < best_date:
+                best_date, best_score = int(dates[i]), float(frame["score"].to_numpy()[i])
+    if best_date is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and old[0] <= best_date:
+        return
+    state.update((best_date, best_score))
+    yield pd.DataFrame({"hash": [key[0]], "qid": [key[1]],
+                        "old_score": [None if old is None else float(old[1])], "score": [best_score]})
 
 
 CHANGE_SCHEMA = "hash string, qid string, old_score double, score double"
@@ -267,12 +260,11 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
     then the aggregate of the partials, whose size is bounded by sites times
     subjects, not by score rows.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(SCORES_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(source)).dropna(how="any")
-    changes = stream.groupBy("hash", "qid").transformWithStateInPandas(
-        ScoreWinner(), CHANGE_SCHEMA, "append", "None")
+    changes = stream.groupBy("hash", "qid").applyInPandasWithState(
+        score_winner, CHANGE_SCHEMA, "suggest_date long, score double", "append",
+        GroupStateTimeout.NoTimeout)
     winners, partials, snapshots = (os.path.join(out, d) for d in ("winners", "partials", "summary"))
     pages = webpages.select("hash", "domain")
 
