@@ -40,3 +40,19 @@ def test_job_matches_sql(spark, sf, name):
     df = getattr(P, name)(spark, root)
     cols, rows = duck_rows(root, getattr(P, name.upper() + "_SQL"))
     assert_same_rows(df, cols, rows, ordered=name in ORDERED)
+
+
+def test_crawl_time_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from warcscope.functions.dates import crawl_timestamp
+    # Made-up crawl dates: a daylight-saving gap in New York, bad dates, 8 digits.
+    values = [(20240310023000,), (20241301000000,), (20240230000000,), (20240101,), (None,)]
+    df = spark.createDataFrame(values, "d long")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [r[0] for r in df.select(crawl_timestamp("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), None, None, None, None]

@@ -21,10 +21,20 @@ def run_stamp(at: dt.datetime | None = None) -> Column:
 
 
 def crawl_timestamp(crawl_date: Column | str) -> Column:
-    """``yyyyMMddHHmmss`` digits as a UTC timestamp; null unless 14 valid digits."""
+    """``yyyyMMddHHmmss`` digits as a UTC wall-clock time (``TIMESTAMP_NTZ``).
+
+    Null unless the value has 14 digits forming a valid date and time. Built
+    from its fields, so the result does not depend on the session time zone.
+    """
     c = F.col(crawl_date) if isinstance(crawl_date, str) else crawl_date
     s = c.cast("string")
-    return F.when(F.length(s) == 14, F.try_to_timestamp(s, F.lit("yyyyMMddHHmmss")))
+
+    def part(start: int, size: int) -> Column:
+        return F.substring(s, start, size).try_cast("int")
+
+    valid = s.rlike("^[0-9]{14}$")
+    return F.when(valid, F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2),
+                                                  part(9, 2), part(11, 2), part(13, 2)))
 
 
 def timestamp_to_crawl_date(ts: Column | str) -> Column:
