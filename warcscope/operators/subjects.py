@@ -117,11 +117,14 @@ def _idf(df: Column, n_docs: int) -> Column:
 def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     """(hash, qid, score) in (0, 1] for every subject sharing a term with a document.
 
-    The join on ``term`` keeps the document side's partitioning by hash when
-    the profile table is broadcast (Spark decides from its size), so the sum
-    per (hash, qid) and the per-page ranking need no further shuffle.
+    Document terms are first cut to the profile vocabulary by a semi-join
+    against its distinct terms (far smaller than the profiles, so usually
+    broadcast by Spark's size check): words in no profile, such as the
+    collection's stop words, never reach the join on ``term``, which would
+    otherwise gather every occurrence of a common word into one partition.
     """
-    scored = (vectors.join(profiles, "term")
+    terms = profiles.select("term").distinct()
+    scored = (vectors.join(terms, "term", "left_semi").join(profiles, "term")
               .groupBy("hash", "qid").agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
     return (scored.select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
                   .filter(F.col("score") > 0))
