@@ -35,9 +35,39 @@ PAGE_TYPE = T.StructType([
 ])
 
 
-def distinct_records(captures: DataFrame) -> DataFrame:
-    """One row per (archive_file, record_offset): repeated reads of a file collapse."""
-    return captures.dropDuplicates(["archive_file", "record_offset"])
+RECORD_KEY = ["archive_file", "record_offset"]
+
+
+def distinct_records(captures: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """One row per (archive_file, record_offset): repeated reads of a file collapse.
+
+    Copies of a record are identical, so the raw content never needs to move:
+    a key-only aggregate finds the keys that occur more than once and the
+    first copy of each (by Parquet file path and row index). When that list
+    is at most ``broadcast_rows`` long (counted, not estimated) it is
+    broadcast and the other copies are filtered out where they are read;
+    otherwise, and for streams or inputs that are not Parquet scans, the rows
+    are deduplicated by a shuffle on the key.
+    """
+    if captures.isStreaming:
+        return captures.dropDuplicates(RECORD_KEY)
+    try:
+        ided = captures.select("*", F.col("_metadata.file_path").alias("_file"),
+                               F.col("_metadata.row_index").alias("_row"))
+        ided.schema
+    except Exception:  # not a file scan: no row identity to keep
+        return captures.dropDuplicates(RECORD_KEY)
+    repeated = (ided.groupBy(*RECORD_KEY)
+                    .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_file", "_row")).alias("_keep"))
+                    .filter(F.col("_n") > 1).select(*RECORD_KEY, "_keep"))
+    n = repeated.count()
+    if n == 0:
+        return captures
+    if n > broadcast_rows:
+        return captures.dropDuplicates(RECORD_KEY)
+    joined = ided.join(F.broadcast(repeated), RECORD_KEY, "left")
+    first = F.col("_keep").isNull() | ((F.col("_file") == F.col("_keep._file")) & (F.col("_row") == F.col("_keep._row")))
+    return joined.filter(first).select(*captures.columns)
 
 
 def strip_http_headers(raw: Column | str) -> Column:
@@ -58,10 +88,13 @@ def with_body(captures: DataFrame) -> DataFrame:
     return captures.withColumn("html", strip_http_headers("raw_content"))
 
 
-def html_records(captures: DataFrame, status_ok: bool = False, non_empty: bool = False) -> DataFrame:
+def html_records(captures: DataFrame, status_ok: bool = False, non_empty: bool = False,
+                 dedupe: bool = True) -> DataFrame:
     """Distinct text/html records with their body; optionally only status 200
-    and only records with a non-empty body after the headers."""
-    df = with_body(distinct_records(captures).filter(F.col("mime_type") == "text/html"))
+    and only records with a non-empty body after the headers. ``dedupe=False``
+    is for inputs already holding one row per record."""
+    records = distinct_records(captures) if dedupe else captures
+    df = with_body(records.filter(F.col("mime_type") == "text/html"))
     if status_ok:
         df = df.filter(F.col("http_status") == "200")
     if non_empty:

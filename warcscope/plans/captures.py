@@ -169,13 +169,13 @@ FROM R GROUP BY archive_file"""
 
 
 def reader_rows(captures: DataFrame, at: dt.datetime | None = None,
-                langs: tuple[str, ...] = ("en",)) -> DataFrame:
+                langs: tuple[str, ...] = ("en",), dedupe: bool = True) -> DataFrame:
     """Main text of 200 HTML captures in ``langs``, keyed by URL hash, stamped once.
 
     Returns (hash, crawl_date, domain, url, reader, extract_date, error); the
     language is that of the extracted main text.
     """
-    pages = PG.analyse_pages(PG.html_records(captures, status_ok=True, non_empty=True))
+    pages = PG.analyse_pages(PG.html_records(captures, status_ok=True, non_empty=True, dedupe=dedupe))
     return (pages.filter(F.col("page.main_lang").isin(*langs))
                  .select(url_key("url").alias("hash"), "crawl_date", "domain", "url",
                          F.col("page.main_text").alias("reader"), run_stamp(at).alias("extract_date"),
@@ -199,7 +199,7 @@ def write_reader_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataF
 def extract_reader_rows(spark: SparkSession, root: str) -> DataFrame:
     """English main text of each HTML capture, as reader rows and split tables."""
     out = run_dir(spark, "extract_reader_rows")
-    rows = reader_rows(PG.distinct_records(_captures(spark, root)))
+    rows = reader_rows(_captures(spark, root))
     return write_reader_tables(spark, rows, out)
 
 

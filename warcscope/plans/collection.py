@@ -49,7 +49,7 @@ def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: Dat
     caps = captures_from_scan(scan).filter(F.col("url").isNotNull())
     first = first_per_key(caps, ["url"], "crawl_date")
     stage = os.path.join(out, "_extract")
-    write_reader_tables(spark, reader_rows(first, at), stage)
+    write_reader_tables(spark, reader_rows(first, at, dedupe=False), stage)
     pages = spark.read.parquet(os.path.join(stage, "webpages"))
     content = spark.read.parquet(os.path.join(stage, "page_content"))
     v = load_vocab(vocab)

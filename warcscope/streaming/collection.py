@@ -336,6 +336,6 @@ def reader_row_stream(spark: SparkSession, source: str, out: str, checkpoint: st
     """
     stream = (spark.readStream.schema(CAPTURES_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(source))
-    rows = reader_rows(distinct_records(stream), at).drop("error")
+    rows = reader_rows(distinct_records(stream), at, dedupe=False).drop("error")
     return _run(rows.writeStream.format("parquet").option("path", out).outputMode("append"),
                 checkpoint, max_files)
