@@ -74,3 +74,15 @@ def test_cluster_layout_sorted_files(spark):
     ranges = sorted((r["lo"], r["hi"]) for r in df.filter(F.col("qid").isNotNull())
                     .groupBy("f").agg(F.min("qid").alias("lo"), F.max("qid").alias("hi")).collect())
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_keep_first_in_place_matches_shuffled_rule(spark):
+    df = spark.read.parquet(os.path.join(data_root("odd"), "page_content.parquet"))
+    valid, _ = I.conform(df)
+    kept, rejected = I.keep_first_in_place(valid, ["hash"], "extract_date")
+    want_kept, want_rejected = I.keep_first(valid, ["hash"], "extract_date", reject_null_key=False)
+    assert "_metadata" not in kept.columns
+    assert sorted(kept.collect(), key=str) == sorted(want_kept.collect(), key=str)
+    assert sorted(rejected.collect(), key=str) == sorted(want_rejected.collect(), key=str)
+    assert not any("Exchange" in line and "text" in line
+                   for line in kept._jdf.queryExecution().executedPlan().toString().splitlines())

@@ -127,7 +127,7 @@ def load_tables_with_report(spark: SparkSession, root: str, out: str) -> dict[st
         key, order = I.TABLE_KEYS[name]
         df = read_table(spark, root, stored)
         valid, nulls = I.conform(df)
-        kept, dups = I.keep_first(valid, key, order, reject_null_key=False)
+        kept, dups = I.keep_first_in_place(valid, key, order)
         rejected = nulls.withColumn("reason", F.lit("null")).unionByName(dups)
         paths[name] = os.path.join(out, "loaded", name)
         kept.write.mode("overwrite").parquet(paths[name])
