@@ -123,3 +123,18 @@ def test_index_quality_on_example_pages(spark):
     hit = rows.join(ex, ["hash", "qid"], "left_semi").select("hash").distinct().count()
     assert targets.count() == 0 or hit / targets.count() >= 0.5
     assert pending_ex.count() <= targets.count()
+
+
+def test_score_in_batches_job_answers_pending_pages(spark):
+    root = data_root("sf0.01")
+    out = P.score_in_batches(spark, root).cache()
+    content = spark.read.parquet(os.path.join(root, "page_content.parquet"))
+    scored = spark.read.parquet(os.path.join(root, "scores.parquet")).select("hash").distinct()
+    pending = (content.filter(F.col("text").isNotNull()).select("hash").distinct()
+                      .join(scored, "hash", "left_anti"))
+    assert out.select("hash").distinct().count() == pending.count()
+    assert out.filter(F.col("error").isNotNull()).count() == 0
+    results = out.select(F.explode("results").alias("r"))
+    assert results.count() > 0
+    assert results.filter((F.col("r.score") <= 0) | (F.col("r.score") > 1)).count() == 0
+    assert out.filter(F.size("results") > 5).count() == 0
