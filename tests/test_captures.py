@@ -188,3 +188,13 @@ def test_language_mix_close_to_markup_share(spark):
     joined = mix.join(truth, "domain")
     assert joined.filter(F.col("pages") != F.col("n")).count() == 0
     assert joined.filter((F.col("n") >= 30) & (F.abs(F.col("english_share") - F.col("share")) > 0.05)).count() == 0
+
+
+def test_registrable_domain(spark):
+    # Made-up hosts and suffix list.
+    suffixes = spark.createDataFrame([("com",), ("co.uk",), ("uk",), ("example",)], "suffix string")
+    hosts = [("blog.news.example", "news.example"), ("a.b.co.uk", "b.co.uk"), ("co.uk", "co.uk"),
+             ("x.com", "x.com"), ("m.x.com", "x.com"), ("local", "local"), (None, None)]
+    df = spark.createDataFrame([(h,) for h, _ in hosts], "domain string")
+    got = {r.domain: r.site for r in PG.with_registrable_domain(df, suffixes).collect()}
+    assert got == dict(hosts)

@@ -157,3 +157,31 @@ def term_occurrences(text: Column, term: str) -> Column:
     """How many words of ``text`` equal ``term`` after lower-casing both."""
     t = F.lower(F.lit(term))
     return F.size(F.filter(words_of(text), lambda w: w == t)).cast("long")
+
+
+def with_registrable_domain(df: DataFrame, suffixes: DataFrame, host_col: str = "domain",
+                            name: str = "site", broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Adds ``name``: the registrable domain of ``host_col`` by a suffix table.
+
+    ``suffixes`` has one column ``suffix`` of public suffixes in lower case
+    (``com``, ``co.uk``, ...). The registrable domain is the longest suffix
+    that ends the host plus one more label; a host that is itself a suffix,
+    or matches none, keeps its whole value. Work is done once per distinct
+    host: each host's candidate suffixes are joined to the table (broadcast
+    when its counted size is at most ``broadcast_rows``), and the result is
+    joined back to the rows by host.
+    """
+    hosts = df.select(F.col(host_col).alias("_host")).filter(F.col("_host").isNotNull()).distinct()
+    labels = F.split(F.col("_host"), r"\.")
+    cands = (hosts.select("_host", F.posexplode(labels).alias("_i", "_l"))
+                  .select("_host", "_i", F.array_join(F.slice(labels, F.col("_i") + 1, F.size(labels)), ".")
+                          .alias("suffix")))
+    table = suffixes.select(F.lower("suffix").alias("suffix")).distinct()
+    if table.count() <= broadcast_rows:
+        table = F.broadcast(table)
+    best = (cands.join(table, "suffix").groupBy("_host").agg(F.min("_i").alias("_i")))
+    sites = (hosts.join(best, "_host", "left")
+                  .select("_host", F.when(F.col("_i") > 0,
+                                          F.array_join(F.slice(labels, F.col("_i"), F.size(labels)), "."))
+                                    .otherwise(F.col("_host")).alias(name)))
+    return df.join(sites, df[host_col] == sites["_host"], "left").drop("_host")
