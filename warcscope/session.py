@@ -60,7 +60,4 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared working folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "warcscope-runs", job, uuid.uuid4().hex)
+    return os.path.join(shared_dir(spark), "warcscope-runs", job, uuid.uuid4().hex)
