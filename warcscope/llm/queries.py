@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warcscope.llm import decontaminate, quality_rules, sentence_spans
+from warcscope.llm import (decontaminate, language_id, near_dedup, packing, quality_classifier, quality_rules, sentence_spans,
+                           token_files, warc_normalise)
+from warcscope.session import run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -31,3 +33,44 @@ def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of each document and whether the rules keep it."""
     found = quality_rules.judge(spark, table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; one fold of four is kept out of learning."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(language_id.fold("doc_id", 4) == 2, F.lit(False))
+    known = language_id.learn_dictionaries(docs.filter(~held_out))
+    found = language_id.predict_languages(spark, docs, known)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "confident")
+
+
+def token_id_files(spark: SparkSession, root: str) -> DataFrame:
+    """Documents written as token-id files and read back."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    index, by_rank = token_files.write_token_files(spark, table(spark, root, "documents"), tokenizer, run_dir(spark, "token_ids"))
+    return token_files.read_token_files(spark, index, by_rank)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document, or piece of a long one, in sequences of 1,024 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(spark, table(spark, root, "documents"), tokenizer)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality; one fold of five is kept out of learning."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = quality_classifier.learn_quality(docs, labels.filter(language_id.fold("doc_id", 5) != 0))
+    found = quality_classifier.score_quality(spark, docs, model)
+    held_out = F.coalesce(language_id.fold("doc_id", 5) == 0, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages as records of normalised WARC archives, repeated payloads as revisits."""
+    return warc_normalise.archive_pages(spark, table(spark, root, "pages"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Class of near-duplicates of each document, and the one document to keep of each."""
+    return near_dedup.near_duplicates(spark, table(spark, root, "documents"))
