@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warcscope.llm import (decontaminate, language_id, near_dedup, packing, quality_classifier, quality_rules, sentence_spans,
-                           token_files, warc_normalise)
+                           suffix_dedup, token_files, warc_normalise)
 from warcscope.session import run_dir
 
 
@@ -74,3 +74,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class of near-duplicates of each document, and the one document to keep of each."""
     return near_dedup.near_duplicates(spark, table(spark, root, "documents"))
+
+
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without any string of 200 bytes that occurs twice."""
+    found = suffix_dedup.remove_repeated_strings(spark, table(spark, root, "documents"), 200, keep_first=False)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
