@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warcscope.llm.tokens import text_encoder
+from warcscope.llm.words import slices
 from warcscope.session import run_dir
 
 Filling = tuple[tuple[int, ...], int]  # lengths in one sequence, and in how many sequences
@@ -138,7 +139,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, seen = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes(), Counter()
         task = TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             rows, owners = [], []
             for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
                 ids += end

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warcscope.llm.tokens import text_encoder
+from warcscope.llm.words import slices
 from warcscope.session import run_dir
 
 #: For each control byte, which of 4 x 4 bytes are stored.
@@ -82,7 +83,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(batch.column("text").to_pylist())]
             small = all(x.max() < 1 << 16 for x in ids)
             yield pa.RecordBatch.from_arrays(
@@ -95,8 +96,8 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                new = np.bincount(np.concatenate(ids_of(batch)))
+            for k in range(0, batch.num_rows, 256):
+                new = np.bincount(np.concatenate(ids_of(batch.slice(k, 256))))
                 total = np.pad(total, (0, max(0, len(new) - len(total))))
                 total[:len(new)] += new
         used = np.flatnonzero(total)
@@ -121,7 +122,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         name, first, n_docs, n_tokens = f"{uuid.uuid4().hex}.ids", None, 0, 0
-        out, docs, held = None, [], []
+        out, docs, held, size = None, [], [], 0
         for batch in batches:
             for part, doc, ids in zip(batch.column("part").to_pylist(), batch.column("id").to_pylist(), ids_of(batch)):
                 if out is None:
@@ -130,9 +131,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
                 docs.append(doc)
                 held.append(ids)
                 n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
-                if sum(map(len, held[-1:])) + len(held) > _BLOCK or len(held) % 256 == 0:
+                size += len(ids)
+                if size > _BLOCK:
                     write_block(out, docs, list(map(len, held)), ranks.value[np.concatenate(held)])
-                    docs, held = [], []
+                    docs, held, size = [], [], 0
         if out is not None:
             if held:
                 write_block(out, docs, list(map(len, held)), ranks.value[np.concatenate(held)])

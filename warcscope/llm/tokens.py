@@ -2,12 +2,12 @@
 
 Tokenizers that never let a token reach over a space give a text the ids of its
 space-separated parts, one after another. Parts repeat, so each worker remembers
-the ids of those it met first (a bounded number) and encodes the others many at
-a time. A tokenizer without that property encodes each text as a whole.
+the ids of those it met first (a bounded number) and encodes the others many at a time. A tokenizer without that property encodes each text as a whole.
 """
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -16,23 +16,30 @@ from tokenizers import Tokenizer
 _MARK = "\x01"
 _PROBE = "It's  a (test) of 12,345 parts.\nNew lines, ###!! and\tTabs. Élan vital's x"
 _UNSURE = re.compile(r"\s (?!\S)|\0")
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
 _loaded: dict[str, "TextEncoder"] = {}
 
 
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered = remembered
         self.memory: dict[str, bytes] = {}
         whole = self._plain([_PROBE])[0]
         # Does white space vanish (then a space goes between parts), or does it belong to the next part?
         self.drops_space = self._plain(["a b"]) == self._plain([" a   b "])
-        self.between = f" {_MARK} " if self.drops_space else f" {_MARK}"
+        self.between = f" {_MARK} "
         self.mark = np.frombuffer(self._plain([f" {_MARK}"])[0], "<u4")
+        # Where a token can only begin with a space if a part does, no mark is needed.
+        self.opens = None
+        if not self.drops_space:
+            tokens = self.tokenizer.get_vocab()
+            self.opens = np.zeros(max(tokens.values()) + 1, bool)
+            self.opens[[k for x, k in tokens.items() if x.startswith("\u0120")]] = True  # a space, as byte-level vocabularies write it
         self.by_parts = False
-        if len(self.mark):
+        if len(self.mark) == 1 or not self.drops_space:
             self.by_parts = True
             self.by_parts = self.encode([_PROBE])[0] == whole
         self.memory.clear()
@@ -52,24 +59,25 @@ class TextEncoder:
     def _learn(self, parts: list[str]) -> dict[str, bytes]:
         """Ids of parts, many encoded at once with a mark between them."""
         ids: dict[str, bytes] = {}
-        plain = [x for x in parts if _MARK not in x]
+        plain = [x for x in parts if _MARK not in x and (self.drops_space or x[:1] == " ")]
         for at in range(0, len(plain), 64 * 256):
             groups = [plain[i:i + 64] for i in range(at, min(at + 64 * 256, len(plain)), 64)]
-            found = self.tokenizer.encode_batch_fast([self.between.join(g) for g in groups], add_special_tokens=False)
-            for group, encoding in zip(groups, found):
+            joined = [(self.between if self.drops_space else "").join(g) for g in groups]
+            for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
                 row = np.array(encoding.ids, "<u4")
-                cut = row[:len(row) - len(self.mark) + 1] == self.mark[0] if len(row) >= len(self.mark) else np.zeros(0, bool)
-                for k in range(1, len(self.mark)):
-                    cut = cut & (row[k:k + len(cut)] == self.mark[k])
-                cuts = np.flatnonzero(cut)
-                if len(cuts) != len(group) - 1:
+                if self.drops_space:
+                    ends = np.append(np.flatnonzero(row == self.mark[0]), len(row))
+                    starts = np.concatenate(([0], ends[:-1] + 1))
+                else:
+                    starts = np.flatnonzero(self.opens[row])
+                    ends = np.append(starts[1:], len(row))
+                if len(starts) != len(group):
                     ids.update(zip(group, self._plain(group)))
                     continue
-                raw, size = row.tobytes(), 4 * len(self.mark)
-                cuts = [-size, *(4 * cuts).tolist(), len(raw)]
-                for part, a, b in zip(group, cuts, cuts[1:]):
-                    ids[part] = raw[a + size:b]
-        odd = [x for x in parts if _MARK in x]
+                raw = row.tobytes()
+                for part, a, b in zip(group, (4 * starts).tolist(), (4 * ends).tolist()):
+                    ids[part] = raw[a:b]
+        odd = [x for x in parts if x not in ids]
         ids.update(zip(odd, self._plain(odd) if odd else []))
         return ids
 
@@ -77,18 +85,24 @@ class TextEncoder:
         """The ids of each text (null: none) as bytes, four for each id."""
         if not self.by_parts:
             return self._plain([x or "" for x in texts])
-        parts = [self._parts(x or "") for x in texts]
-        distinct: set[str] = set()
-        for row in parts:
-            distinct.update(row or ())
-        new = distinct.difference(self.memory)
-        ids = self._learn(list(new))
-        memory = self.memory
-        ids.update((x, memory[x]) for x in distinct - new)
-        for x in list(new)[:max(0, self.remembered - len(memory))]:
-            memory[x] = ids[x]
-        get = ids.__getitem__
-        return [self._plain([text or ""])[0] if row is None else b"".join(map(get, row)) for text, row in zip(texts, parts)]
+        found: list[list[bytes | None]] = []
+        gaps: list[tuple[int, int, str]] = []  # text, part, and what it says
+        get = self.memory.get
+        for row, text in enumerate(texts):
+            parts = self._parts(text or "")
+            if parts is None:
+                found.append(self._plain([text or ""]))
+                continue
+            ids = list(map(get, parts))
+            if None in ids:
+                gaps += [(row, k, parts[k]) for k, x in enumerate(ids) if x is None]
+            found.append(ids)
+        learned = self._learn(list({x for _, _, x in gaps}))
+        for row, k, part in gaps:
+            found[row][k] = learned[part]
+        room = self.remembered - len(self.memory)
+        self.memory.update(learned if room >= len(learned) else list(learned.items())[:max(0, room)])
+        return [b"".join(x) for x in found]
 
 
 def text_encoder(path: str) -> TextEncoder:
