@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from warcscope.llm.words import mix, powers, slices, text_bytes
 from warcscope.session import run_dir
 
-SEED = 32  # bytes of the substrings that give a string its key
+SEED = 64  # bytes of the substrings that give a string its key; longer than most stock phrases
 _MOST = 1024  # strings in a piece
 _BATCH = 1 << 21  # bytes sorted at once
 
@@ -122,9 +122,19 @@ def nearest_smaller(order: np.ndarray, shared: np.ndarray, depth: int) -> np.nda
         at[move] = np.where(least[move] >= depth, at[over], -1)
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each string of ``length`` bytes."""
+    up, down = powers(len(data))
+    sums = np.concatenate((np.zeros(1, np.uint64), ((data + np.uint64(1)) * up[:len(data)]).cumsum(dtype=np.uint64)))
+    return mix((sums[length:] - sums[:-length]) * down[:len(data) - length + 1])
+
+
 def longest_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Longest earlier and longest later match of the suffixes at ``starts``, where at least ``depth``."""
     order, shared = suffix_order(data, starts, depth)
+    near = shared >= depth  # others match nothing
+    near[:-1] |= near[1:]
+    order, shared = order[near], shared[near]
     back = np.append(shared[1:], 0)[::-1]
     both = []
     for sign in (1, -1):
@@ -143,6 +153,7 @@ def runs(flags: np.ndarray) -> list[dict[str, int]]:
 
 _RUNS = "array<struct<begin:int,end:int>>"
 _RUNS_TYPE = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
+_FACTORS = {"key": pa.int64(), "content": pa.int32(), "count": pa.int32(), "before": _RUNS_TYPE, "anywhere": _RUNS_TYPE}
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, keep_first: bool = True, largest: int = 10_000) -> DataFrame:
@@ -200,6 +211,15 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
         held, size = [], 0
 
         def settle(rows: list[tuple]) -> pa.RecordBatch:
+            # Pieces without a string that stands here twice have no match and needn't be sorted.
+            strings = [string_hashes(np.frombuffer(x[3], np.uint8), length) for x in rows]
+            ordered = np.sort(np.concatenate(strings))
+            twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+            owner = np.repeat(np.arange(len(rows)), [len(x) for x in strings])
+            found = np.isin(np.concatenate(strings), twice)
+            rows = [rows[k] for k in np.unique(owner[found]).tolist()]
+            if not rows:
+                return pa.RecordBatch.from_pydict({x: pa.array([], t) for x, t in _FACTORS.items()})
             data = np.frombuffer(b"".join(x[3] for x in rows), np.uint8)
             ends = np.cumsum([len(x[3]) for x in rows])
             starts = np.concatenate([np.arange(end - len(x[3]), end - length + 1) for x, end in zip(rows, ends.tolist())])
@@ -207,9 +227,8 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
             cuts = np.cumsum([x[2] for x in rows])[:-1]
             before, anywhere = (np.split(x >= length, cuts) for x in (earlier, np.maximum(earlier, later)))
             keys, contents, counts, _ = zip(*rows)
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(contents, pa.int32()), pa.array(counts, pa.int32()),
-                                               pa.array([runs(x) for x in before], _RUNS_TYPE), pa.array([runs(x) for x in anywhere], _RUNS_TYPE)],
-                                              ["key", "content", "count", "before", "anywhere"])
+            columns = keys, contents, counts, [runs(x) for x in before], [runs(x) for x in anywhere]
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, _FACTORS.values())], list(_FACTORS))
 
         for batch in batches:
             for row in zip(*(batch.column(x).to_pylist() for x in ("key", "content", "count", "bytes"))):
@@ -228,10 +247,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
     def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                data = np.frombuffer(batch.column("bytes")[row].as_py(), np.uint8)
-                up, down = powers(len(data))
-                sums = np.concatenate((np.zeros(1, np.uint64), ((data + np.uint64(1)) * up[:len(data)]).cumsum(dtype=np.uint64)))
-                strings = mix((sums[length:] - sums[:-length]) * down[:len(data) - length + 1]).view(np.int64)
+                strings = string_hashes(np.frombuffer(batch.column("bytes")[row].as_py(), np.uint8), length).view(np.int64)
                 same = pa.array(np.full(len(strings), row))
                 yield pa.RecordBatch.from_arrays([*(batch.column(x).take(same) for x in ("id", "version", "start", "key", "content", "count")),
                                                   pa.array(np.arange(len(strings), dtype=np.int32)), pa.array(strings)],
