@@ -139,8 +139,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     signed = stored(signatures(frame), "signatures")
     nodes = signed.filter("node is not null").groupBy("node").agg(F.min(F.struct("id", "version")).alias("row"), F.any_value("bands").alias("bands"))
     members = nodes.select("node", "row", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub")).filter("size > 1")
-    members = stored(members.join(shared, "bucket"), "members")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    members = stored(members.join(shared, "bucket"), "shared")
+    # The text that others were made from shares most buckets with them: compare with that one first.
+    central = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    hubs_of = members.join(central, "node").groupBy("bucket").agg(F.max_by("node", F.struct("reach", "node")).alias("hub"))
+    members = stored(members.join(hubs_of, "bucket"), "members")
     wanted = members.groupBy("node").agg(F.first("row").alias("row")).select("node", "row.*")
     texts = frame.join(wanted.select("node", F.col("id").alias("own"), F.col("version").alias("edition")),
                        F.col("id").eqNullSafe(F.col("own")) & (F.col("version") == F.col("edition"))).select("node", "text")
