@@ -410,20 +410,11 @@ def subject_trend(t: Collection) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("score_count"), F.avg("score").alias("avg_score")))
 
 
-def approx_distinct_subjects(t: Collection, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct QIDs per domain: HyperLogLog++ with relative error ``rsd``.
-
-    Linear counting inside the sketch can be off by one on tiny sets, so sites
-    whose estimate is at most ``exact_below`` are counted exactly in a second
-    pass over their rows only; large sites keep the sketch estimate.
-    """
-    sw = scores_pages(t).select("domain", "qid")
-    est = sw.groupBy("domain").agg(F.approx_count_distinct("qid", rsd).alias("est"))
-    small = est.filter(F.col("est") <= exact_below).select("domain")
-    exact = (sw.join(small, "domain", "left_semi").groupBy("domain")
-               .agg(F.countDistinct("qid").alias("exact")))
-    return (est.join(exact, "domain", "left")
-               .select("domain", F.coalesce(F.col("exact"), F.col("est")).alias("approx_subjects")))
+def approx_distinct_subjects(t: Collection, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct QIDs per domain, from one HyperLogLog sketch each."""
+    sketch = F.hll_sketch_agg("qid", log2_buckets)
+    return (scores_pages(t).groupBy("domain")
+            .agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_subjects")))
 
 
 def approx_score_quantiles(t: Collection, accuracy: int = 10000) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -67,33 +68,26 @@ def keep_first(df: DataFrame, key: list[str], order_by: str | None,
     return kept, nulls.unionByName(dup)
 
 
-def keep_first_in_place(df: DataFrame, key: list[str], order_by: str | None,
-                        broadcast_keys: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+def keep_first_in_place(df: DataFrame, key: list[str], order_by: str | None) -> tuple[DataFrame, DataFrame]:
     """:func:`keep_first` for rows without null keys, moving only keys when it can.
 
     A key-only aggregate finds the keys that occur more than once and, for
     each, its first row (least ``order_by``, then Parquet file path and row
-    index). When at most ``broadcast_keys`` keys repeat (counted, not
-    estimated) that list is broadcast and the rows are split where they are
-    read, so wide columns such as page text are never shuffled. Otherwise,
-    and for inputs that are not file scans, :func:`keep_first` shuffles by key.
+    index). The rows are joined to that list and split; while Spark can broadcast
+    it, wide columns such as page text are not shuffled. Inputs that are not file
+    scans go to :func:`keep_first`.
     """
     try:
         ided = df.select("*", F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.row_index").alias("_row"))
         ided.schema
-    except Exception:  # not a file scan: no row identity to keep
+    except AnalysisException:  # not a file scan: no row identity to keep
         return keep_first(df, key, order_by, reject_null_key=False)
     order = ([order_by] if order_by else []) + ["_file", "_row"]
     repeated = (ided.groupBy(*key)
                     .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct(*order)).alias("_keep"))
                     .filter(F.col("_n") > 1).select(*key, "_keep"))
-    n = repeated.count()
-    if n == 0:
-        return df, df.limit(0).withColumn("reason", F.lit("duplicate"))
-    if n > broadcast_keys:
-        return keep_first(df, key, order_by, reject_null_key=False)
-    joined = ided.join(F.broadcast(repeated), key, "left")
+    joined = ided.join(repeated, key, "left")
     same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_keep.{c}") for c in order])
     kept = joined.filter(F.col("_keep").isNull() | same).select(*df.columns)
     rejected = (joined.filter(F.col("_keep").isNotNull() & ~same).select(*df.columns)
@@ -162,7 +156,7 @@ def orphan_counts(child: DataFrame, child_key: str, parent: DataFrame, parent_ke
     """
     keys = (child.filter(F.col(child_key).isNotNull())
                  .groupBy(F.col(child_key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows")))
-    parents = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull())
+    parents = parent.select(F.col(parent_key).alias("_k")).filter(F.col("_k").isNotNull()).distinct()
     orphans = keys.join(parents, "_k", "left_anti")
     return orphans.agg(F.count(F.lit(1)).alias("orphan_keys"),
                        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows")) \

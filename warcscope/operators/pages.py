@@ -12,6 +12,7 @@ groups (dedupe, per-site and per-file reports).
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,16 +39,14 @@ PAGE_TYPE = T.StructType([
 RECORD_KEY = ["archive_file", "record_offset"]
 
 
-def distinct_records(captures: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def distinct_records(captures: DataFrame) -> DataFrame:
     """One row per (archive_file, record_offset): repeated reads of a file collapse.
 
     Copies of a record are identical, so the raw content never needs to move:
     a key-only aggregate finds the keys that occur more than once and the
-    first copy of each (by Parquet file path and row index). When that list
-    is at most ``broadcast_rows`` long (counted, not estimated) it is
-    broadcast and the other copies are filtered out where they are read;
-    otherwise, and for streams or inputs that are not Parquet scans, the rows
-    are deduplicated by a shuffle on the key.
+    first copy of each (by Parquet file path and row index), and a left join to
+    that list, which Spark broadcasts while it is small, filters out the others.
+    Streams and inputs that are not file scans are deduplicated by a shuffle on the key.
     """
     if captures.isStreaming:
         return captures.dropDuplicates(RECORD_KEY)
@@ -55,17 +54,12 @@ def distinct_records(captures: DataFrame, broadcast_rows: int = 1_000_000) -> Da
         ided = captures.select("*", F.col("_metadata.file_path").alias("_file"),
                                F.col("_metadata.row_index").alias("_row"))
         ided.schema
-    except Exception:  # not a file scan: no row identity to keep
+    except AnalysisException:  # not a file scan: no row identity to keep
         return captures.dropDuplicates(RECORD_KEY)
     repeated = (ided.groupBy(*RECORD_KEY)
                     .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("_file", "_row")).alias("_keep"))
                     .filter(F.col("_n") > 1).select(*RECORD_KEY, "_keep"))
-    n = repeated.count()
-    if n == 0:
-        return captures
-    if n > broadcast_rows:
-        return captures.dropDuplicates(RECORD_KEY)
-    joined = ided.join(F.broadcast(repeated), RECORD_KEY, "left")
+    joined = ided.join(repeated, RECORD_KEY, "left")
     first = F.col("_keep").isNull() | ((F.col("_file") == F.col("_keep._file")) & (F.col("_row") == F.col("_keep._row")))
     return joined.filter(first).select(*captures.columns)
 
@@ -160,16 +154,15 @@ def term_occurrences(text: Column, term: str) -> Column:
 
 
 def with_registrable_domain(df: DataFrame, suffixes: DataFrame, host_col: str = "domain",
-                            name: str = "site", broadcast_rows: int = 1_000_000) -> DataFrame:
+                            name: str = "site") -> DataFrame:
     """Adds ``name``: the registrable domain of ``host_col`` by a suffix table.
 
     ``suffixes`` has one column ``suffix`` of public suffixes in lower case
     (``com``, ``co.uk``, ...). The registrable domain is the longest suffix
     that ends the host plus one more label; a host that is itself a suffix,
     or matches none, keeps its whole value. Work is done once per distinct
-    host: each host's candidate suffixes are joined to the table (broadcast
-    when its counted size is at most ``broadcast_rows``), and the result is
-    joined back to the rows by host.
+    host: each host's candidate suffixes are joined to the table, and the result
+    is joined back to the rows by host.
     """
     hosts = df.select(F.col(host_col).alias("_host")).filter(F.col("_host").isNotNull()).distinct()
     labels = F.split(F.col("_host"), r"\.")
@@ -177,8 +170,6 @@ def with_registrable_domain(df: DataFrame, suffixes: DataFrame, host_col: str =
                   .select("_host", "_i", F.array_join(F.slice(labels, F.col("_i") + 1, F.size(labels)), ".")
                           .alias("suffix")))
     table = suffixes.select(F.lower("suffix").alias("suffix")).distinct()
-    if table.count() <= broadcast_rows:
-        table = F.broadcast(table)
     best = (cands.join(table, "suffix").groupBy("_host").agg(F.min("_i").alias("_i")))
     sites = (hosts.join(best, "_host", "left")
                   .select("_host", F.when(F.col("_i") > 0,

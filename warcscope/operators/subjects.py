@@ -207,8 +207,9 @@ SUGGESTION_BODY_SCHEMA = (
 
 def usable_body(status: Column, body: Column) -> Column:
     """True for a 200 answer whose body is a valid JSON array."""
-    return ((status == 200) & body.isNotNull() & F.try_parse_json(body).isNotNull()
-            & F.ltrim(body).startswith("["))
+    # Inside brackets of its own a valid array is one element; text after it would make more, or none.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return (status == 200) & F.coalesce(F.json_array_length(body).isNotNull() & alone, F.lit(False))
 
 
 def failed_batches(suggestions: DataFrame) -> DataFrame:

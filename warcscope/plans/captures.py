@@ -169,29 +169,33 @@ FROM R GROUP BY archive_file"""
 
 
 def reader_rows(captures: DataFrame, at: dt.datetime | None = None,
-                langs: tuple[str, ...] = ("en",), dedupe: bool = True) -> DataFrame:
+                langs: tuple[str, ...] = ("en",), dedupe: bool = True, keep_failed: bool = False) -> DataFrame:
     """Main text of 200 HTML captures in ``langs``, keyed by URL hash, stamped once.
 
     Returns (hash, crawl_date, domain, url, reader, extract_date, error); the
-    language is that of the extracted main text.
+    language is that of the extracted main text. ``keep_failed`` adds pages whose
+    parse failed in any language, and ``in_language`` to tell them apart.
     """
     pages = PG.analyse_pages(PG.html_records(captures, status_ok=True, non_empty=True, dedupe=dedupe))
-    return (pages.filter(F.col("page.main_lang").isin(*langs))
+    wanted = F.coalesce(F.col("page.main_lang").isin(*langs), F.lit(False))
+    extra = [wanted.alias("in_language")] if keep_failed else []
+    return (pages.filter(wanted | F.col("page.error").isNotNull() if keep_failed else wanted)
                  .select(url_key("url").alias("hash"), "crawl_date", "domain", "url",
                          F.col("page.main_text").alias("reader"), run_stamp(at).alias("extract_date"),
-                         F.col("page.error").alias("error")))
+                         F.col("page.error").alias("error"), *extra))
 
 
 def write_reader_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     """Write reader rows, split them into webpages and content, count failures."""
     path = os.path.join(out, "reader_rows")
     rows.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    every = spark.read.parquet(path)
+    written = every.filter("in_language").drop("in_language") if "in_language" in every.columns else every
     written.select("hash", "crawl_date", "domain", "url").write.mode("overwrite").parquet(
         os.path.join(out, "webpages"))
     written.select("hash", F.col("reader").alias("text"), "extract_date").write.mode("overwrite").parquet(
         os.path.join(out, "page_content"))
-    (written.groupBy(F.col("error").isNotNull().alias("failed")).agg(F.count(F.lit(1)).alias("pages"))
+    (every.groupBy(F.col("error").isNotNull().alias("failed")).agg(F.count(F.lit(1)).alias("pages"))
             .write.mode("overwrite").parquet(os.path.join(out, "failures")))
     return written.drop("error")
 
@@ -199,7 +203,7 @@ def write_reader_tables(spark: SparkSession, rows: DataFrame, out: str) -> DataF
 def extract_reader_rows(spark: SparkSession, root: str) -> DataFrame:
     """English main text of each HTML capture, as reader rows and split tables."""
     out = run_dir(spark, "extract_reader_rows")
-    rows = reader_rows(_captures(spark, root))
+    rows = reader_rows(_captures(spark, root), keep_failed=True)
     return write_reader_tables(spark, rows, out)
 
 

@@ -1,7 +1,6 @@
 """From archive files to a queryable collection in one Spark application.
 
-Scan the archives, keep the first capture of each URL, extract English main
-text, split it into page and content tables, score every text against the
+Scan the archives, extract English main text, keep the first good capture of each URL, split it into page and content tables, score every text against the
 subject vocabulary, compute the per-site and per-subject summaries, and
 publish all tables as Parquet registered for SQL. Every stage is written
 before the next reads it, so lineage stays short and a lost executor only
@@ -47,9 +46,11 @@ def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: Dat
     """Build and publish the collection under ``out``; returns table paths."""
     scan = scan_collection(spark, files, os.path.join(out, "_scan"))
     caps = captures_from_scan(scan).filter(F.col("url").isNotNull())
-    first = first_per_key(caps, ["url"], "crawl_date")
     stage = os.path.join(out, "_extract")
-    write_reader_tables(spark, reader_rows(first, at, dedupe=False), stage)
+    # Extraction comes first: a URL's earliest capture may be an error page.
+    rows_path = os.path.join(out, "_rows")
+    reader_rows(caps, at, dedupe=False).write.mode("overwrite").parquet(rows_path)
+    write_reader_tables(spark, first_per_key(spark.read.parquet(rows_path), ["hash"], "crawl_date"), stage)
     pages = spark.read.parquet(os.path.join(stage, "webpages"))
     content = spark.read.parquet(os.path.join(stage, "page_content"))
     v = load_vocab(vocab)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from itertools import count
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,7 +181,7 @@ def index_pending_content(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
-def index_until_complete(spark: SparkSession, root: str, max_rounds: int = 20) -> DataFrame:
+def index_until_complete(spark: SparkSession, root: str) -> DataFrame:
     """Indexing rounds until nothing is pending or a round scores nothing.
 
     Each round appends its rows before the next starts; the report has one row
@@ -192,7 +193,7 @@ def index_until_complete(spark: SparkSession, root: str, max_rounds: int = 20) -
     existing = read_table(spark, root, "scores")
     scores_dir = os.path.join(out, "scores")
     report = []
-    for number in range(1, max_rounds + 1):
+    for number in count(1):
         done = [d for d in (existing, _read_runs(spark, scores_dir)) if d is not None]
         pending = content
         for d in done:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WEBPAGES_SCHEMA = T.StructType([
@@ -72,7 +73,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headerless CSV part files; ``mode="append"`` adds files and rewrites none."""
-    writer = df.write.mode(mode)
+    # A text that reads like the null mark gets one more backslash.
+    texts = {f.name: F.when(F.col(f.name).rlike(r"^\\+N$"), F.concat(F.lit("\\"), f.name)).otherwise(F.col(f.name))
+             for f in df.schema if isinstance(f.dataType, T.StringType)}
+    writer = df.withColumns(texts).write.mode(mode)
     for key, value in CSV_OPTIONS.items():
         if key != "multiLine":
             writer = writer.option(key, value)
@@ -86,7 +90,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         if key not in ("quoteAll", "emptyValue"):
             reader = reader.option(key, value)
     # An empty quoted field reads back as the empty string, not null.
-    return reader.option("emptyValue", "").csv(path)
+    df = reader.option("emptyValue", "").csv(path)
+    return df.withColumns({f.name: F.when(F.col(f.name).rlike(r"^\\{2,}N$"), F.expr(f"substring(`{f.name}`, 2)")).otherwise(F.col(f.name))
+                           for f in schema if isinstance(f.dataType, T.StringType)})
 
 
 def read_vocab_tsv(spark: SparkSession, path: str) -> DataFrame:
