@@ -83,6 +83,7 @@ def completions(sizes: list[int], counts: dict[int, int], room: int, most: int =
                 at -= 1
         return room, tuple(sorted(taken, reverse=True))
 
+    sizes = [x for x in sizes if counts[x]]
     end = bisect_right(sizes, room)
     found = {greedy([], room)}
     if min(found)[0]:
