@@ -31,7 +31,7 @@ from warcscope.session import run_dir
 
 SEED = 64  # bytes of the substrings that give a string its key; longer than most stock phrases
 _MOST = 1024  # strings in a piece
-_BATCH = 1 << 21  # bytes sorted at once
+_BATCH = 1 << 17  # bytes sorted at once; larger ones leave the processor cache
 
 
 def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -88,20 +88,27 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.n
     keys = np.zeros(n, np.uint64)
     for k in range(8):
         keys = (keys << np.uint64(8)) | padded[k:k + n]
-    levels, size = [], 8
+    # A rank stands for ``size`` bytes. As many ranks as 63 bits hold make the key of the next level.
+    bits, levels, size = n.bit_length(), [], 8
+    many = 63 // bits
     while True:
-        _, rank = np.unique(keys, return_inverse=True)
-        levels.append((size, np.append(rank.astype(np.int64) + 1, 0)))
-        if size >= depth or rank.max(initial=0) == n - 1:
+        order = np.argsort(keys)
+        ordered = keys[order]
+        rank = np.zeros(n + 1, np.int64)
+        rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
+        levels.append((size, rank))
+        if size >= depth or rank[order[-1]] == n:
             break
-        keys = levels[-1][1][:-1].astype(np.uint64) << np.uint64(32)
-        keys[:max(0, n - size)] |= levels[-1][1][size:n].astype(np.uint64)
-        size *= 2
-    order = starts[np.argsort(levels[-1][1][starts], kind="stable")]
+        keys = rank[:-1].copy()
+        for k in range(1, many):
+            keys <<= bits
+            keys[:max(0, n - k * size)] |= rank[k * size:n]
+        size *= many
+    order = starts[np.argsort(rank[starts], kind="stable")]
     shared = np.zeros(len(order), np.int64)
-    for size, rank in reversed(levels):
-        # Ranks stand for ``size`` bytes each; an equal one takes the comparison further on.
-        for _ in range(2 if size == levels[-1][0] else 1):
+    ahead = [(size, rank, 1 if k else -(-depth // size)) for k, (size, rank) in enumerate(reversed(levels))]
+    for size, rank, turns in [(a, b, max(c, many - 1)) for a, b, c in ahead] + [(1, padded[:n + 1], depth % 8)]:
+        for _ in range(turns):
             a, b = (np.minimum(x + shared[1:], n) for x in (order[:-1], order[1:]))
             shared[1:] += size * ((rank[a] == rank[b]) & (a < n) & (b < n))
     return order, shared
@@ -213,17 +220,20 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
         def settle(rows: list[tuple]) -> pa.RecordBatch:
             # Pieces without a string that stands here twice have no match and needn't be sorted.
             strings = [string_hashes(np.frombuffer(x[3], np.uint8), length) for x in rows]
-            ordered = np.sort(np.concatenate(strings))
-            twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-            owner = np.repeat(np.arange(len(rows)), [len(x) for x in strings])
-            found = np.isin(np.concatenate(strings), twice)
-            rows = [rows[k] for k in np.unique(owner[found]).tolist()]
+            owner, hashes = np.repeat(np.arange(len(rows)), [len(x) for x in strings]), np.concatenate(strings)
+            order = np.argsort(hashes)
+            same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
+            found = np.zeros(len(hashes), bool)
+            found[order[same]] = found[order[same + 1]] = True
+            wanted = np.bincount(owner[found], minlength=len(rows)) > 0
+            rows, found = [x for x, want in zip(rows, wanted.tolist()) if want], found[wanted[owner]]
             if not rows:
                 return pa.RecordBatch.from_pydict({x: pa.array([], t) for x, t in _FACTORS.items()})
             data = np.frombuffer(b"".join(x[3] for x in rows), np.uint8)
             ends = np.cumsum([len(x[3]) for x in rows])
             starts = np.concatenate([np.arange(end - len(x[3]), end - length + 1) for x, end in zip(rows, ends.tolist())])
-            earlier, later = longest_factors(data, starts, length)
+            earlier, later = np.zeros((2, len(starts)), np.int64)
+            earlier[found], later[found] = longest_factors(data, starts[found], length)
             cuts = np.cumsum([x[2] for x in rows])[:-1]
             before, anywhere = (np.split(x >= length, cuts) for x in (earlier, np.maximum(earlier, later)))
             keys, contents, counts, _ = zip(*rows)
