@@ -138,3 +138,12 @@ def test_score_in_batches_job_answers_pending_pages(spark):
     assert results.count() > 0
     assert results.filter((F.col("r.score") <= 0) | (F.col("r.score") > 1)).count() == 0
     assert out.filter(F.size("results") > 5).count() == 0
+
+
+def test_profiles_keep_every_word_but_those_of_all_documents(spark):
+    words = [f"word{k}" for k in range(100)]
+    texts = spark.createDataFrame([("a", " ".join([*words, "all", "x"])), ("b", "all other"), ("c", "all word0 y")], "hash string, text string")
+    vocab = spark.createDataFrame([("Q1", "label")], "qid string, pref_label string")
+    examples = spark.createDataFrame([("a", "Q1")], "hash string, qid string")
+    found = SJ.subject_profiles(vocab, examples, SJ.document_vectors(texts)).collect()
+    assert {x["term"] for x in found} == {*words, "x", "label"}

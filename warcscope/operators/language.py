@@ -4,8 +4,8 @@ Profiles are learned from text with Spark (:func:`learn_profiles`): for each
 language, the words found in the largest share of its documents and in a much
 smaller share of any other language's documents. The detector counts profile
 words in a text (:func:`text_language`); the language with a clear lead wins,
-otherwise the text is 'und'. Learned profiles are small (languages times
-``top_k`` words), so they are collected once and shipped with the UDF.
+otherwise the text is 'und'. A profile's words are each in a fifth of the
+language's documents, so profiles are small, collected once and shipped with the UDF.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from warcscope.functions import html as H
 from warcscope.functions.language import SEED_PROFILES, as_sets
 from warcscope.operators.pages import words_of
 
 
-def learn_profiles(labelled: DataFrame, top_k: int = 40, min_share: float = 0.2) -> DataFrame:
-    """(lang, word, share) from (text, lang) rows: ``top_k`` telling words per language.
+def learn_profiles(labelled: DataFrame, min_share: float = 0.2) -> DataFrame:
+    """(lang, word, share) from (text, lang) rows: the telling words of each language.
 
     A word's share in a language is the fraction of that language's documents
     containing it. A word is kept for the language where its share is highest
@@ -39,13 +38,11 @@ def learn_profiles(labelled: DataFrame, top_k: int = 40, min_share: float = 0.2)
                     .select("word", F.col("s")[0]["lang"].alias("lang"), F.col("s")[0]["share"].alias("share"),
                             F.coalesce(F.get(F.col("s"), 1)["share"], F.lit(0.0)).alias("other")))
     telling = ranked.filter((F.col("share") >= min_share) & (F.col("share") >= 2 * F.col("other")))
-    w = Window.partitionBy("lang").orderBy(F.desc("share"), F.asc("word"))
-    return (telling.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top_k)
-                   .select("lang", "word", "share"))
+    return telling.select("lang", "word", "share")
 
 
 def profiles_dict(profiles: DataFrame, seeds: dict | None = None) -> dict[str, tuple[str, ...]]:
-    """Collect a learned profile table (bounded: languages x top_k) and merge seeds."""
+    """Collect a learned profile table (bounded: each word is in a fifth of its language's texts) and merge seeds."""
     merged: dict[str, set] = {lang: set(words) for lang, words in (seeds or {}).items()}
     for row in profiles.select("lang", "word").collect():
         merged.setdefault(row["lang"], set()).add(row["word"])

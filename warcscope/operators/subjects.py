@@ -47,7 +47,7 @@ ACCENTED, UNACCENTED = _accent_fold_table()
 def words(text: Column) -> Column:
     """Lower-cased, accent-folded words (runs of letters and digits) of a text."""
     folded = F.translate(F.lower(text), ACCENTED, UNACCENTED)
-    return F.filter(F.split(folded, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 1)
+    return F.filter(F.split(folded, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
 
 
 def document_vectors(texts: DataFrame) -> DataFrame:
@@ -70,21 +70,17 @@ def document_frequencies(vectors: DataFrame) -> DataFrame:
 
 
 def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: DataFrame,
-                     terms_per_subject: int = 40, label_weight: float = 1.0,
-                     example_weight: float = 1.0, max_df: float = 0.5) -> DataFrame:
+                     label_weight: float = 1.0, example_weight: float = 1.0) -> DataFrame:
     """(qid, term, weight): one unit vector per subject.
 
     ``vocab`` gives (qid, pref_label); ``examples`` gives indexer-assigned
     (hash, qid) pairs; ``vectors`` are the collection's document vectors (see
     :func:`document_vectors`). Label words get ``label_weight``; example pages
     add ``example_weight`` times their centroid. Every term is weighted by
-    idf / max idf over the collection. Terms found in more than ``max_df`` of
-    all documents are the collection's stop words: they tell no subject apart
-    and would pair every document with most subjects, so no profile keeps
-    them. A subject keeps its ``terms_per_subject`` heaviest terms (the
-    model's sparsity; ranking is limited per subject before the sort).
+    idf / max idf over the collection, so one that every document has weighs
+    nothing and falls away; all others stay.
     """
-    n_docs = vectors.select("hash").distinct().count()
+    n_docs = max(1, vectors.select("hash").distinct().count())
     max_idf = _idf(F.lit(0), n_docs)
     label_terms = (vocab.select("qid", F.explode(F.array_distinct(words(F.col("pref_label")))).alias("term"))
                    .select("qid", "term", F.lit(label_weight).alias("raw")))
@@ -98,20 +94,17 @@ def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: Data
         raw = raw.unionByName(centroid)
     raw = raw.groupBy("qid", "term").agg(F.sum("raw").alias("raw"))
     weighted = (raw.join(document_frequencies(vectors), "term", "left")
-                   .filter(F.coalesce(F.col("df"), F.lit(0)) <= F.lit(max_df * n_docs))
                    .select("qid", "term",
                            (F.col("raw") * _idf(F.coalesce(F.col("df"), F.lit(0)), n_docs) / max_idf)
                            .alias("weight")))
-    ranked = weighted.withColumn("_r", F.row_number().over(
-        Window.partitionBy("qid").orderBy(F.desc("weight"), F.asc("term"))))
-    top = ranked.filter(F.col("_r") <= terms_per_subject).drop("_r")
-    norm = top.groupBy("qid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    return (top.join(norm, "qid").filter(F.col("norm") > 0)
+    weighted = weighted.filter(F.col("weight") > 0)
+    norm = weighted.groupBy("qid").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return (weighted.join(norm, "qid")
                .select("qid", "term", (F.col("weight") / F.col("norm")).alias("weight")))
 
 
 def _idf(df: Column, n_docs: int) -> Column:
-    return F.log(F.lit(float(n_docs + 1)) / (df + F.lit(1.0))) + F.lit(1.0)
+    return F.log(F.lit(float(n_docs + 1)) / (df + F.lit(1.0)))
 
 
 def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -126,8 +119,7 @@ def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     terms = profiles.select("term").distinct()
     scored = (vectors.join(terms, "term", "left_semi").join(profiles, "term")
               .groupBy("hash", "qid").agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
-    return (scored.select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
-                  .filter(F.col("score") > 0))
+    return scored.filter(F.col("score") > 0).select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
 
 
 def score_documents(content: DataFrame, profiles: DataFrame) -> DataFrame:

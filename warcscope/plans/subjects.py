@@ -31,14 +31,14 @@ def collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | None = None,
-                        terms_per_subject: int = 40, vectors: DataFrame | None = None) -> DataFrame:
+                        vectors: DataFrame | None = None) -> DataFrame:
     """Subject profiles from the vocabulary and indexer examples under ``root``."""
     vocab = read_table(spark, root, "vocab").dropna()
     if examples is None:
         examples = read_table(spark, root, "subject_examples")
     if vectors is None:
         vectors = SJ.document_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
-    return SJ.subject_profiles(vocab, examples, vectors, terms_per_subject)
+    return SJ.subject_profiles(vocab, examples, vectors)
 
 
 def collection_model(spark: SparkSession, root: str, out: str,
