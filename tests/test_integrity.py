@@ -68,12 +68,11 @@ def test_merge_page_batch_keeps_stored_keys_and_is_idempotent(spark):
 
 
 def test_cluster_layout_sorted_files(spark):
-    P.cluster_tables(spark, data_root("sf0.01"))
     # Each clustered scores file covers a qid range that does not overlap the next.
-    df = P.cluster_tables(spark, data_root("sf0.01")).withColumn("f", F.input_file_name())
+    df = P.cluster_tables(spark, data_root("sf0.01"), rows_per_file=1000).withColumn("f", F.input_file_name())
     ranges = sorted((r["lo"], r["hi"]) for r in df.filter(F.col("qid").isNotNull())
                     .groupBy("f").agg(F.min("qid").alias("lo"), F.max("qid").alias("hi")).collect())
-    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert len(ranges) > 1 and all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
 def test_keep_first_in_place_matches_shuffled_rule(spark):

@@ -125,14 +125,21 @@ def test_index_quality_on_example_pages(spark):
     assert pending_ex.count() <= targets.count()
 
 
-def test_score_in_batches_job_answers_pending_pages(spark):
+def test_indexing_job_run_twice_on_one_folder_appends_nothing_new(spark):
+    root, out = data_root("sf0.001"), run_dir(spark, "index-job-test")
+    folders = os.path.join(out, "scores"), os.path.join(out, "model")
+    first = P.index_pending_content(spark, root, *folders)
+    second = P.index_pending_content(spark, root, *folders)
+    assert first.count() > 0
+    assert second.join(first.select("hash"), "hash", "left_semi").count() == 0
+
+
+def test_score_in_batches_job_answers_all_pages(spark):
     root = data_root("sf0.01")
     out = P.score_in_batches(spark, root).cache()
     content = spark.read.parquet(os.path.join(root, "page_content.parquet"))
-    scored = spark.read.parquet(os.path.join(root, "scores.parquet")).select("hash").distinct()
-    pending = (content.filter(F.col("text").isNotNull()).select("hash").distinct()
-                      .join(scored, "hash", "left_anti"))
-    assert out.select("hash").distinct().count() == pending.count()
+    texts = content.filter("text is not null and hash is not null").select("hash").distinct()
+    assert out.count() == texts.count()
     assert out.filter(F.col("error").isNotNull()).count() == 0
     results = out.select(F.explode("results").alias("r"))
     assert results.count() > 0

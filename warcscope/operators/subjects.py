@@ -4,10 +4,9 @@ The scorer is a vector-space model kept as tables:
 
 * a document is the L2-normalised vector of sublinear term frequencies
   ``1 + ln(tf)`` over its words (counted per document, normalised by a window over the document);
-* a subject profile is a unit vector over at most ``terms_per_subject`` terms,
-  built from its label words and from the centroid of pages that indexers gave
-  it, with each term weighted by its inverse document frequency scaled to
-  (0, 1];
+* a subject profile is a unit vector built from its label words and from the
+  centroid of pages that indexers gave it, with each term weighted by its
+  inverse document frequency scaled to (0, 1];
 * a score is the dot product of the two, so it lies in [0, 1].
 
 Scoring joins document terms to profile terms on ``term`` (the profile table
@@ -20,6 +19,7 @@ frequencies, example centroids and scoring.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -258,7 +258,15 @@ BATCH_RESULT_SCHEMA = T.StructType([
 # A scorer takes a list of (document_id, text) and returns
 # {document_id: [(uri, score), ...]}; it may raise for a failed batch.
 Scorer = Callable[[list[tuple[str, str]]], dict]
-_SCORERS: dict[int, Scorer] = {}
+_SCORERS: dict[str, Scorer] = {}
+
+
+def _worker_scorer(key: str, factory: Callable[[], Scorer]) -> Scorer:
+    """The worker's model for this job; that of an earlier job makes room."""
+    if key not in _SCORERS:
+        _SCORERS.clear()
+        _SCORERS[key] = factory()
+    return _SCORERS[key]
 
 
 def score_in_batches(content: DataFrame, scorer_factory: Callable[[], Scorer],
@@ -270,12 +278,10 @@ def score_in_batches(content: DataFrame, scorer_factory: Callable[[], Scorer],
     per document with ``error`` set and no results, so it can be offered again.
     ``batch`` numbers batches within a task.
     """
-    key = id(scorer_factory)
+    key = uuid.uuid4().hex
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = _SCORERS.get(key)
-        if scorer is None:
-            scorer = _SCORERS[key] = scorer_factory()
+        scorer = _worker_scorer(key, scorer_factory)
         number = 0
         for frame in frames:
             for start in range(0, len(frame), batch_size):
@@ -321,7 +327,7 @@ def profile_scorer_factory(profiles: list[tuple[str, str, float]], uri_prefix: s
             for doc_id, text in docs:
                 counts: dict[str, int] = {}
                 for w in split.split(text.lower().translate(table)):
-                    if len(w) > 1:
+                    if w:
                         counts[w] = counts.get(w, 0) + 1
                 vec = {w: 1.0 + math.log(c) for w, c in counts.items()}
                 norm = math.sqrt(sum(v * v for v in vec.values())) or 1.0

@@ -21,6 +21,7 @@ from warcscope.operators import subjects as SJ
 from warcscope.operators.integrity import Collection, first_per_key, load_vocab
 from warcscope.plans.archives import scan_collection
 from warcscope.plans.captures import reader_rows, write_reader_tables
+from warcscope.plans.subjects import stored_profiles
 from warcscope.functions.dates import run_stamp
 from warcscope.session import run_dir
 from warcscope.sources import archives as AR
@@ -42,8 +43,11 @@ def captures_from_scan(scan: DataFrame) -> DataFrame:
 
 
 def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: DataFrame | None,
-          out: str, at: dt.datetime | None = None) -> dict[str, str]:
-    """Build and publish the collection under ``out``; returns table paths."""
+          out: str, at: dt.datetime | None = None, profiles: DataFrame | None = None) -> dict[str, str]:
+    """Build and publish the collection under ``out``; returns table paths.
+
+    Subject ``profiles`` learned elsewhere are used as they are; otherwise they are
+    learned from the archived pages and those of them that ``examples`` names."""
     scan = scan_collection(spark, files, os.path.join(out, "_scan"))
     caps = captures_from_scan(scan).filter(F.col("url").isNotNull())
     stage = os.path.join(out, "_extract")
@@ -58,7 +62,9 @@ def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: Dat
     vectors_path = os.path.join(out, "_vectors")
     SJ.document_vectors(SJ.latest_text_per_hash(content)).write.mode("overwrite").parquet(vectors_path)
     vectors = spark.read.parquet(vectors_path)
-    SJ.subject_profiles(v, examples, vectors, 40).write.mode("overwrite").parquet(profiles_path)
+    if profiles is None:
+        profiles = SJ.subject_profiles(v, examples, vectors)
+    profiles.write.mode("overwrite").parquet(profiles_path)
     scores = (SJ.suggest_from_vectors(vectors, spark.read.parquet(profiles_path))
               .withColumn("suggest_date", run_stamp(at)))
     save_tables({"webpages": pages, "page_content": content, "vocab": v, "scores": scores}, out)
@@ -74,8 +80,9 @@ def build_collection(spark: SparkSession, root: str) -> DataFrame:
     """Build the collection from the archive files under ``root``; one row per
     published table with its row count."""
     out = run_dir(spark, "build_collection")
-    paths = build(spark, read_table(spark, root, "archive_files"), read_table(spark, root, "vocab"),
-                  read_table(spark, root, "subject_examples"), out)
+    # Indexers named subjects of pages in the stored tables, so these teach the model.
+    profiles = stored_profiles(spark, root, os.path.join(out, "_model"))
+    paths = build(spark, read_table(spark, root, "archive_files"), read_table(spark, root, "vocab"), None, out, profiles=profiles)
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(n).alias("table_name"), "rows") for n, p in paths.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -208,12 +208,12 @@ def export_tables_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, CONTENT_SCHEMA)
 
 
-def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
+def cluster_tables(spark: SparkSession, root: str, rows_per_file: int = 1_000_000) -> DataFrame:
     """Write scores by qid, webpages by domain and vocab by pref_label, each
     range-partitioned and sorted; returns the clustered scores as read back."""
     out = run_dir(spark, "cluster_tables")
-    for stored, by in [("scores", "qid"), ("webpages", "domain"), ("vocab", "pref_label")]:
-        write_clustered(read_table(spark, root, stored), os.path.join(out, stored), by)
+    for stored, by in [("scores", ["qid", "hash"]), ("webpages", ["domain", "hash"]), ("vocab", ["pref_label", "qid"])]:
+        write_clustered(read_table(spark, root, stored), os.path.join(out, stored), by, rows_per_file)
     return spark.read.parquet(os.path.join(out, "scores"))
 
 

@@ -99,11 +99,22 @@ WHERE status <> 200 OR body IS NULL
    OR CASE WHEN coalesce(json_valid(body), false) THEN json_type(body) <> 'ARRAY' ELSE true END"""
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def stored_profiles(spark: SparkSession, root: str, model_dir: str) -> DataFrame:
+    """The subject profiles in ``model_dir``, built from the collection if there are none yet."""
+    path = os.path.join(model_dir, "profiles")
+    if not _exists(spark, os.path.join(path, "_SUCCESS")):
+        collection_model(spark, root, model_dir)
+    return spark.read.parquet(path)
+
+
 def _read_runs(spark: SparkSession, path: str) -> DataFrame | None:
     """Every run folder under ``path`` as one score table, or None if there is none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not _exists(spark, path):
         return None
     return (spark.read.schema(SCORES_SCHEMA).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(path))
@@ -140,9 +151,11 @@ def append_suggestions(spark: SparkSession, suggestions: DataFrame, scores_dir:
     return spark.read.parquet(path)
 
 
-def ingest_suggestions(spark: SparkSession, root: str) -> DataFrame:
-    """Score rows from the service answers under ``root``, appended to a score folder."""
-    scores_dir = os.path.join(run_dir(spark, "ingest_suggestions"), "scores")
+def ingest_suggestions(spark: SparkSession, root: str, scores_dir: str | None = None) -> DataFrame:
+    """Score rows from the service answers under ``root``, appended to ``scores_dir``.
+
+    Pages that already have rows there get no others. Without a folder the job starts a new one."""
+    scores_dir = scores_dir or os.path.join(run_dir(spark, "ingest_suggestions"), "scores")
     return append_suggestions(spark, read_table(spark, root, "suggestions"), scores_dir)
 
 
@@ -168,30 +181,34 @@ def index_pending(spark: SparkSession, content: DataFrame, existing: DataFrame |
     return written, spark.read.parquet(report)
 
 
-def _materialised_profiles(spark: SparkSession, root: str, out: str) -> DataFrame:
-    return collection_model(spark, root, out)[1]
-
+def index_pending_content(spark: SparkSession, root: str, scores_dir: str | None = None,
+                          model_dir: str | None = None) -> DataFrame:
+    """Give every not yet scored page text up to five subjects; returns the appended rows.
 
-def index_pending_content(spark: SparkSession, root: str) -> DataFrame:
-    """Give every not yet scored page text up to five subjects; returns the appended rows."""
+    Rows go to ``scores_dir``, and pages that have rows there are done. A model
+    stored in ``model_dir`` is used as it is, so only pending texts are read for
+    words. Without these folders the job starts new ones.
+    """
     out = run_dir(spark, "index_pending_content")
-    profiles = _materialised_profiles(spark, root, out)
-    rows, _ = index_pending(spark, read_table(spark, root, "page_content"),
-                            read_table(spark, root, "scores"), profiles, os.path.join(out, "scores"))
+    profiles = stored_profiles(spark, root, model_dir or out)
+    rows, _ = index_pending(spark, read_table(spark, root, "page_content"), read_table(spark, root, "scores"),
+                            profiles, scores_dir or os.path.join(out, "scores"))
     return rows
 
 
-def index_until_complete(spark: SparkSession, root: str) -> DataFrame:
+def index_until_complete(spark: SparkSession, root: str, scores_dir: str | None = None,
+                         model_dir: str | None = None) -> DataFrame:
     """Indexing rounds until nothing is pending or a round scores nothing.
 
     Each round appends its rows before the next starts; the report has one row
     per round with the distinct pending hashes at its start and those scored.
+    The folders are those of :func:`index_pending_content`.
     """
     out = run_dir(spark, "index_until_complete")
-    profiles = _materialised_profiles(spark, root, out)
+    profiles = stored_profiles(spark, root, model_dir or out)
     content = read_table(spark, root, "page_content")
     existing = read_table(spark, root, "scores")
-    scores_dir = os.path.join(out, "scores")
+    scores_dir = scores_dir or os.path.join(out, "scores")
     report = []
     for number in count(1):
         done = [d for d in (existing, _read_runs(spark, scores_dir)) if d is not None]
@@ -210,8 +227,8 @@ def index_until_complete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32,
-                     uri_prefix: str = "subject/") -> DataFrame:
-    """Apply a subject model to pending page texts in batches of at most 32.
+                     uri_prefix: str = "subject/", pending_only: bool = False) -> DataFrame:
+    """Apply a subject model to all page texts, or the pending ones, in batches of at most 32.
 
     The model is the profile table, written once as Parquet and loaded by
     each Python worker from the shared folder.
@@ -219,9 +236,10 @@ def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32,
     out = run_dir(spark, "score_in_batches")
     path = os.path.join(out, "profiles")
     collection_model(spark, root, out)
-    pending = SJ.pending_documents(SJ.latest_text_per_hash(read_table(spark, root, "page_content")),
-                                   read_table(spark, root, "scores"))
-    return SJ.score_in_batches(pending, profile_model_factory(path, uri_prefix), batch_size)
+    texts = SJ.latest_text_per_hash(read_table(spark, root, "page_content"))
+    if pending_only:
+        texts = SJ.pending_documents(texts, read_table(spark, root, "scores"))
+    return SJ.score_in_batches(texts, profile_model_factory(path, uri_prefix), batch_size)
 
 
 def profile_model_factory(path: str, uri_prefix: str = "subject/"):

@@ -38,6 +38,7 @@ ARCHIVE_ROW_SCHEMA = T.StructType([
 ])
 
 _CHUNK = 1 << 20
+_BATCH = 4 << 20  # characters of content sent to Spark at once
 
 
 class Truncated(Exception):
@@ -179,13 +180,21 @@ def _arrow_schema():
 
 
 def _rows(batches, chunks_of):
-    """Arrow batches of record and file rows, one batch per scanned file."""
+    """Arrow batches of record and file rows, each of a few megabytes of content or one record."""
     import pyarrow as pa
     schema = _arrow_schema()
     for batch in batches:
-        for row in batch.to_pylist():
-            out = list(parse_archive(row["path"], row.get("format"), chunks_of(row)))
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            out, size = [], 0
+            for record in parse_archive(row["path"], row.get("format"), chunks_of(row)):
+                out.append(record)
+                size += len(record.get("raw_content") or "")
+                if size > _BATCH:
+                    yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    out, size = [], 0
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
 
 def scan_stored(files: DataFrame) -> DataFrame:

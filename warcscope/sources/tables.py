@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,13 +102,14 @@ def read_vocab_tsv(spark: SparkSession, path: str) -> DataFrame:
             .option("quote", "\u0000").csv(path))
 
 
-def write_clustered(df: DataFrame, path: str, by: str, partitions: int | None = None,
+def write_clustered(df: DataFrame, path: str, by: list[str], rows_per_file: int = 1_000_000,
                     mode: str = "overwrite") -> None:
     """Write ``df`` range-partitioned and sorted by ``by`` so each file covers a
     narrow key range and Parquet min/max statistics skip files on selective reads.
+    A second column splits the rows of a frequent key over several files.
     Nulls sort first and are kept."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, by).sortWithinPartitions(by)
+    n = max(1, math.ceil(df.count() / rows_per_file))
+    (df.repartitionByRange(n, *by).sortWithinPartitions(*by)
        .write.mode(mode).parquet(path))
 
 
