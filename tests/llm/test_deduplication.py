@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import numpy as np
 from warcscope.llm import near_dedup, sentence_spans, suffix_dedup
 
 
@@ -84,3 +85,15 @@ def test_signature_agrees_as_often_as_texts_are_alike(prose):
     left, right = rng.integers(1, 9, 400), rng.integers(1, 9, 400)
     agree = near_dedup.signature(items, left, 4000) == near_dedup.signature(items, right, 4000)
     assert abs(agree.mean() - np.minimum(left, right).sum() / np.maximum(left, right).sum()) < 0.04
+
+
+def test_nearest_smaller_positions_match_a_plain_search():
+    rng = np.random.default_rng(5)
+    for order in (np.append(np.arange(1, 40), 0), rng.permutation(60), np.arange(30)[::-1]):
+        shared = rng.integers(3, 9, len(order))
+        wanted = []
+        for k in range(len(order)):
+            before = [j for j in range(k) if order[j] < order[k]]
+            least = min(shared[before[-1] + 1:k + 1]) if before else 0
+            wanted.append(least if least >= 4 else 0)
+        assert suffix_dedup.nearest_smaller(order, shared, 4).tolist() == wanted

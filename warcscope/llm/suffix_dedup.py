@@ -120,8 +120,10 @@ def nearest_smaller(order: np.ndarray, shared: np.ndarray, depth: int) -> np.nda
     those that others have already passed."""
     at, least = np.arange(len(order)) - 1, shared.copy()
     at[least < depth] = -1
+    move = np.arange(len(order))  # those that have not arrived yet
     while True:
-        move = np.flatnonzero((at >= 0) & (order[at] > order))
+        move = move[at[move] >= 0]
+        move = move[order[at[move]] > order[move]]
         if not len(move):
             return np.where(at >= 0, least, 0)
         over = at[move]
