@@ -48,6 +48,21 @@ def test_repeated_passages(spark, documents, prose):
     assert found[3]["version"] == "x"
 
 
+def test_repeated_passages_in_mid_sentence(spark, documents, prose):
+    plain = lambda count: prose(count).replace(".", "")
+    texts, passages = {}, {}
+    for k in range(60):
+        passages[k] = plain(51)
+        texts[2 * k] = f"{plain(k % 23 + 1)} {passages[k]} {plain(k % 17 + 1)}"
+        texts[2 * k + 1] = f"{plain(k % 19 + 1)} {passages[k]} {plain(k % 29 + 1)}"
+    found = {x["doc_id"]: x["text"] for x in sentence_spans.remove_repeated_passages(spark, documents(list(texts.items()))).collect()}
+    for k, passage in passages.items():
+        before, after = texts[2 * k + 1].split(passage)
+        assert found[2 * k] == texts[2 * k]
+        assert found[2 * k + 1].startswith(before) and found[2 * k + 1].endswith(after)
+        assert len(found[2 * k + 1].split()) <= len(texts[2 * k + 1].split()) - 30
+
+
 def shingles(text: str) -> Counter:
     words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", text.lower())
     return Counter(tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))) if words else Counter()

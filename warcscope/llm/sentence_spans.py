@@ -1,10 +1,15 @@
 """Removal of passages that stand in several documents, found by sentence spans.
 
-Every run of several consecutive sentences is hashed, equal hashes meet in one
-global aggregation, and sentences covered by a repeated run go, except where the
-run occurs first (smallest id, then smallest position). Long sentences count as
-several, cut every LONGEST words, so that a passage of over 50 words always
-holds a whole run, however it is written.
+Runs of several consecutive sentences are hashed, equal hashes meet in one global
+aggregation, and text covered by a repeated run goes, except where the run occurs
+first (smallest id, then smallest position).
+
+A passage may also begin and end in mid-sentence, so runs of LONG words count too.
+They begin and end at sentences or at words with the smallest hash of NEAR
+neighbours in their sentence. Only words less than NEAR away decide on such a cut,
+and pieces have at most NEAR words. Inside a passage, all but its outermost
+NEAR - 1 words on either side are therefore cut alike in every document, and any
+4 * (NEAR - 1) + LONG + 1 = 51 words hold a whole run.
 
 Null and empty texts have no sentences and stay as they are. Rows that repeat
 both id and text count as one document and get the same result. An empty table
@@ -20,17 +25,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warcscope.llm.words import SPACED, mix, powers, slices, split_words
+from warcscope.llm.words import SPACED, mix, powers, slices, sliding, split_words
 from warcscope.session import run_dir
 
-LONGEST = 20
+NEAR = 6
+LONG = 30
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
+def cuts(hashes: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """Words that begin a piece: those in ``opens``, which begin a sentence, and those
+    with the smallest hash of any NEAR neighbours in one sentence."""
+    if len(hashes) < NEAR:
+        return opens
+    sentence = np.cumsum(opens)
+    low = np.where(sentence[NEAR - 1:] == sentence[:1 - NEAR], sliding(np.minimum, hashes, NEAR), np.uint64(0))
+    edge = np.zeros(NEAR - 1, np.uint64)
+    return opens | (hashes == sliding(np.maximum, np.concatenate((edge, low, edge)), NEAR))
+
+
 def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.ndarray, ...]:
-    """For each sentence the shortest run that ends with it and is long enough.
+    """Runs of ``sentences`` with at least ``min_words``, and runs of LONG words.
 
-    Returns text number, first byte, byte after the last one, and hash of each run.
+    For each sentence and piece the shortest run that ends with it, and for each
+    sentence the shortest of LONG words that begins with it. Returns text number,
+    first byte, byte after the last one, and hash of each run.
     """
     words = split_words(texts, SPACED)
     n = len(words.hashes)
@@ -41,16 +60,28 @@ def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.
     opens[0] = True
     opens[1:] = _STOPS[words.data[words.ends[:-1] - 1]] | (np.diff(np.searchsorted(lines, words.starts)) > 0)
     opens[words.first[:-1][words.first[:-1] < n]] = True
-    began = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    opens |= (np.arange(n) - began) % LONGEST == 0
+    long = max(LONG, min_words)
+
     at = np.flatnonzero(opens)  # first word of each sentence
     end = np.append(at[1:], n)
-    text = np.searchsorted(words.first, at, "right") - 1
-    head = np.searchsorted(at, words.first)[text]  # first sentence of the same text
-    here = np.arange(len(at))
-    begin = np.minimum(here - sentences + 1, np.searchsorted(at, end - min_words, "right") - 1)
-    whole = begin >= head
-    begin, end, text = at[begin[whole]], end[whole], text[whole]
+    head = words.first[np.searchsorted(words.first, at, "right") - 1]  # first word of the same text
+    begin = np.minimum(np.arange(len(at)) - sentences + 1, np.searchsorted(at, end - min_words, "right") - 1)
+    few = (begin >= 0) & (at[begin] >= head) & (end - at[begin] < long)  # longer ones consist of runs of LONG words
+    found = [(at[begin[few]], end[few])]
+
+    piece = np.flatnonzero(cuts(words.hashes, opens))
+    stop = np.append(piece[1:], n)
+    last = np.searchsorted(piece, stop - long, "right") - 1
+    whole = (last >= 0) & (piece[last] >= words.first[np.searchsorted(words.first, piece, "right") - 1])
+    found.append((piece[last[whole]], stop[whole]))
+    until = np.searchsorted(stop, at + long)
+    fits = until < len(stop)
+    at, until = at[fits], until[fits]
+    new = (stop[until] <= words.first[np.searchsorted(words.first, at, "right")]) & (piece[last[until]] != at)
+    found.append((at[new], stop[until[new]]))
+
+    begin, end = (np.concatenate(x) for x in zip(*found))
+    text = np.searchsorted(words.first, begin, "right") - 1
     up, down = powers(n)
     sums = np.concatenate((np.zeros(1, np.uint64), (words.hashes * up[:n]).cumsum(dtype=np.uint64)))
     start = words.offsets[text]
@@ -84,12 +115,15 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, sentences: int = 3, min
                      pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(run.view(np.int64))],
                     ["id", "version", "start", "end", "run"])
 
-    path = run_dir(spark, "sentence_spans")
-    frame.mapInArrow(found, f"id {kind}, version long, start int, end int, run long").write.parquet(path)
-    every = spark.read.parquet(path)
+    # Written step by step, so that the shuffled rows of one step can go before the next.
+    folder = run_dir(spark, "sentence_spans")
+    frame.mapInArrow(found, f"id {kind}, version long, start int, end int, run long").write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
+    runs.groupBy("run").count().filter("count > 1").select("run").write.parquet(f"{folder}/repeated")
+    runs.join(spark.read.parquet(f"{folder}/repeated"), "run").write.parquet(f"{folder}/places")
+    every = spark.read.parquet(f"{folder}/places")
     place = F.struct("id", "version", "start")
-    again = (every.groupBy("run").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
-             .filter("times > 1").select("run", "earliest"))
+    again = every.groupBy("run").agg(F.min(place).alias("earliest"))
     return (every.join(again, "run").filter(~place.eqNullSafe(F.col("earliest")))
             .groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 

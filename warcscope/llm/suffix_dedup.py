@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warcscope.llm.words import mix, powers, slices, text_bytes
+from warcscope.llm.words import mix, powers, slices, sliding, text_bytes
 from warcscope.session import run_dir
 
 SEED = 64  # bytes of the substrings that give a string its key; longer than most stock phrases
@@ -34,15 +34,6 @@ _MOST = 1024  # strings in a piece
 _BATCH = 1 << 17  # bytes sorted at once; larger ones leave the processor cache
 
 
-def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest or largest of each ``width`` neighbours."""
-    done = 1
-    while 2 * done <= width:
-        values = pick(values[:-done], values[done:])
-        done *= 2
-    return pick(values[:done - width], values[width - done:]) if done < width else values
-
-
 def take_apart(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     """Pieces of all texts: key, hash, text number, first byte, number of strings, and
     whether the key's substring stands in the piece twice, so that it may repeat itself."""
