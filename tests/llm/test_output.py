@@ -111,3 +111,34 @@ def test_archive_of_one_stream_is_taken_apart():
         assert gzip.decompress(archive.getvalue()[entry["offset"]:entry["offset"] + entry["length"]]) == record
     broken = gzip.compress(b"".join(records), mtime=0)[:-20]
     assert warc_normalise.normalise(io.BytesIO(broken), io.BytesIO(), io.BytesIO()) < 5
+
+
+def test_unreadable_storage_is_an_error():
+    class Failing(io.BytesIO):
+        def read(self, *size):
+            if self.tell() > 1000:
+                raise OSError("storage does not answer")
+            return super().read(min(500, *size))
+
+    rng = np.random.default_rng(5)
+    archive = gzip.compress(b"".join(warc_normalise.record_bytes({"WARC-Type": "resource"}, rng.bytes(400)) for _ in range(20)))
+    with pytest.raises(OSError, match="does not answer"):
+        warc_normalise.normalise(Failing(archive), io.BytesIO(), io.BytesIO())
+
+
+def test_records_after_a_malformed_one_are_kept():
+    good = [warc_normalise.record_bytes({"WARC-Record-ID": f"<urn:x:{k}>"}, b"text") for k in range(3)]
+    # Deliberately corrupted for the test: a length that is no number, and bytes that belong to no record.
+    bad = [good[0].replace(b"Length: 4", b"Length: four"), b"no record\r\n"]
+    archive = gzip.compress(b"".join([good[0], bad[0], good[1], bad[1], good[2]]))
+    index = io.BytesIO()
+    assert warc_normalise.normalise(io.BytesIO(archive), io.BytesIO(), index) == 3
+    assert [json.loads(x)["id"] for x in index.getvalue().splitlines()] == ["<urn:x:0>", "<urn:x:1>", "<urn:x:2>"]
+
+
+def test_missing_records_are_an_error(spark, tmp_path):
+    path = tmp_path / "short.warc.gz"
+    path.write_bytes(gzip.compress(warc_normalise.record_bytes({"WARC-Type": "resource"}, b"text")))
+    archives = spark.createDataFrame([(str(path), 2)], "path string, records long")
+    with pytest.raises(Exception, match="read 1 records of 2"):
+        warc_normalise.normalise_archives(archives, run_dir(spark, "test")).collect()

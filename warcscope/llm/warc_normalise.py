@@ -8,7 +8,9 @@ go straight to a record.
 Null payloads count as empty, and null or unusable URLs leave the record without
 one. Records without an id are always responses; rows that repeat an id and its
 payload are all responses if it is the first with this payload. An archive that
-breaks off keeps the records before the break.
+breaks off keeps the records before the break, and one with a malformed record
+keeps all others. Where the number of records is known, fewer are an error, and so
+is storage that cannot be read.
 """
 
 from __future__ import annotations
@@ -37,24 +39,26 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
 
 
 def read_records(stream) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
-    """Headers, block and raw bytes of each record of an inflated stream. Ends at the first broken record."""
+    """Headers, block and raw bytes of each record of an inflated stream.
+
+    Goes on at the next record after a malformed one, and ends where the compressed data break off."""
     try:
         while line := stream.readline():
-            if not line.strip():
+            if not line.startswith(b"WARC/"):  # blank, or left of a malformed record
                 continue
-            if not line.startswith(b"WARC/"):
-                return
             raw, headers = [line], {}
             while (line := stream.readline()).strip():
                 raw.append(line)
                 name, _, value = line.decode("utf-8", "replace").partition(":")
                 headers[name.strip().lower()] = value.strip()
-            size = int(headers.get("content-length", "x"))
+            if not re.fullmatch("[0-9]+", headers.get("content-length", "")):
+                continue
+            size = int(headers["content-length"])
             block = stream.read(size)
             if len(block) < size:
                 return
             yield headers, block, b"".join([*raw, b"\r\n", block, b"\r\n\r\n"])
-    except (EOFError, OSError, ValueError, zlib.error):
+    except (EOFError, gzip.BadGzipFile, zlib.error):
         return
 
 
@@ -109,11 +113,11 @@ def mark_revisits(pages: DataFrame, smallest: int = 100) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Write marked pages as archives of one gzip stream each; returns their paths."""
+    """Write marked pages as archives of one gzip stream each; returns ``path`` and ``records`` of each."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        out = None
+        out, count = None, 0
         for batch in batches:
             columns = [batch.column(x) for x in ("page_id", "url", "payload", "digest", "refers_to")]
             for row in zip(*columns):
@@ -123,21 +127,26 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                     target = store.open_output_stream(f"{base}/{name}", compression=None)
                     out = gzip.GzipFile(fileobj=target, mode="wb", compresslevel=6, mtime=0)
                 out.write(page_record(*(x.as_py() for x in row), date))
+                count += 1
         if out is not None:
             out.close()
             target.close()
-            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"]})
+            yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": [count]})
 
-    return pages.mapInArrow(write, "path string")
+    return pages.mapInArrow(write, "path string, records long")
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Normalise the archives named in ``path``; returns ``path`` of the new ones, ``index`` and ``records``."""
+    """Normalise the archives named in ``path``; returns ``path`` of the new ones, ``index`` and ``records``.
+
+    Fails if ``archives`` has a column ``records`` too and an archive does not have as many."""
+    counted = "records" in archives.columns
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for path in batch.column("path").to_pylist():
+            wanted = batch.column("records").to_pylist() if counted else [None] * batch.num_rows
+            for path, expected in zip(batch.column("path").to_pylist(), wanted):
                 store.create_dir(base, recursive=True)
                 name = uuid.uuid4().hex
                 source, at = fs.FileSystem.from_uri(path)
@@ -145,6 +154,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         store.open_output_stream(f"{base}/{name}.warc.gz", compression=None) as archive, \
                         store.open_output_stream(f"{base}/{name}.index") as index:
                     count = normalise(stream, archive, index)
+                if expected is not None and count != expected:
+                    raise OSError(f"{path}: read {count} records of {expected}")
                 yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}.warc.gz"], "index": [f"{folder}/{name}.index"], "records": [count]})
 
     return archives.mapInArrow(rewrite, "path string, index string, records long")
