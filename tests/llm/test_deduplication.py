@@ -34,6 +34,14 @@ def test_repeated_strings(spark, documents, prose, keep_first, largest):
     assert {x["doc_id"]: (x["n_bytes"], x["n_removed"], x["n_spans"], bytes(x["kept"])) for x in found} == strip_repeats(texts, 200, keep_first)
 
 
+def test_different_strings_with_alike_hashes_stay(spark, documents):
+    # Pairs whose ends have the same upper half of their hash, after one common line.
+    numbers = [188047, 354767, 33126, 126197, 4817, 368696]
+    texts = [(k, "All rights reserved. " * 9 + f"{k:011d}") for k in numbers]
+    found = suffix_dedup.remove_repeated_strings(spark, documents(texts), 200, keep_first=False).collect()
+    assert {x["doc_id"]: bytes(x["kept"]).decode() for x in found} == dict(texts)
+
+
 def test_repeated_passages(spark, documents, prose):
     passage = prose(60)
     texts = {1: "Alpha begins here. " + prose(30) + ".\n" + passage, 2: passage + "\nBeta goes on alone.", 3: prose(12) + ".\n" + passage + "\n" + prose(15),

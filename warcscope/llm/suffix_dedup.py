@@ -64,10 +64,10 @@ def take_apart(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
             for k in range(4):  # the windows that hold both lie in the last few pieces begun
                 piece = np.maximum(nearest - k, 0)
                 twice[piece[low[starts[piece]] == seeds[chosen[again]]]] = True
-        found.append((low[starts].view(np.int64), (content >> np.uint64(32)).astype(np.uint32).view(np.int32), text[starts],
+        found.append((low[starts].view(np.int64), content.view(np.int64), text[starts],
                       (begin + starts - offsets[text[starts]]).astype(np.int32), (ends - starts).astype(np.int32), twice))
     if not found:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int32, np.int64, np.int32, np.int32, bool))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int32, np.int32, bool))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -153,7 +153,7 @@ def runs(flags: np.ndarray) -> list[dict[str, int]]:
 
 _RUNS = "array<struct<begin:int,end:int>>"
 _RUNS_TYPE = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
-_FACTORS = {"key": pa.int64(), "content": pa.int32(), "count": pa.int32(), "before": _RUNS_TYPE, "anywhere": _RUNS_TYPE}
+_FACTORS = {"key": pa.int64(), "content": pa.int64(), "count": pa.int32(), "before": _RUNS_TYPE, "anywhere": _RUNS_TYPE}
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, keep_first: bool = True, largest: int = 10_000) -> DataFrame:
@@ -173,7 +173,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
                                                  ["id", "version", "key", "content", "start", "count", "twice"])
 
     folder = run_dir(spark, "suffix_dedup")
-    docs.mapInArrow(apart, f"{ids}, key long, content int, start int, count int, twice boolean").write.parquet(f"{folder}/pieces")
+    docs.mapInArrow(apart, f"{ids}, key long, content long, start int, count int, twice boolean").write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
     again = pieces.groupBy("key").agg(F.count("*").alias("n"),
                                        ((F.min("content") < F.max("content")) | F.max("twice")).alias("mixed")).filter("n > 1 or mixed")
@@ -204,7 +204,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
 
     joined = docs.join(needed, F.col("id").eqNullSafe(F.col("own")) & (F.col("version") == F.col("edition")))
     joined.select("id", "version", "text", "parts").dropDuplicates(["id", "version"]).mapInArrow(
-        fetch, f"{ids}, start int, key long, content int, count int, large boolean, bytes binary").write.parquet(f"{folder}/bytes")
+        fetch, f"{ids}, start int, key long, content long, count int, large boolean, bytes binary").write.parquet(f"{folder}/bytes")
     fetched = spark.read.parquet(f"{folder}/bytes")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,7 +243,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
         if held:
             yield settle(held)
 
-    result = f"key long, content int, count int, before {_RUNS}, anywhere {_RUNS}"
+    result = f"key long, content long, count int, before {_RUNS}, anywhere {_RUNS}"
     small = (fetched.filter("not large").repartition("key").sortWithinPartitions("key", "id", "version", "start")
              .select("key", "content", "count", "bytes").mapInArrow(sort_suffixes, result))
 
@@ -257,7 +257,7 @@ def repeated_strings(spark: SparkSession, docs: DataFrame, length: int = 200, ke
                                                  ["id", "version", "start", "key", "content", "count", "at", "string"])
 
     strings = fetched.filter("large").select("id", "version", "start", "key", "content", "count", "bytes").mapInArrow(
-        hash_strings, f"{ids}, start int, key long, content int, count int, at int, string long")
+        hash_strings, f"{ids}, start int, key long, content long, count int, at int, string long")
     spot = F.struct("id", "version", (F.col("start") + F.col("at")).alias("place"))
     common = strings.groupBy("key", "string").agg(F.min(spot).alias("earliest"), F.count("*").alias("n")).filter("n > 1").drop("n")
     one = F.struct(F.col("at").alias("begin"), (F.col("at") + 1).alias("end"))
