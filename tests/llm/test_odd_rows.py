@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from warcscope.llm import (decontaminate, language_id, near_dedup, packing, quality_classifier, quality_rules, sentence_spans,
-                           suffix_dedup, token_files)
+from warcscope.llm import (article_text, decontaminate, fill_in_middle, language_id, near_dedup, packing, periodic_runs,
+                           quality_classifier, quality_rules, sentence_spans, suffix_dedup, token_files)
 from warcscope.session import run_dir
 
 
@@ -34,6 +34,9 @@ OPERATORS = {
     "benchmark": lambda spark, docs, folder: decontaminate.find_benchmark(
         spark, docs, spark.createDataFrame([("a", "the same row"), ("b", None), (None, "x"), ("c", "")], "item_id string, text string")),
     "packing": lambda spark, docs, folder: packing.pack(spark, docs, os.path.join(folder, "byte_bpe_50k.json")).filter("piece = 0"),
+    "fill in the middle": lambda spark, docs, folder: fill_in_middle.rearrange(docs),
+    "articles": lambda spark, docs, folder: article_text.extract_articles(docs, html_column="text"),
+    "periodic runs": lambda spark, docs, folder: periodic_runs.periodic_runs(docs),
     "quality rules": lambda spark, docs, folder: quality_rules.judge(spark, docs),
 }
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warcscope.llm import (decontaminate, language_id, near_dedup, packing, quality_classifier, quality_rules, sentence_spans,
-                           suffix_dedup, token_files, warc_normalise)
+from warcscope.llm import (article_text, decontaminate, fill_in_middle, language_id, near_dedup, packing, periodic_runs,
+                           quality_classifier, quality_rules, sentence_spans, suffix_dedup, token_files, warc_normalise)
 from warcscope.session import run_dir
 
 
@@ -80,3 +80,30 @@ def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without any string of 200 bytes that occurs twice."""
     found = suffix_dedup.remove_repeated_strings(spark, table(spark, root, "documents"), 200, keep_first=False)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged to learn filling in the middle, and the text rebuilt from that."""
+    found = fill_in_middle.rearrange(table(spark, root, "documents"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    found = article_text.extract_articles(table(spark, root, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document the longest run of repeated passages, digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"),
+                                                                 (-r.period).alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"),
+                         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select("doc_id", "n_runs", (-F.col("longest.start")).alias("start"), length.alias("length"), period.alias("period"),
+                        F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
