@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from warcscope.operators import subjects as SJ
 from warcscope.plans import subjects as P
 from warcscope.session import run_dir
+from warcscope.sources.tables import read_table
 
 from conftest import assert_same_rows, data_root, duck_rows
 
@@ -154,3 +155,42 @@ def test_profiles_keep_every_word_but_those_of_all_documents(spark):
     examples = spark.createDataFrame([("a", "Q1")], "hash string, qid string")
     found = SJ.subject_profiles(vocab, examples, SJ.document_vectors(texts)).collect()
     assert {x["term"] for x in found} == {*words, "x", "label"}
+
+
+def _stored_vectors(spark, root, out):
+    return P.collection_vectors(spark, root, out), read_table(spark, root, "vocab"), read_table(spark, root, "subject_examples")
+
+
+@pytest.mark.parametrize("subjects_per_term", [1, 3, 12])
+def test_best_subjects_are_those_of_the_full_join(spark, subjects_per_term):
+    out = run_dir(spark, "best-test")
+    vectors, vocab, examples = _stored_vectors(spark, data_root("sf0.01"), out)
+    for significance in (0.0, P.SIGNIFICANCE):
+        path = os.path.join(out, f"profiles-{significance}")
+        SJ.subject_profiles(vocab, examples, vectors, significance=significance).write.parquet(path)
+        profiles = spark.read.parquet(path)
+        want = {(x.hash, x["rank"]): x.score for x in SJ.top_subjects(SJ.score_vectors(vectors, profiles)).collect()}
+        got = {(x.hash, x["rank"]): x.score for x in SJ.best_subjects(vectors, profiles, 5, subjects_per_term).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[k] - want[k]) <= 1.1e-8 for k in want)
+
+
+def test_significant_profiles_join_few_rows(spark):
+    out = run_dir(spark, "growth-test")
+    vectors, vocab, examples = _stored_vectors(spark, data_root("sf0.01"), out)
+    joined = [SJ.subject_profiles(vocab, examples, vectors, significance=x).join(vectors, "term").count() for x in (0.0, P.SIGNIFICANCE)]
+    assert 20 * joined[1] < joined[0]
+
+
+def test_tiny_scores_are_no_suggestions(spark):
+    vectors = spark.createDataFrame([("a", "x", 1e-6), ("a", "y", 1.0)], "hash string, term string, w double")
+    profiles = spark.createDataFrame([("Q1", "x", 1e-3), ("Q2", "y", 1.0)], "qid string, term string, weight double")
+    assert [tuple(x) for x in SJ.score_vectors(vectors, profiles).collect()] == [("a", "Q2", 1.0)]
+
+
+def test_batches_by_join_and_by_worker_agree(spark):
+    root = data_root("sf0.001")
+    by_worker, by_join = (P.score_in_batches(spark, root, worker_rows=n).collect() for n in (10**9, 0))
+    found = [{x.hash: [(r.uri, round(r.score, 6)) for r in x.results] for x in rows} for rows in (by_worker, by_join)]
+    assert found[0] == found[1]
+    assert all(x.error is None for x in by_join)

@@ -361,7 +361,10 @@ def score_trend(t: Collection, grain: str = "day") -> DataFrame:
     if grain not in ("day", "month"):
         raise ValueError("grain must be 'day' or 'month'")
     ts = crawl_timestamp("crawl_date")
-    return (scores_pages(t).select(F.date_trunc(grain, ts).alias("period"), "score")
+    day = F.dayofmonth(ts) if grain == "day" else F.lit(1)
+    zero = F.lit(0)
+    period = F.make_timestamp(F.year(ts), F.month(ts), day, zero, zero, zero, F.lit("UTC"))
+    return (scores_pages(t).select(period.alias("period"), "score")
             .filter(F.col("period").isNotNull())
             .groupBy("period").agg(F.count(F.lit(1)).alias("score_count"), F.avg("score").alias("avg_score"))
             .orderBy("period"))

@@ -34,22 +34,24 @@ def uncaptured_links(edges: DataFrame, captured: DataFrame) -> DataFrame:
                                     F.min("first_seen").alias("first_seen"))
 
 
-def _settle(damping: float, total: int, outside_idle: float):
+def _settle(damping: float, total: int, idle_ranks: dict[int, float]):
     """Ranks of one block of sites, given what flows in from the others."""
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        outside_idle = sum(rank for block, rank in idle_ranks.items() if block != key[0])
         sites, links = rows[rows["dest"].isna()], rows[rows["dest"].notna()]
         place = pd.Series(np.arange(len(sites)), index=sites["site"])
         source, target = place[links["site"]].to_numpy(), place[links["dest"]].to_numpy()
         out = sites["links_to"].to_numpy(float)
         idle, share = out == 0, 1 / np.maximum(out, 1)
         fixed = (1 - damping) / total + damping * (sites["inflow"].to_numpy(float) + outside_idle / total)
-        rank = sites["rank"].to_numpy(float)
+        rank, last = sites["rank"].to_numpy(float), np.inf
         while True:
             inside = np.bincount(target, (rank * share)[source], len(rank)) + rank[idle].sum() / total
             new = fixed + damping * inside
             change, rank = np.abs(new - rank).sum(), new
-            if change < 1e-15:
+            if change < 1e-15 or change >= last:  # as close as rounding allows
                 return pd.DataFrame({"site": sites["site"], "links_to": sites["links_to"], "block": sites["block"], "rank": rank})
+            last = change
     return run
 
 
@@ -94,16 +96,12 @@ def link_rank(spark: SparkSession, links: DataFrame, folder: str, damping: float
         else:
             flow = (outer.join(ranks.select("site", (F.col("rank") / F.col("links_to")).alias("part")), "site")
                          .groupBy(F.col("dest").alias("site")).agg(F.sum("part").alias("inflow")))
-            idle = {x.block: x.rank for x in ranks.filter("links_to = 0").groupBy("block").agg(F.sum("rank").alias("rank")).collect()}
+            idle = {x["block"]: x["rank"] for x in ranks.filter("links_to = 0").groupBy("block").agg(F.sum("rank").alias("rank")).collect()}
         rows = (ranks.join(flow, "site", "left").fillna(0.0, ["inflow"])
                      .select("block", "site", F.lit(None).cast("string").alias("dest"), "links_to", "rank", "inflow")
                      .unionByName(inner.select("block", "site", "dest"), allowMissingColumns=True))
-        everywhere = sum(idle.values())
-
-        def settle(key, part, idle=idle, everywhere=everywhere):
-            return _settle(damping, total, everywhere - idle.get(key[0], 0.0))(part)
-
-        new = stored(rows.groupBy("block").applyInPandas(settle, "site string, links_to long, block int, rank double"), f"ranks-{turn}")
+        settled = rows.groupBy("block").applyInPandas(_settle(damping, total, idle), "site string, links_to long, block int, rank double")
+        new = stored(settled, f"ranks-{turn}")
         if outer is None:
             ranks = new
             break

@@ -9,15 +9,19 @@ The scorer is a vector-space model kept as tables:
   inverse document frequency scaled to (0, 1];
 * a score is the dot product of the two, so it lies in [0, 1].
 
-Scoring joins document terms to profile terms on ``term`` (the profile table
-is bounded by the vocabulary, not by the collection), sums per
+Scoring joins document terms to profile terms on ``term``, sums per
 ``(hash, qid)`` and cuts to the best subjects per page with a ranking window.
+Two things keep that join in proportion to the documents. Profiles can be held
+to words that the example pages use significantly more often than others do.
+And a word with many subjects only brings up those that it weighs most for;
+the others are looked up where they can still reach the best of a page.
 Document vectors are built once per run and reused for document
 frequencies, example centroids and scoring.
 """
 
 from __future__ import annotations
 
+import math
 import unicodedata
 import uuid
 from collections.abc import Callable, Iterator
@@ -69,8 +73,15 @@ def document_frequencies(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def _surplus(pages_with: Column, pages: Column, df: Column, n_docs: int) -> Column:
+    """Log-likelihood ratio of a word's share of example pages against its share of all documents; 0 if not higher."""
+    share, usual = pages_with / pages, df / F.lit(float(n_docs))
+    absent = F.when(pages_with < pages, (pages - pages_with) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    return F.when(share > usual, 2 * (pages_with * F.log(share / usual) + absent)).otherwise(0.0)
+
+
 def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: DataFrame,
-                     label_weight: float = 1.0, example_weight: float = 1.0) -> DataFrame:
+                     label_weight: float = 1.0, example_weight: float = 1.0, significance: float = 0.0) -> DataFrame:
     """(qid, term, weight): one unit vector per subject.
 
     ``vocab`` gives (qid, pref_label); ``examples`` gives indexer-assigned
@@ -78,7 +89,10 @@ def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: Data
     :func:`document_vectors`). Label words get ``label_weight``; example pages
     add ``example_weight`` times their centroid. Every term is weighted by
     idf / max idf over the collection, so one that every document has weighs
-    nothing and falls away; all others stay.
+    nothing and falls away. Words of example pages also need a log-likelihood
+    ratio of at least ``significance`` against the collection (10.83 leaves one
+    chance in a thousand); in small collections, where hardly a word can reach
+    it, three quarters of the greatest possible ratio. By default all stay.
     """
     n_docs = max(1, vectors.select("hash").distinct().count())
     max_idf = _idf(F.lit(0), n_docs)
@@ -88,10 +102,13 @@ def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: Data
     if examples is not None:
         pairs = examples.select("hash", "qid").distinct()
         per_subject = pairs.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
-        centroid = (pairs.join(vectors, "hash").groupBy("qid", "term").agg(F.sum("w").alias("s"))
-                    .join(per_subject, "qid")
-                    .select("qid", "term", (F.lit(example_weight) * F.col("s") / F.col("n")).alias("raw")))
-        raw = raw.unionByName(centroid)
+        centroid = (pairs.join(vectors, "hash").groupBy("qid", "term")
+                    .agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("k")).join(per_subject, "qid"))
+        least = min(significance, 1.5 * math.log(n_docs))
+        if least > 0:
+            centroid = (centroid.join(document_frequencies(vectors), "term")
+                                .filter(_surplus(F.col("k"), F.col("n"), F.col("df"), n_docs) >= least))
+        raw = raw.unionByName(centroid.select("qid", "term", (F.lit(example_weight) * F.col("s") / F.col("n")).alias("raw")))
     raw = raw.groupBy("qid", "term").agg(F.sum("raw").alias("raw"))
     weighted = (raw.join(document_frequencies(vectors), "term", "left")
                    .select("qid", "term",
@@ -117,14 +134,48 @@ def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     otherwise gather every occurrence of a common word into one partition.
     """
     terms = profiles.select("term").distinct()
-    scored = (vectors.join(terms, "term", "left_semi").join(profiles, "term")
-              .groupBy("hash", "qid").agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
-    return scored.filter(F.col("score") > 0).select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
+    return _rounded(_products(vectors.join(terms, "term", "left_semi"), profiles))
+
+
+def _products(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
+    return (vectors.join(profiles, "term").groupBy("hash", "qid")
+                   .agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
+
 
+def _rounded(scored: DataFrame) -> DataFrame:
+    """Scores to 8 decimals in (0, 1]; those that round to 0 go."""
+    return (scored.select("hash", "qid", F.least(F.round("score", 8), F.lit(1.0)).alias("score"))
+                  .filter(F.col("score") > 0))
 
-def score_documents(content: DataFrame, profiles: DataFrame) -> DataFrame:
-    """(hash, qid, score) for the latest text of every document in ``content``."""
-    return score_vectors(document_vectors(latest_text_per_hash(content)), profiles)
+
+def best_subjects(vectors: DataFrame, profiles: DataFrame, limit: int = 5, subjects_per_term: int = 64) -> DataFrame:
+    """(hash, qid, score, rank): the ``limit`` best rows of :func:`score_vectors` per document.
+
+    A term brings up only the ``subjects_per_term`` subjects that it weighs most for.
+    What the others could add to a document is at most the sum of its term weights
+    times the next profile weight of each term. Subjects that can't reach the best
+    ``limit`` even so are dropped; the rest get their missing terms looked up one by
+    one. Only documents for which unseen subjects could win are joined in full.
+    """
+    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"), "qid"))
+    placed = profiles.select("qid", "term", "weight", place.alias("place"))
+    light = placed.filter(F.col("place") > subjects_per_term).drop("place")
+    if light.isEmpty():
+        return top_subjects(score_vectors(vectors, profiles), limit)
+    seen = _products(vectors, placed.filter(F.col("place") <= subjects_per_term).drop("place"))
+    common = vectors.join(light.groupBy("term").agg(F.max("weight").alias("next")), "term")
+    room = common.groupBy("hash").agg(F.sum(F.col("w") * F.col("next")).alias("room"))
+    last = (seen.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy(F.desc("score"))))
+                .filter(F.col("n") == limit).select("hash", F.col("score").alias("last")))
+    bounds = room.join(last, "hash", "left").withColumn("last", F.coalesce("last", F.lit(0.0)) - 1e-7)
+    undecided = bounds.filter(F.col("room") >= F.col("last")).select("hash")
+    able = (seen.join(bounds.filter(F.col("room") < F.col("last")), "hash")
+                .filter(F.col("score") + F.col("room") >= F.col("last")).select("hash", "qid"))
+    missing = (common.select("hash", "term", "w").join(able, "hash").join(light, ["term", "qid"])
+                     .select("hash", "qid", (F.col("w") * F.col("weight")).alias("score")))
+    full = _products(common.select("hash", "term", "w").join(undecided, "hash", "left_semi"), light)
+    total = seen.unionByName(missing).unionByName(full).groupBy("hash", "qid").agg(F.sum("score").alias("score"))
+    return top_subjects(_rounded(total), limit)
 
 
 def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> DataFrame:
@@ -155,12 +206,12 @@ def latest_text_per_hash(content: DataFrame) -> DataFrame:
 
 def suggest_subjects(content: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
     """(hash, qid, score): up to ``limit`` best subjects per page text."""
-    return top_subjects(score_documents(content, profiles), limit).select("hash", "qid", "score")
+    return suggest_from_vectors(document_vectors(latest_text_per_hash(content)), profiles, limit)
 
 
 def suggest_from_vectors(vectors: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
     """(hash, qid, score): up to ``limit`` best subjects per document vector."""
-    return top_subjects(score_vectors(vectors, profiles), limit).select("hash", "qid", "score")
+    return best_subjects(vectors, profiles, limit).select("hash", "qid", "score")
 
 
 def pending_documents(content: DataFrame, scores: DataFrame | None) -> DataFrame:
@@ -304,14 +355,24 @@ def score_in_batches(content: DataFrame, scorer_factory: Callable[[], Scorer],
     return content.select("hash", "text").mapInPandas(run, BATCH_RESULT_SCHEMA)
 
 
+def suggestions_in_batches(content: DataFrame, suggestions: DataFrame, batch_size: int, uri_prefix: str) -> DataFrame:
+    """Suggestions (hash, qid, score) in the shape of :func:`score_in_batches`, one row per document of ``content``."""
+    best = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "qid")))
+    found = suggestions.groupBy("hash").agg(best.alias("best"))
+    results = F.transform(F.coalesce("best", F.array().cast("array<struct<s:double,qid:string>>")),
+                          lambda x: F.struct(F.concat(F.lit(uri_prefix), x.qid).alias("uri"), (-x.s).alias("score")))
+    number = F.monotonically_increasing_id() % (1 << 33)  # counts the rows of a task
+    return (content.select("hash").join(found, "hash", "left")
+                   .select("hash", results.alias("results"), (F.floor(number / batch_size) + 1).cast("long").alias("batch"),
+                           F.lit(None).cast("string").alias("error")))
+
+
 def profile_scorer_factory(profiles: list[tuple[str, str, float]], uri_prefix: str,
                            limit: int = 5) -> Callable[[], Scorer]:
     """A scorer over collected profile rows (qid, term, weight), for batch use.
 
-    The profile table is bounded by the vocabulary size times the terms kept
-    per subject, so it can be shipped to workers as a model.
+    Every worker holds all of them, so check their number first.
     """
-    import math
     import re
 
     table = str.maketrans(ACCENTED, UNACCENTED)
@@ -335,8 +396,8 @@ def profile_scorer_factory(profiles: list[tuple[str, str, float]], uri_prefix: s
                 for w, v in vec.items():
                     for qid, weight in by_term.get(w, ()):
                         sums[qid] = sums.get(qid, 0.0) + v / norm * weight
-                best = sorted(sums.items(), key=lambda kv: (-kv[1], kv[0]))[:limit]
-                out[doc_id] = [(uri_prefix + q, min(round(s, 8), 1.0)) for q, s in best if s > 0]
+                rounded = [(-min(round(s, 8), 1.0), q) for q, s in sums.items()]
+                out[doc_id] = [(uri_prefix + q, -s) for s, q in sorted(rounded)[:limit] if s < 0]
             return out
         return score
     return factory

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from warcscope.functions.urls import LOWER_ASCII, UPPER_ASCII
 from warcscope.operators import analytics as A
+from warcscope.operators.communities import communities, similar_pairs
 from warcscope.operators.integrity import (Collection, load_scores, load_vocab,
                                            load_webpages)
 from warcscope.session import run_dir
@@ -477,6 +478,32 @@ SELECT domain, similar_domain, cosine, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 10"""
 
 
+def _subject_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Joined score rows per site and subject."""
+    return A.scores_pages(load_tables(spark, root)).groupBy("domain", "qid").agg(F.count("*").alias("c"))
+
+
+def domain_similarity_threshold(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
+    """All pairs of sites whose subjects are more alike than ``threshold``."""
+    return similar_pairs(spark, _subject_counts(spark, root), run_dir(spark, "domain_similarity_threshold"), threshold)
+
+
+#: The threshold of one half, squared, on whole numbers.
+DOMAIN_SIMILARITY_THRESHOLD_SQL = LOADED_TABLES_SQL + """,
+C AS (SELECT domain, qid, count(*)::HUGEINT AS c FROM SW GROUP BY domain, qid),
+N AS (SELECT domain, sum(c * c)::HUGEINT AS n FROM C GROUP BY domain),
+P AS (SELECT a.domain AS domain_a, b.domain AS domain_b, sum(a.c * b.c)::HUGEINT AS dot
+      FROM C a JOIN C b ON a.qid = b.qid AND a.domain < b.domain GROUP BY a.domain, b.domain)
+SELECT domain_a, domain_b, dot / (sqrt(na.n) * sqrt(nb.n)) AS cosine
+FROM P JOIN N na ON na.domain = domain_a JOIN N nb ON nb.domain = domain_b
+WHERE 4 * dot * dot > na.n * nb.n"""
+
+
+def domain_communities(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """Communities of sites that write about the same subjects."""
+    return communities(spark, _subject_counts(spark, root), run_dir(spark, "domain_communities"), threshold)
+
+
 def subject_cooccurrence(spark: SparkSession, root: str, min_pages: int = 5) -> DataFrame:
     from warcscope.operators.similarity import subject_cooccurrence as cooccurrence
     return cooccurrence(load_tables(spark, root), min_pages)

@@ -12,6 +12,7 @@ from warcscope.functions.dates import run_stamp
 from warcscope.functions.language import SEED_PROFILES
 from warcscope.functions.urls import url_host, url_key
 from warcscope.operators import language as L
+from warcscope.operators import links as LK
 from warcscope.operators import pages as PG
 from warcscope.session import run_dir
 from warcscope.sources.tables import read_table
@@ -221,6 +222,16 @@ def domain_link_graph(spark: SparkSession, root: str) -> DataFrame:
                  .groupBy("src_domain", "dest_domain").agg(F.count(F.lit(1)).alias("links")))
 
 
+def site_link_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """Rank of each site by the links of other well-linked sites."""
+    return LK.link_rank(spark, domain_link_graph(spark, root), run_dir(spark, "site_link_rank"), damping)
+
+
+def uncaptured_links(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that captures link to but that were never captured, as seeds for the next crawl."""
+    return LK.uncaptured_links(archive_link_graph(spark, root), _captures(spark, root))
+
+
 def content_term_search(spark: SparkSession, root: str, term: str = "the") -> DataFrame:
     """Page texts containing ``term`` as a whole word (case-insensitive), with counts."""
     rows = read_table(spark, root, "page_content").dropDuplicates(["hash", "extract_date"])

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from itertools import count
 import uuid
+from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,15 @@ from pyspark.sql import functions as F
 from warcscope.functions.dates import run_stamp
 from warcscope.operators import subjects as SJ
 from warcscope.operators.integrity import load_scores
+from warcscope.operators.mentions import mention_audit
 from warcscope.session import run_dir
 from warcscope.sources.tables import SCORES_SCHEMA, read_table
 
 
+#: Log-likelihood ratio that chance reaches once in a thousand words.
+SIGNIFICANCE = 10.83
+
+
 def collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Document vectors of the latest text per hash, written once under ``out``."""
     path = os.path.join(out, "vectors")
@@ -38,7 +44,7 @@ def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | No
         examples = read_table(spark, root, "subject_examples")
     if vectors is None:
         vectors = SJ.document_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
-    return SJ.subject_profiles(vocab, examples, vectors)
+    return SJ.subject_profiles(vocab, examples, vectors, significance=SIGNIFICANCE)
 
 
 def collection_model(spark: SparkSession, root: str, out: str,
@@ -226,23 +232,30 @@ def index_until_complete(spark: SparkSession, root: str, scores_dir: str | None
     return spark.createDataFrame(report, "round int, pending_docs long, scored_docs long")
 
 
-def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32,
-                     uri_prefix: str = "subject/", pending_only: bool = False) -> DataFrame:
+def score_in_batches(spark: SparkSession, root: str, batch_size: int = 32, uri_prefix: str = "subject/",
+                     pending_only: bool = False, model: Callable[[], SJ.Scorer] | None = None,
+                     worker_rows: int = 2_000_000) -> DataFrame:
     """Apply a subject model to all page texts, or the pending ones, in batches of at most 32.
 
-    The model is the profile table, written once as Parquet and loaded by
-    each Python worker from the shared folder.
+    ``model`` makes the scorer of each Python worker. Without one, the profile table
+    is the model: each worker loads it from the shared folder if it has at most
+    ``worker_rows`` rows; beyond that, documents and profiles are joined instead.
     """
-    out = run_dir(spark, "score_in_batches")
-    path = os.path.join(out, "profiles")
-    collection_model(spark, root, out)
     texts = SJ.latest_text_per_hash(read_table(spark, root, "page_content"))
     if pending_only:
         texts = SJ.pending_documents(texts, read_table(spark, root, "scores"))
-    return SJ.score_in_batches(texts, profile_model_factory(path, uri_prefix), batch_size)
+    if model is not None:
+        return SJ.score_in_batches(texts, model, batch_size)
+    out = run_dir(spark, "score_in_batches")
+    vectors, profiles = collection_model(spark, root, out)
+    if profiles.count() <= worker_rows:
+        return SJ.score_in_batches(texts, profile_model_factory(os.path.join(out, "profiles"), uri_prefix), batch_size)
+    if pending_only:
+        vectors = vectors.join(texts.select("hash"), "hash", "left_semi")
+    return SJ.suggestions_in_batches(texts, SJ.suggest_from_vectors(vectors, profiles), batch_size, uri_prefix)
 
 
-def profile_model_factory(path: str, uri_prefix: str = "subject/"):
+def profile_model_factory(path: str, uri_prefix: str = "subject/") -> Callable[[], SJ.Scorer]:
     """A factory that loads the profile table at ``path`` on the worker; answers
     name subjects as ``uri_prefix + qid``."""
     def factory():
@@ -252,3 +265,24 @@ def profile_model_factory(path: str, uri_prefix: str = "subject/"):
                         table.column("weight").to_pylist()))
         return SJ.profile_scorer_factory(rows, uri_prefix)()
     return factory
+
+
+def subject_mention_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, the pages scored with it against the pages whose text names it."""
+    out = run_dir(spark, "subject_mention_audit")
+    SJ.latest_text_per_hash(read_table(spark, root, "page_content")).write.parquet(os.path.join(out, "texts"))
+    scores = read_table(spark, root, "scores").dropna().select("hash", "qid").distinct()
+    return mention_audit(spark, spark.read.parquet(os.path.join(out, "texts")), scores, read_table(spark, root, "vocab"), out)
+
+
+SUBJECT_MENTION_AUDIT_SQL = r"""
+WITH T AS (SELECT hash, text FROM page_content WHERE text IS NOT NULL AND hash IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY hash ORDER BY extract_date DESC) = 1),
+TW AS (SELECT hash, ' ' || trim(regexp_replace(lower(text), '[^\p{L}\p{Nd}]+', ' ', 'g')) || ' ' AS words FROM T),
+VW AS (SELECT qid, pref_label, trim(regexp_replace(lower(pref_label), '[^\p{L}\p{Nd}]+', ' ', 'g')) AS phrase FROM vocab),
+N AS (SELECT qid, hash FROM VW JOIN TW ON phrase <> '' AND contains(words, ' ' || phrase || ' ')),
+S AS (SELECT DISTINCT hash, qid FROM scores WHERE score IS NOT NULL AND qid IS NOT NULL AND hash IN (SELECT hash FROM T)),
+B AS (SELECT coalesce(N.qid, S.qid) AS qid, count(N.hash) AS named_pages, count(S.hash) AS scored_pages,
+             count(CASE WHEN N.hash IS NOT NULL AND S.hash IS NOT NULL THEN 1 END) AS both_pages
+      FROM N FULL JOIN S ON N.qid = S.qid AND N.hash = S.hash GROUP BY 1)
+SELECT vocab.qid, pref_label, named_pages, scored_pages, both_pages FROM vocab JOIN B ON vocab.qid = B.qid"""

@@ -219,7 +219,8 @@ def scan_paths(paths: DataFrame) -> DataFrame:
         from pyarrow import fs
 
         def chunks(row):
-            filesystem, inner = fs.FileSystem.from_uri(row["path"])
+            # Spark writes local paths with one slash after the scheme.
+            filesystem, inner = fs.FileSystem.from_uri(re.sub("^file:/(?!/)", "file:///", row["path"]))
             with filesystem.open_input_stream(inner, compression=None) as stream:
                 while True:
                     block = stream.read(_CHUNK)

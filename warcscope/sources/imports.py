@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from warcscope.operators.integrity import first_per_key
-
 WHOLE = r"^[+-]?[0-9]{1,19}$"
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -39,10 +37,11 @@ def typed(name: str, kind: T.DataType) -> Column:
     return F.when(F.col(name).rlike(WHOLE), F.col(name).try_cast(kind))
 
 
-def load_fields(fields: DataFrame, schema: T.StructType, key: list[str], order_by: str | None) -> tuple[DataFrame, DataFrame]:
-    """(loaded, mistyped): typed rows, one per ``key`` with the least ``order_by``, and the rows with a
-    value of the wrong type as they were read, with the name of the first such column as ``column_name``."""
+def typed_rows(fields: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per row ``fields`` as read, ``row`` with typed values, and ``column_name``: the first column whose value
+    has the wrong type, null if all fit. ``fields`` is kept only for rows that don't."""
     wrong = F.coalesce(*[F.when(typed(f.name, f.dataType).isNull(), F.lit(f.name)) for f in schema])
-    read = fields.withColumn("column_name", wrong)
-    values = read.filter("column_name is null").select(*[typed(f.name, f.dataType).alias(f.name) for f in schema])
-    return first_per_key(values, key, order_by), read.filter("column_name is not null")
+    values = F.struct(*[typed(f.name, f.dataType).alias(f.name) for f in schema])
+    return (fields.withColumn("column_name", wrong)
+                  .select(F.when(F.col("column_name").isNotNull(), F.array(*schema.fieldNames())).alias("fields"),
+                          F.when(F.col("column_name").isNull(), values).alias("row"), "column_name"))
