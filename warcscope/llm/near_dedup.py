@@ -9,8 +9,11 @@ that a shingle costs little however often it occurs.
 
 Texts that agree in a band of places are candidates and are verified on their
 shingles. To find all classes without comparing all pairs of a bucket, members are
-first compared with one of them, then, only where a bucket still holds several
-classes, members outside its main class with ever more others, in the end with all.
+first compared with one of them. Where that leaves several classes, the members'
+shingles are put in one order, rare ones first: two texts as alike as the threshold
+share one of the first few of both, and those that no other text has leave room only
+for partners of certain lengths. So the many edited copies of one text, each with
+edits of its own, aren't compared with each other.
 
 Equal multisets are one node from the start, however many copies there are. Null
 texts and texts without words resemble nothing. Texts of under five words have one
@@ -23,10 +26,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from warcscope.llm.components import components
+from warcscope.operators.components import components
 from warcscope.llm.words import LETTERS, joined_rows, mix, slices, split_words
 from warcscope.session import run_dir
 
@@ -124,6 +128,45 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
 
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each multiset; its second and later occurrences are items of their own."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row = np.frombuffer(batch.column("shingles")[k].as_py(), "<u4").astype(np.int64)
+            nth = np.arange(len(row)) - np.searchsorted(row, row)
+            same = [pa.array(np.full(len(row), batch.column(x)[k].as_py())) for x in ("node", "root")]
+            yield pa.RecordBatch.from_arrays([*same, pa.array((row << 20) + nth), pa.array(np.full(len(row), len(row), np.int32))],
+                                             ["node", "root", "item", "size"])
+
+
+def rare_partners(items: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of nodes with different roots that may have a similarity of ``threshold``; no such pair is missing.
+
+    With n and m items, two nodes must share (n + m) * t / (1 + t) of them.
+    """
+    texts = items.groupBy("item").agg(F.count("*").alias("texts"))
+    own, size = Window.partitionBy("node"), F.col("size")
+    counted = items.join(texts, "item").select(
+        "node", "root", "item", "size", "texts", F.row_number().over(own.orderBy("texts", "item")).alias("place"),
+        F.count_if(F.col("texts") == 1).over(own).alias("alone"))
+    front = counted.filter((F.col("texts") > 1) & (F.col("place") <= F.floor((1 - threshold) * size + 1e-6) + 1))
+    most = F.least(size / threshold, (1 + threshold) / threshold * (size - F.col("alone")) - size) + 1e-6  # items of a partner
+    front = front.select("node", "root", "item", "size", (threshold * size - 1e-6).alias("least"), most.alias("most")).filter("most >= least")
+
+    def step(x: Column) -> Column:
+        return F.floor(F.log(F.greatest(x, F.lit(0.5))) / np.log(1.05)).cast("int")
+
+    classes = front.groupBy("item", "root").agg(F.count("*").alias("many")).groupBy("item").agg(
+        F.max_by("root", F.struct("many", "root")).alias("main"), F.count("*").alias("classes")).filter("classes > 1")
+    outside = front.join(classes, "item").filter("root != main").select(
+        "item", *[F.col(x).alias(f"x_{x}") for x in ("node", "root", "size", "least", "most")],
+        F.explode(F.sequence(step(F.col("least")), step(F.col("most")))).alias("step"))
+    others = front.withColumn("step", step(size))
+    fits = "x_root != root and size between x_least and x_most and x_size between least and most"
+    return (outside.join(others, ["item", "step"]).filter(fits)
+                   .select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b")).distinct())
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """One row per document: id, ``class_id`` (the smallest id among the documents it is
@@ -159,26 +202,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
         second = multisets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
         return pairs.join(first, "a").join(second, "b").select("a", "b", alike("left", "right").alias("linked"))
 
-    pairs = members.filter("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = members.filter("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     tested = stored(verified(pairs), "pairs-0")
     roots = components(spark, tested.filter("linked"), f"{folder}/roots-0")
-    largest = members.agg(F.max("size")).first()[0] or 0
-    hubs, turn = 1, 0
-    while hubs < largest:
-        hubs, turn = 8 * hubs, turn + 1
-        placed = members.join(roots, "node", "left").select("bucket", "size", "node", F.coalesce("root", "node").alias("root"))
-        classes = placed.groupBy("bucket", "root").agg(F.count("*").alias("many")).groupBy("bucket").agg(
-            F.max_by("root", F.struct("many", "root")).alias("main"), F.count("*").alias("classes")).filter("classes > 1")
-        open_ = stored(placed.join(classes, "bucket"), f"open-{turn}")
-        outside = open_.filter("root != main").select("bucket", F.col("node").alias("x"), F.col("root").alias("x_root"))
-        others = open_.filter(F.pmod(F.xxhash64("node", "bucket"), F.col("size")) < hubs).select("bucket", F.col("node").alias("y"), F.col("root").alias("y_root"))
-        pairs = (outside.join(others, "bucket").filter("x_root != y_root")
-                 .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct().join(tested, ["a", "b"], "left_anti"))
-        new = stored(verified(pairs), f"pairs-{turn}")
-        tested = tested.union(new)
-        if not new.filter("linked").isEmpty():
-            links = new.filter("linked").select("a", "b").union(roots.select("node", "root"))
-            roots = components(spark, links, f"{folder}/roots-{turn}")
+    placed = members.filter("size > 2").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    several = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("several")).filter("several")
+    unsettled = stored(placed.join(several, "bucket", "left_semi").select("node", "root").distinct(), "unsettled")
+    pairs = rare_partners(stored(unsettled.join(multisets, "node").mapInArrow(_items, "node long, root long, item long, size int"), "items"), threshold)
+    new = stored(verified(pairs.join(tested, ["a", "b"], "left_anti")), "pairs-1").filter("linked")
+    if not new.isEmpty():
+        roots = components(spark, new.select("a", "b").union(roots.select("node", "root")), f"{folder}/roots-1")
 
     classed = signed.select("id", "node").join(roots, "node", "left").select("id", F.coalesce("root", "node").alias("class"))
     least = classed.filter("class is not null").groupBy("class").agg(F.min("id").alias("class_id"))

@@ -9,7 +9,8 @@ They begin and end at sentences or at words with the smallest hash of NEAR
 neighbours in their sentence. Only words less than NEAR away decide on such a cut,
 and pieces have at most NEAR words. Inside a passage, all but its outermost
 NEAR - 1 words on either side are therefore cut alike in every document, and any
-4 * (NEAR - 1) + LONG + 1 = 51 words hold a whole run.
+4 * (NEAR - 1) + LONG + 1 = 51 words hold a whole run. Equal runs agree in two separate
+hashes, 96 bits in all.
 
 Null and empty texts have no sentences and stay as they are. Rows that repeat
 both id and text count as one document and get the same result. An empty table
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from warcscope.llm.words import SPACED, mix, powers, slices, sliding, split_words
 from warcscope.session import run_dir
 
-NEAR = 6
-LONG = 30
+NEAR = 8
+LONG = 22
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -49,12 +50,12 @@ def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.
 
     For each sentence and piece the shortest run that ends with it, and for each
     sentence the shortest of LONG words that begins with it. Returns text number,
-    first byte, byte after the last one, and hash of each run.
+    first byte, byte after the last one, and two hashes of each run.
     """
     words = split_words(texts, SPACED)
     n = len(words.hashes)
     if not n:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     lines = np.flatnonzero(words.data == 10)
     opens = np.zeros(n, bool)  # words that begin a sentence
     opens[0] = True
@@ -66,7 +67,8 @@ def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.
     end = np.append(at[1:], n)
     head = words.first[np.searchsorted(words.first, at, "right") - 1]  # first word of the same text
     begin = np.minimum(np.arange(len(at)) - sentences + 1, np.searchsorted(at, end - min_words, "right") - 1)
-    few = (begin >= 0) & (at[begin] >= head) & (end - at[begin] < long)  # longer ones consist of runs of LONG words
+    enough, begin = begin >= 0, np.maximum(begin, 0)
+    few = enough & (at[begin] >= head) & (end - at[begin] < long)  # longer ones consist of runs of LONG words
     found = [(at[begin[few]], end[few])]
 
     piece = np.flatnonzero(cuts(words.hashes, opens))
@@ -83,9 +85,11 @@ def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.
     begin, end = (np.concatenate(x) for x in zip(*found))
     text = np.searchsorted(words.first, begin, "right") - 1
     up, down = powers(n)
-    sums = np.concatenate((np.zeros(1, np.uint64), (words.hashes * up[:n]).cumsum(dtype=np.uint64)))
-    start = words.offsets[text]
-    return text, words.starts[begin] - start, words.ends[end - 1] - start, mix((sums[end] - sums[begin]) * down[begin])
+    start, runs = words.offsets[text], []
+    for hashes in (words.hashes, mix(words.hashes + np.uint64(1))):
+        sums = np.concatenate((np.zeros(1, np.uint64), (hashes * up[:n]).cumsum(dtype=np.uint64)))
+        runs.append(mix((sums[end] - sums[begin]) * down[begin]))
+    return text, words.starts[begin] - start, words.ends[end - 1] - start, *runs
 
 
 def cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> str | None:
@@ -103,28 +107,30 @@ def cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> s
 def repeated_spans(spark: SparkSession, docs: DataFrame, sentences: int = 3, min_words: int = 12,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Runs that also occur earlier: ``id``, ``version`` (hash of the text), ``starts`` and ``ends`` in bytes."""
-    frame = docs.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text"))
+    frame = docs.select(F.col(id_column).alias("id"), F.hash(text_column).alias("version"), F.col(text_column).alias("text"))
     kind = frame.schema["id"].dataType.simpleString()
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, start, end, run = spans(part.column("text"), sentences, min_words)
+                text, start, end, run, check = spans(part.column("text"), sentences, min_words)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id").take(pa.array(text)), part.column("version").take(pa.array(text)),
-                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(run.view(np.int64))],
-                    ["id", "version", "start", "end", "run"])
+                     pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(run.view(np.int64)),
+                     pa.array((check >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+                    ["id", "version", "start", "end", "run", "check"])
 
     # Written step by step, so that the shuffled rows of one step can go before the next.
     folder = run_dir(spark, "sentence_spans")
-    frame.mapInArrow(found, f"id {kind}, version long, start int, end int, run long").write.parquet(f"{folder}/runs")
+    frame.mapInArrow(found, f"id {kind}, version int, start int, end int, run long, check int").write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    runs.groupBy("run").count().filter("count > 1").select("run").write.parquet(f"{folder}/repeated")
-    runs.join(spark.read.parquet(f"{folder}/repeated"), "run").write.parquet(f"{folder}/places")
+    both = ["run", "check"]
+    runs.groupBy(both).count().filter("count > 1").select(both).write.parquet(f"{folder}/repeated")
+    runs.join(spark.read.parquet(f"{folder}/repeated"), both).write.parquet(f"{folder}/places")
     every = spark.read.parquet(f"{folder}/places")
     place = F.struct("id", "version", "start")
-    again = every.groupBy("run").agg(F.min(place).alias("earliest"))
-    return (every.join(again, "run").filter(~place.eqNullSafe(F.col("earliest")))
+    again = every.groupBy(both).agg(F.min(place).alias("earliest"))
+    return (every.join(again, both).filter(~place.eqNullSafe(F.col("earliest")))
             .groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
 
@@ -134,7 +140,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sentences: in
     found = repeated_spans(spark, docs, sentences, min_words, id_column, text_column)
     found = found.select(*[F.col(x).alias(f"_found_{x}") for x in found.columns])
     joined = docs.join(found, F.col(id_column).eqNullSafe(F.col("_found_id"))
-                       & (F.xxhash64(text_column) == F.col("_found_version")), "left")
+                       & (F.hash(text_column) == F.col("_found_version")), "left")
     remove = F.udf(cut, "string", useArrow=True)
     text = F.when(F.col("_found_starts").isNull(), F.col(text_column)).otherwise(
         remove(text_column, "_found_starts", "_found_ends"))

@@ -82,13 +82,14 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
     frame = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(batch.column("text").to_pylist())]
-            small = all(x.max() < 1 << 16 for x in ids)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([2 if small else 4] * len(ids), pa.int32()),
-                 pa.array([x.astype("<u2" if small else "<u4").tobytes() for x in ids], pa.binary())], ["id", "width", "tokens"])
+        end = np.array([end_id], "<u4").tobytes()
+        with text_encoder(tokenizer) as encoder:
+            for batch in (part for whole in batches for part in slices(whole, "text")):
+                ids = [np.frombuffer(x + end, "<u4") for x in encoder.encode(batch.column("text").to_pylist())]
+                small = all(x.max() < 1 << 16 for x in ids)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array([2 if small else 4] * len(ids), pa.int32()),
+                     pa.array([x.astype("<u2" if small else "<u4").tobytes() for x in ids], pa.binary())], ["id", "width", "tokens"])
 
     def ids_of(batch: pa.RecordBatch) -> list[np.ndarray]:
         return [np.frombuffer(x.as_py(), f"<u{w}") for x, w in zip(batch.column("tokens"), batch.column("width").to_pylist())]

@@ -1,19 +1,23 @@
 """Whole texts to token ids with the tokenizers library, at the speed of a lookup.
 
 Tokenizers that never let a token reach over a space give a text the ids of its
-space-separated parts, one after another. Parts repeat, so each worker remembers
-the ids of those it met first (a bounded number) and encodes the others many at a time. A tokenizer without that property encodes each text as a whole.
+space-separated parts, one after another. Parts repeat, so a task remembers the ids of
+those it met first (up to a number of bytes) and encodes the others many at a time. A
+tokenizer without that property encodes each text as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _MARK = "\x01"
+_ENTRY = 190  # bytes of a dictionary's entry, a string and a bytes object without their contents
 _PROBE = "It's  a (test) of 12,345 parts.\nNew lines, ###!! and\tTabs. Élan vital's x"
 _UNSURE = re.compile(r"\s (?!\S)|\0")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
@@ -23,10 +27,10 @@ _loaded: dict[str, "TextEncoder"] = {}
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, memory_bytes: int = 48 << 20):
         self.tokenizer = Tokenizer.from_file(path)
-        self.remembered = remembered
         self.memory: dict[str, bytes] = {}
+        self.memory_bytes = self.room = memory_bytes
         whole = self._plain([_PROBE])[0]
         # Does white space vanish (then a space goes between parts), or does it belong to the next part?
         self.drops_space = self._plain(["a b"]) == self._plain([" a   b "])
@@ -42,7 +46,11 @@ class TextEncoder:
         if len(self.mark) == 1 or not self.drops_space:
             self.by_parts = True
             self.by_parts = self.encode([_PROBE])[0] == whole
-        self.memory.clear()
+        self.forget()
+
+    def forget(self) -> None:
+        """Give back the memory of parts met so far."""
+        self.memory, self.room = {}, self.memory_bytes
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -100,13 +108,22 @@ class TextEncoder:
         learned = self._learn(list({x for _, _, x in gaps}))
         for row, k, part in gaps:
             found[row][k] = learned[part]
-        room = self.remembered - len(self.memory)
-        self.memory.update(learned if room >= len(learned) else list(learned.items())[:max(0, room)])
+        if self.room > 0:
+            for part, ids in learned.items():
+                self.memory[part] = ids
+                self.room -= len(part) + len(ids) + _ENTRY
+                if self.room <= 0:
+                    break
         return [b"".join(x) for x in found]
 
 
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of this worker process for a tokenizer file."""
+@contextmanager
+def text_encoder(path: str) -> Iterator[TextEncoder]:
+    """The encoder of this worker process for a tokenizer file, for the time of a task."""
     if path not in _loaded:
+        _loaded.clear()  # workers outlive jobs: keep one tokenizer at a time
         _loaded[path] = TextEncoder(path)
-    return _loaded[path]
+    try:
+        yield _loaded[path]
+    finally:
+        _loaded[path].forget()
