@@ -101,24 +101,28 @@ def test_near_duplicates(spark, documents, prose):
     assert all(x["kept"] == (x["doc_id"] == x["class_id"]) for x in found)
 
 
-def test_rare_items_find_all_partners_and_hardly_others(spark):
+def changes_from(spark, texts, hub, root):
+    """Made-up sets of items as their differences from one of them."""
+    rows = [(-1, k, root(k), len(items), len(hub), len(items ^ hub), x) for k, items in texts.items() for x in items ^ hub]
+    return spark.createDataFrame(rows, near_dedup.DIFFERENCES)
+
+
+def test_rare_changes_find_all_partners(spark):
     rng = np.random.default_rng(9)
-    base = set(range(200))
-    texts = {k: base - set(rng.choice(200, n, False).tolist()) | set(range(1000 * k + 1000, 1000 * k + 1000 + n)) for k, n in enumerate(rng.integers(2, 60, 90).tolist())}
-    for k in range(90, 120):  # others that are made from each of the first ones
+    hub = set(range(200))
+    texts = {k: hub - set(rng.choice(200, n, False).tolist()) | set(range(1000 * k + 1000, 1000 * k + 1000 + n)) for k, n in enumerate(rng.integers(2, 60, 90).tolist())}
+    for k in range(90, 150):  # others that are made from each of the first ones
         source = sorted(texts[k - 90])
         texts[k] = set(source[int(rng.integers(0, 30)):]) | set(range(1000 * k + 1000, 1000 * k + 1000 + int(rng.integers(0, 30))))
-    rows = [(k, k % 7 if k < 50 else k, x, len(items)) for k, items in texts.items() for x in items]
-    found = near_dedup.rare_partners(spark.createDataFrame(rows, "node long, root long, item long, size int"), 0.8).collect()
-    root = {k: r for k, r, *_ in rows}
+    root = {k: 0 if len(x & hub) >= 0.8 * len(x | hub) else k + 1 for k, x in texts.items()}
     alike = {(a, b) for a in texts for b in texts if a > b and root[a] != root[b] and len(texts[a] & texts[b]) >= 0.8 * len(texts[a] | texts[b])}
-    found = {tuple(x) for x in found}
-    assert len(alike) > 50 and alike <= found
+    found = {tuple(x) for x in near_dedup.rare_partners(changes_from(spark, texts, hub, root.get), 0.8).collect()}
+    assert len(alike) > 30 and alike <= found and len(found) < 10 * len(alike)
 
 
 def test_copies_with_edits_of_their_own_are_not_compared(spark):
-    rows = [(k, k, x, 200) for k in range(300) for x in [*(y for y in range(200) if (y + k) % 7), *range(1000 * k + 1000, 1000 * k + 1029)][:200]]
-    assert near_dedup.rare_partners(spark.createDataFrame(rows, "node long, root long, item long, size int"), 0.8).count() == 0
+    texts = {k: {y for y in range(200) if (y + k) % 7} | set(range(1000 * k + 1000, 1000 * k + 1029)) for k in range(300)}
+    assert near_dedup.rare_partners(changes_from(spark, texts, set(range(200)), int), 0.8).count() == 0
 
 
 def test_signature_agrees_as_often_as_texts_are_alike(prose):

@@ -9,11 +9,11 @@ that a shingle costs little however often it occurs.
 
 Texts that agree in a band of places are candidates and are verified on their
 shingles. To find all classes without comparing all pairs of a bucket, members are
-first compared with one of them. Where that leaves several classes, the members'
-shingles are put in one order, rare ones first: two texts as alike as the threshold
-share one of the first few of both, and those that no other text has leave room only
-for partners of certain lengths. So the many edited copies of one text, each with
-edits of its own, aren't compared with each other.
+first compared with one of them, the hub. Where that leaves several classes, each member
+is taken as its differences from the hub. A member unlike the hub can only be like
+another that shares a good part of its differences, and then they share one of the first
+few when differences are put in order, rare ones first. So the many edited copies of one
+text, each with edits of its own, aren't compared with each other.
 
 Equal multisets are one node from the start, however many copies there are. Null
 texts and texts without words resemble nothing. Texts of under five words have one
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -128,42 +128,45 @@ def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
 
 
-def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per shingle of each multiset; its second and later occurrences are items of their own."""
+DIFFERENCES = "hub long, node long, root long, size int, hub_size int, changes int, item long"
+
+
+def _items(shingles: bytes) -> np.ndarray:
+    """A multiset as a set: second and later occurrences of a shingle are items of their own."""
+    row = np.frombuffer(shingles, "<u4").astype(np.int64)
+    return (row << 20) + np.arange(len(row)) - np.searchsorted(row, row)
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per item that only the node or only its hub has."""
     for batch in batches:
-        for k in range(batch.num_rows):
-            row = np.frombuffer(batch.column("shingles")[k].as_py(), "<u4").astype(np.int64)
-            nth = np.arange(len(row)) - np.searchsorted(row, row)
-            same = [pa.array(np.full(len(row), batch.column(x)[k].as_py())) for x in ("node", "root")]
-            yield pa.RecordBatch.from_arrays([*same, pa.array((row << 20) + nth), pa.array(np.full(len(row), len(row), np.int32))],
-                                             ["node", "root", "item", "size"])
+        for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
+            own, hub = _items(row["shingles"]), _items(row["hub_shingles"])
+            items = np.concatenate((2 * np.setdiff1d(own, hub, True), 2 * np.setdiff1d(hub, own, True) + 1))
+            same = [(row["hub"], np.int64), (row["node"], np.int64), (row["root"], np.int64), (len(own), np.int32), (len(hub), np.int32),
+                    (len(items), np.int32)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.full(len(items), x, kind)) for x, kind in same), pa.array(items)],
+                                             ["hub", "node", "root", "size", "hub_size", "changes", "item"])
 
 
-def rare_partners(items: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of nodes with different roots that may have a similarity of ``threshold``; no such pair is missing.
+def rare_partners(differences: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of nodes with one hub and different roots that may have a similarity of
+    ``threshold``; no such pair is missing where nodes that resemble their hub share its root.
 
-    With n and m items, two nodes must share (n + m) * t / (1 + t) of them.
+    Nodes of n and m items are as alike as that if at most (n + m) * (1 - t) / (1 + t) items are in
+    one of them only. Of c and d changes they then share at least half of what is beyond that.
     """
-    texts = items.groupBy("item").agg(F.count("*").alias("texts"))
-    own, size = Window.partitionBy("node"), F.col("size")
-    counted = items.join(texts, "item").select(
-        "node", "root", "item", "size", "texts", F.row_number().over(own.orderBy("texts", "item")).alias("place"),
-        F.count_if(F.col("texts") == 1).over(own).alias("alone"))
-    front = counted.filter((F.col("texts") > 1) & (F.col("place") <= F.floor((1 - threshold) * size + 1e-6) + 1))
-    most = F.least(size / threshold, (1 + threshold) / threshold * (size - F.col("alone")) - size) + 1e-6  # items of a partner
-    front = front.select("node", "root", "item", "size", (threshold * size - 1e-6).alias("least"), most.alias("most")).filter("most >= least")
-
-    def step(x: Column) -> Column:
-        return F.floor(F.log(F.greatest(x, F.lit(0.5))) / np.log(1.05)).cast("int")
-
-    classes = front.groupBy("item", "root").agg(F.count("*").alias("many")).groupBy("item").agg(
-        F.max_by("root", F.struct("many", "root")).alias("main"), F.count("*").alias("classes")).filter("classes > 1")
-    outside = front.join(classes, "item").filter("root != main").select(
-        "item", *[F.col(x).alias(f"x_{x}") for x in ("node", "root", "size", "least", "most")],
-        F.explode(F.sequence(step(F.col("least")), step(F.col("most")))).alias("step"))
-    others = front.withColumn("step", step(size))
-    fits = "x_root != root and size between x_least and x_most and x_size between least and most"
-    return (outside.join(others, ["item", "step"]).filter(fits)
+    share = (1 - threshold) / (1 + threshold)
+    texts = differences.groupBy("hub", "item").agg(F.count("*").alias("texts"))
+    order = F.row_number().over(Window.partitionBy("hub", "node").orderBy("texts", "item"))
+    placed = differences.join(texts, ["hub", "item"]).withColumn("place", order).filter("texts > 1")
+    outside = placed.filter((F.col("changes") > share * (F.col("size") + F.col("hub_size")) - 1e-6)
+                            & (F.col("place") <= share * F.col("size") * (1 + 1 / threshold) + 1 + 1e-6))
+    outside = outside.select("hub", "item", *[F.col(x).alias(f"x_{x}") for x in ("node", "root", "size", "changes", "place")])
+    others = placed.filter(F.col("place") <= (F.col("changes") + share * (F.col("size") - F.col("hub_size"))) / 2 + 1 + 1e-6)
+    room, more = share * (F.col("x_size") + F.col("size")) + 1e-6, F.col("x_changes") - F.col("changes")
+    fits = (F.col("x_root") != F.col("root")) & (F.col("x_place") <= (room + more) / 2 + 1) & (F.col("place") <= (room - more) / 2 + 1)
+    return (outside.join(others, ["hub", "item"]).filter(fits)
                    .select(F.greatest("x_node", "node").alias("a"), F.least("x_node", "node").alias("b")).distinct())
 
 
@@ -205,10 +208,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, threshold: float = 0.8
     pairs = members.filter("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
     tested = stored(verified(pairs), "pairs-0")
     roots = components(spark, tested.filter("linked"), f"{folder}/roots-0")
-    placed = members.filter("size > 2").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.filter("size > 2").join(roots, "node", "left").select("bucket", "hub", "node", F.coalesce("root", "node").alias("root"))
     several = placed.groupBy("bucket").agg((F.min("root") < F.max("root")).alias("several")).filter("several")
-    unsettled = stored(placed.join(several, "bucket", "left_semi").select("node", "root").distinct(), "unsettled")
-    pairs = rare_partners(stored(unsettled.join(multisets, "node").mapInArrow(_items, "node long, root long, item long, size int"), "items"), threshold)
+    unsettled = placed.join(several, "bucket", "left_semi").filter("node != hub").select("hub", "node", "root").distinct()
+    hubs_own = multisets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    found = unsettled.join(multisets, "node").join(hubs_own, "hub").mapInArrow(_differences, DIFFERENCES)
+    pairs = rare_partners(stored(found, "differences"), threshold)
     new = stored(verified(pairs.join(tested, ["a", "b"], "left_anti")), "pairs-1").filter("linked")
     if not new.isEmpty():
         roots = components(spark, new.select("a", "b").union(roots.select("node", "root")), f"{folder}/roots-1")

@@ -4,13 +4,11 @@ Runs of several consecutive sentences are hashed, equal hashes meet in one globa
 aggregation, and text covered by a repeated run goes, except where the run occurs
 first (smallest id, then smallest position).
 
-A passage may also begin and end in mid-sentence, so runs of LONG words count too.
-They begin and end at sentences or at words with the smallest hash of NEAR
-neighbours in their sentence. Only words less than NEAR away decide on such a cut,
-and pieces have at most NEAR words. Inside a passage, all but its outermost
-NEAR - 1 words on either side are therefore cut alike in every document, and any
-4 * (NEAR - 1) + LONG + 1 = 51 words hold a whole run. Equal runs agree in two separate
-hashes, 96 bits in all.
+A passage may also begin and end in mid-sentence, so runs of LONG words count too. Of
+those, only one with the smallest hash among NEAR neighbours is kept: which one that is
+depends on the words alone, so it is the same in every document, and any
+LONG + NEAR - 1 = 51 words hold a kept run. Equal runs agree in two separate hashes, 96
+bits in all.
 
 Null and empty texts have no sentences and stay as they are. Rows that repeat
 both id and text count as one document and get the same result. An empty table
@@ -29,28 +27,25 @@ from pyspark.sql import functions as F
 from warcscope.llm.words import SPACED, mix, powers, slices, sliding, split_words
 from warcscope.session import run_dir
 
-NEAR = 8
-LONG = 22
+LONG = 30
+NEAR = 22
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
-def cuts(hashes: np.ndarray, opens: np.ndarray) -> np.ndarray:
-    """Words that begin a piece: those in ``opens``, which begin a sentence, and those
-    with the smallest hash of any NEAR neighbours in one sentence."""
+def chosen(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which runs have the smallest hash of any NEAR neighbours in one text."""
     if len(hashes) < NEAR:
-        return opens
-    sentence = np.cumsum(opens)
-    low = np.where(sentence[NEAR - 1:] == sentence[:1 - NEAR], sliding(np.minimum, hashes, NEAR), np.uint64(0))
+        return np.zeros(len(hashes), bool)
+    low = np.where(text[NEAR - 1:] == text[:1 - NEAR], sliding(np.minimum, hashes, NEAR), np.uint64(0))
     edge = np.zeros(NEAR - 1, np.uint64)
-    return opens | (hashes == sliding(np.maximum, np.concatenate((edge, low, edge)), NEAR))
+    return hashes == sliding(np.maximum, np.concatenate((edge, low, edge)), NEAR)
 
 
 def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.ndarray, ...]:
-    """Runs of ``sentences`` with at least ``min_words``, and runs of LONG words.
+    """Runs of ``sentences`` with at least ``min_words``, and chosen runs of LONG words.
 
-    For each sentence and piece the shortest run that ends with it, and for each
-    sentence the shortest of LONG words that begins with it. Returns text number,
-    first byte, byte after the last one, and two hashes of each run.
+    For each sentence the shortest run that ends with it. Returns text number, first
+    byte, byte after the last one, and two hashes of each run.
     """
     words = split_words(texts, SPACED)
     n = len(words.hashes)
@@ -61,35 +56,24 @@ def spans(texts: pa.Array, sentences: int = 3, min_words: int = 12) -> tuple[np.
     opens[0] = True
     opens[1:] = _STOPS[words.data[words.ends[:-1] - 1]] | (np.diff(np.searchsorted(lines, words.starts)) > 0)
     opens[words.first[:-1][words.first[:-1] < n]] = True
-    long = max(LONG, min_words)
+    text = np.searchsorted(words.first, np.arange(n), "right") - 1
 
     at = np.flatnonzero(opens)  # first word of each sentence
     end = np.append(at[1:], n)
-    head = words.first[np.searchsorted(words.first, at, "right") - 1]  # first word of the same text
     begin = np.minimum(np.arange(len(at)) - sentences + 1, np.searchsorted(at, end - min_words, "right") - 1)
     enough, begin = begin >= 0, np.maximum(begin, 0)
-    few = enough & (at[begin] >= head) & (end - at[begin] < long)  # longer ones consist of runs of LONG words
-    found = [(at[begin[few]], end[few])]
-
-    piece = np.flatnonzero(cuts(words.hashes, opens))
-    stop = np.append(piece[1:], n)
-    last = np.searchsorted(piece, stop - long, "right") - 1
-    whole = (last >= 0) & (piece[last] >= words.first[np.searchsorted(words.first, piece, "right") - 1])
-    found.append((piece[last[whole]], stop[whole]))
-    until = np.searchsorted(stop, at + long)
-    fits = until < len(stop)
-    at, until = at[fits], until[fits]
-    new = (stop[until] <= words.first[np.searchsorted(words.first, at, "right")]) & (piece[last[until]] != at)
-    found.append((at[new], stop[until[new]]))
-
-    begin, end = (np.concatenate(x) for x in zip(*found))
-    text = np.searchsorted(words.first, begin, "right") - 1
+    whole = enough & (text[at[begin]] == text[at])
+
     up, down = powers(n)
-    start, runs = words.offsets[text], []
-    for hashes in (words.hashes, mix(words.hashes + np.uint64(1))):
-        sums = np.concatenate((np.zeros(1, np.uint64), (hashes * up[:n]).cumsum(dtype=np.uint64)))
-        runs.append(mix((sums[end] - sums[begin]) * down[begin]))
-    return text, words.starts[begin] - start, words.ends[end - 1] - start, *runs
+    sums = [np.concatenate((np.zeros(1, np.uint64), (x * up[:n]).cumsum(dtype=np.uint64)))
+            for x in (words.hashes, mix(words.hashes + np.uint64(1)))]
+    runs = np.flatnonzero(text[LONG - 1:] == text[:1 - LONG]) if n >= LONG else np.zeros(0, np.int64)
+    runs = runs[chosen(mix((sums[0][runs + LONG] - sums[0][runs]) * down[runs]), text[runs])]
+
+    begin, end = np.concatenate((at[begin[whole]], runs)), np.concatenate((end[whole], runs + LONG))
+    start = words.offsets[text[begin]]
+    hashes = [mix((x[end] - x[begin]) * down[begin]) for x in sums]
+    return text[begin], words.starts[begin] - start, words.ends[end - 1] - start, *hashes
 
 
 def cut(text: str | None, starts: list[int] | None, ends: list[int] | None) -> str | None:
