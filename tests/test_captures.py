@@ -9,6 +9,9 @@ from urllib.parse import urldefrag, urljoin, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from warcscope.functions import html as H
+from warcscope.operators.analytics import score_trend
+from warcscope.operators.integrity import Collection
 from warcscope.functions.urls import url_host
 from warcscope.operators import pages as PG
 from warcscope.plans import captures as C
@@ -198,3 +201,21 @@ def test_registrable_domain(spark):
     df = spark.createDataFrame([(h,) for h, _ in hosts], "domain string")
     got = {r.domain: r.site for r in PG.with_registrable_domain(df, suffixes).collect()}
     assert got == dict(hosts)
+
+
+def test_titles_hold_text_only():
+    assert H.analyse("<head><TITLE>A <b>B</b>\n C &amp;lt; D</TITLE><p>text")["title"] == "A <b>B</b> C &lt; D"
+    assert H.analyse("<title></title>")["title"] == "" and H.analyse("<p>no title")["title"] is None
+
+
+def test_trend_periods_are_utc_days_in_any_session(spark):
+    pages = spark.createDataFrame([("a", 20240301003000, "d", "u"), ("b", 20240301235959, "d", "v")], "hash string, crawl_date long, domain string, url string")
+    scores = spark.createDataFrame([("a", "Q1", 0.5, 1), ("b", "Q1", 0.7, 1)], "hash string, qid string, score double, suggest_date long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for grain in ("day", "month"):
+            found = score_trend(Collection(pages, scores, None), grain).selectExpr("unix_timestamp(period)", "score_count").collect()
+            assert [tuple(x) for x in found] == [(1709251200, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -13,13 +13,15 @@ from warcscope.sources.tables import read_table
 
 
 def scan_collection(spark: SparkSession, files: DataFrame, out: str) -> DataFrame:
-    """Scan stored files once into ``out/scan`` (records and per-file rows).
+    """Scan files once into ``out/scan`` (records and per-file rows): those with ``content`` from
+    the table, others from their path.
 
     Files ending early or unreadable are written to ``out/ended_early`` with
     their path and error.
     """
     path = os.path.join(out, "scan")
-    AR.scan_stored(files).write.mode("overwrite").parquet(path)
+    scanned = AR.scan_stored(files) if "content" in files.columns else AR.scan_paths(files)
+    scanned.write.mode("overwrite").parquet(path)
     scan = spark.read.parquet(path)
     (scan.filter((F.col("kind") == "file") & ~F.col("complete"))
          .select("path", "records", "error").write.mode("overwrite").parquet(os.path.join(out, "ended_early")))

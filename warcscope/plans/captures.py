@@ -14,6 +14,8 @@ from warcscope.functions.urls import url_host, url_key
 from warcscope.operators import language as L
 from warcscope.operators import links as LK
 from warcscope.operators import pages as PG
+from warcscope.operators import search as SE
+from warcscope.operators.subjects import latest_text_per_hash
 from warcscope.session import run_dir
 from warcscope.sources.tables import read_table
 
@@ -239,6 +241,31 @@ def content_term_search(spark: SparkSession, root: str, term: str = "the") -> Da
                 .filter(F.col("occurrences") > 0))
 
 
+def full_text_search(spark: SparkSession, root: str, searches: list[str] | None = None, n: int = 10) -> DataFrame:
+    """The best page texts for each search, by default for every label of the vocabulary."""
+    out = run_dir(spark, "full_text_search")
+    texts = latest_text_per_hash(read_table(spark, root, "page_content")).select("hash", "text")
+    SE.build_index(texts, os.path.join(out, "index"))
+    asked = (read_table(spark, root, "vocab").select(F.col("pref_label").alias("search")) if searches is None
+             else spark.createDataFrame([(x,) for x in searches], "search string"))
+    return SE.search_many(spark, os.path.join(out, "index"), asked, out, n)
+
+
+FULL_TEXT_SEARCH_SQL = r"""
+WITH T AS (SELECT hash, list_filter(regexp_split_to_array(lower(text), '[^\p{L}\p{Nd}]+'), lambda x: x <> '') AS words FROM page_content
+           WHERE text IS NOT NULL AND hash IS NOT NULL QUALIFY row_number() OVER (PARTITION BY hash ORDER BY extract_date DESC) = 1),
+L AS (SELECT hash, words, len(words) AS l FROM T WHERE len(words) > 0),
+P AS (SELECT hash, l, word, count(*) AS f FROM (SELECT hash, l, unnest(words) AS word FROM L) GROUP BY hash, l, word),
+M AS (SELECT word, count(*) AS m FROM P GROUP BY word),
+S AS (SELECT DISTINCT search, unnest(list_distinct(list_filter(regexp_split_to_array(lower(search), '[^\p{L}\p{Nd}]+'), lambda x: x <> ''))) AS word
+      FROM (SELECT DISTINCT pref_label AS search FROM vocab)),
+R AS (SELECT search, hash, sum(ln(1 + ((SELECT count(*) FROM L) - m + 0.5) / (m + 0.5)) * f * 2.2
+                               / (f + 1.2 * (0.25 + 0.75 * l / (SELECT avg(l) FROM L)))) AS score
+      FROM S JOIN M ON S.word = M.word JOIN P ON S.word = P.word GROUP BY search, hash)
+SELECT search, CAST(rank AS INTEGER) AS rank, hash, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY search ORDER BY round(score, 6) DESC, hash) AS rank FROM R) WHERE rank <= 10"""
+
+
 CONTENT_TERM_SEARCH_SQL = r"""
 WITH R AS (SELECT DISTINCT ON (hash, extract_date) * FROM page_content)
 SELECT hash, extract_date, occurrences FROM (

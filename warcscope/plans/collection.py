@@ -42,10 +42,19 @@ def captures_from_scan(scan: DataFrame) -> DataFrame:
                        "raw_content")
 
 
+def archives_in(spark: SparkSession, archives: str) -> DataFrame:
+    """(path, length, format) of the archive files in a folder, at any depth, or matching a glob. Reads no contents."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archives)
+                  .filter(F.col("path").rlike(r"\.w?arc(\.gz)?$")))
+    kind = F.when(F.col("path").rlike(r"\.warc(\.gz)?$"), "warc").otherwise("arc")
+    return found.select("path", "length", kind.alias("format"))
+
+
 def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: DataFrame | None,
           out: str, at: dt.datetime | None = None, profiles: DataFrame | None = None) -> dict[str, str]:
     """Build and publish the collection under ``out``; returns table paths.
 
+    ``files`` are stored archives with their ``content``, or only their paths (see :func:`archives_in`).
     Subject ``profiles`` learned elsewhere are used as they are; otherwise they are
     learned from the archived pages and those of them that ``examples`` names."""
     scan = scan_collection(spark, files, os.path.join(out, "_scan"))

@@ -7,6 +7,7 @@ copies) go to a fresh folder under the session's shared working folder.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -184,8 +185,8 @@ def merge_page_batch(spark: SparkSession, stored_path: str, batch: DataFrame) ->
     Stored keys win: the batch is reduced to one row per hash (least
     crawl_date), rows whose hash is already stored are rejected, and only new
     hashes are appended (``from_batch`` true), so stored rows are never
-    rewritten and merging the same batch again appends nothing. Rejected batch
-    rows are written beside the table under ``_rejected`` and returned.
+    rewritten and merging the same batch again appends nothing. The rejected rows of
+    each merge are written to a folder of their own beside the table, under ``_rejected``, and returned.
     """
     stored = spark.read.parquet(stored_path)
     keys = stored.select("hash")
@@ -195,8 +196,8 @@ def merge_page_batch(spark: SparkSession, stored_path: str, batch: DataFrame) ->
     collided = (kept.join(keys, "hash", "left_semi").withColumn("reason", F.lit("stored_key"))
                 .unionByName(dups.withColumn("reason", F.lit("batch_duplicate"))))
     rejected_path = os.path.join(os.path.dirname(stored_path.rstrip("/")), "_rejected",
-                                 os.path.basename(stored_path.rstrip("/")))
-    collided.write.mode("append").parquet(rejected_path)
+                                 os.path.basename(stored_path.rstrip("/")), uuid.uuid4().hex)
+    collided.write.parquet(rejected_path)
     new.select(*stored.columns).write.mode("append").parquet(stored_path)
     return spark.read.parquet(rejected_path)
 

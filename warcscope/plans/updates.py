@@ -16,14 +16,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from warcscope.functions.dates import run_stamp
 from warcscope.operators import analytics as A
 from warcscope.operators import subjects as SJ
 from warcscope.operators.integrity import Collection, first_per_key, load_content, load_scores, load_vocab, load_webpages
 from warcscope.plans.captures import reader_rows
-from warcscope.plans.collection import captures_from_scan
+from warcscope.plans.collection import archives_in, captures_from_scan
 from warcscope.plans.subjects import SIGNIFICANCE
 from warcscope.sources import archives as AR
 from warcscope.sources.tables import CONTENT_SCHEMA, SCORES_SCHEMA, WEBPAGES_SCHEMA
@@ -101,10 +100,7 @@ def new_archives(spark: SparkSession, archives: str, ledger: DataFrame) -> DataF
     """(path, length, format) of the archive files in a folder or glob that no published run has read.
 
     A file that has grown since counts as new."""
-    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(archives)
-                  .filter(F.col("path").rlike(r"\.w?arc(\.gz)?$")).select("path", "length"))
-    kind = F.when(F.col("path").rlike(r"\.warc(\.gz)?$"), "warc").otherwise("arc")
-    return found.join(ledger.select("path", "length"), ["path", "length"], "left_anti").withColumn("format", kind)
+    return archives_in(spark, archives).join(ledger.select("path", "length"), ["path", "length"], "left_anti")
 
 
 def update_collection(spark: SparkSession, archives: str, store: str, vocab: DataFrame, examples: DataFrame,

@@ -9,6 +9,7 @@ only filled in with a fresh local folder when Spark runs in local mode.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise ValueError("set spark.checkpoint.dir to a shared folder before running jobs")
     local = tempfile.mkdtemp(prefix="warcscope-")
     sc.setCheckpointDir(local)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from warcscope.sources.imports import read_fields
+
 WEBPAGES_SCHEMA = T.StructType([
     T.StructField("hash", T.StringType()),
     T.StructField("crawl_date", T.LongType()),
@@ -97,9 +99,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_vocab_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """A tab-separated vocabulary file of ``qid, pref_label``."""
-    return (spark.read.schema(VOCAB_SCHEMA).option("sep", "\t").option("header", "false")
-            .option("quote", "\u0000").csv(path))
+    """A tab-separated vocabulary file of ``qid, pref_label``; fields may be quoted."""
+    return read_fields(spark, path, VOCAB_SCHEMA.fieldNames(), "\t")
 
 
 def write_clustered(df: DataFrame, path: str, by: list[str], rows_per_file: int = 1_000_000,

@@ -255,8 +255,7 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
     (hash, qid)'s winning score; a micro-batch sees only winners that are new
     or replaced. Per-(site, QID) partials (count, sum, max, min) are merged
     with those changes; a group whose max or min may have been replaced is
-    recomputed exactly from the winner log, read only for its QIDs (the log is
-    sorted by QID, so Parquet statistics skip the rest). The site summary is
+    recomputed exactly from the winner log, cut to its QIDs by a semi-join. The site summary is
     then the aggregate of the partials, whose size is bounded by sites times
     subjects, not by score rows.
     """
@@ -288,9 +287,8 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
         stale = (moved.filter(F.col("old_score").isNotNull()).join(prev, ["domain", "qid"])
                       .filter((F.col("old_score") >= F.col("hi")) | (F.col("old_score") <= F.col("lo")))
                       .select("domain", "qid").distinct())
-        stale_qids = [r[0] for r in stale.select("qid").distinct().collect()]
-        if stale_qids:
-            log = (spark.read.parquet(winners).filter(F.col("qid").isin(stale_qids))
+        if not stale.isEmpty():
+            log = (spark.read.parquet(winners).join(stale.select("qid").distinct(), "qid", "left_semi")
                         .groupBy("hash", "qid").agg(F.max_by("score", "epoch").alias("score")))
             exact = (log.join(pages, "hash").join(stale, ["domain", "qid"], "left_semi")
                         .groupBy("domain", "qid")
