@@ -190,6 +190,33 @@ def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> D
                   .filter(F.col("rank") <= limit))
 
 
+def cutoff_grid(scored: DataFrame, examples: DataFrame, most: int = 5, step: int = 5) -> DataFrame:
+    """How well the best suggestions agree with human indexers, for each number of
+    subjects per page up to ``most`` and each least score in steps of ``step`` percent.
+
+    ``scored`` has one row per page and subject. Only pages with both scores and examples
+    count. A subject's rank doesn't depend on the least score, so one count per rank and
+    score step holds all that the grid needs; ``best`` marks the highest ``f1``, ties by
+    fewer subjects, then by the higher least score. Without examples there are no rows.
+    """
+    gold = (examples.select("hash", "qid").filter(F.col("hash").isNotNull() & F.col("qid").isNotNull()).distinct()
+                    .join(scored.select("hash"), "hash", "left_semi"))
+    best = top_subjects(scored.join(gold, "hash", "left_semi"), most).join(gold.withColumn("gold", F.lit(1)), ["hash", "qid"], "left")
+    steps = F.array(*[F.lit(k) for k in range(0, 100, step)])
+    cells = (best.groupBy("rank", F.filter(steps, lambda k: k / 100 <= F.col("score")).alias("pcts"))
+                 .agg(F.count("*").alias("kept"), F.count("gold").alias("hits"))
+                 .select(F.sequence("rank", F.lit(most)).alias("limits"), "pcts", "kept", "hits", F.lit(0).alias("size")))
+    total = gold.agg(F.count("*").alias("size")).select(
+        F.sequence(F.lit(1), F.lit(most)).alias("limits"), steps.alias("pcts"), F.lit(0).alias("kept"), F.lit(0).alias("hits"), "size")
+    grid = (cells.unionByName(total).withColumn("max_subjects", F.explode("limits")).withColumn("min_score_pct", F.explode("pcts"))
+                 .groupBy("max_subjects", "min_score_pct").agg(*[F.sum(x).alias(x) for x in ("kept", "hits", "size")])
+                 .filter(F.col("size") > 0)
+                 .withColumn("f1", 2 * F.col("hits") / (F.col("kept") + F.col("size"))))
+    place = F.row_number().over(Window.orderBy(F.desc("f1"), "max_subjects", F.desc("min_score_pct")))
+    return grid.select("max_subjects", "min_score_pct", "kept", "hits", F.try_divide("hits", "kept").alias("precision"),
+                       (F.col("hits") / F.col("size")).alias("recall"), "f1", (place == 1).alias("best"))
+
+
 def latest_text_per_hash(content: DataFrame) -> DataFrame:
     """One text per hash: the row with the greatest extract_date, non-null text.
 

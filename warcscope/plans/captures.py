@@ -15,6 +15,7 @@ from warcscope.operators import language as L
 from warcscope.operators import links as LK
 from warcscope.operators import pages as PG
 from warcscope.operators import search as SE
+from warcscope.operators import versions as V
 from warcscope.operators.subjects import latest_text_per_hash
 from warcscope.session import run_dir
 from warcscope.sources.tables import read_table
@@ -118,6 +119,14 @@ SELECT url, arg_min(crawl_date, (crawl_date, archive_file, record_offset)) AS cr
 FROM R WHERE url IS NOT NULL GROUP BY url"""
 
 
+def page_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each version of a page's main text, when it was seen and how many words changed."""
+    pages = PG.html_records(_captures(spark, root), status_ok=True, non_empty=True)
+    path = os.path.join(run_dir(spark, "page_version_history"), "words")
+    V.page_words(pages).write.parquet(path)
+    return V.versions(spark.read.parquet(path))
+
+
 def recrawl_history(spark: SparkSession, root: str) -> DataFrame:
     """Per site: URLs, records, recrawled URLs and the crawl period.
 

@@ -92,6 +92,32 @@ SELECT hash, qid, score, CAST(rank AS INTEGER) AS rank FROM (
 WHERE rank <= 5"""
 
 
+def tune_subject_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of stored suggestions with human indexers for each cut-off, to choose the best one."""
+    return SJ.cutoff_grid(load_scores(read_table(spark, root, "scores")), read_table(spark, root, "subject_examples"))
+
+
+TUNE_SUBJECT_CUTOFF_SQL = """
+WITH S AS (
+  SELECT hash, qid, score FROM scores
+  WHERE hash IS NOT NULL AND qid IS NOT NULL AND score IS NOT NULL AND suggest_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hash, qid ORDER BY suggest_date) = 1),
+G AS (SELECT DISTINCT hash, qid FROM subject_examples WHERE hash IN (SELECT hash FROM S)),
+GRID AS (SELECT CAST(m.range AS INTEGER) AS m, CAST(5 * p.range AS INTEGER) AS p FROM range(1, 6) m, range(20) p),
+K AS (
+  SELECT m, p, hash, qid FROM GRID JOIN S ON score >= p / 100
+  WHERE hash IN (SELECT hash FROM G)
+  QUALIFY row_number() OVER (PARTITION BY m, p, hash ORDER BY score DESC, qid) <= m),
+C AS (
+  SELECT GRID.m, GRID.p, count(K.hash) AS kept, count(G.hash) AS hits, (SELECT count(*) FROM G) AS size
+  FROM GRID LEFT JOIN K ON GRID.m = K.m AND GRID.p = K.p LEFT JOIN G ON G.hash = K.hash AND G.qid = K.qid
+  GROUP BY GRID.m, GRID.p)
+SELECT m AS max_subjects, p AS min_score_pct, kept, hits, CASE WHEN kept > 0 THEN hits / kept END AS precision,
+       hits / size AS recall, 2 * hits / (kept + size) AS f1,
+       row_number() OVER (ORDER BY 2 * hits / (kept + size) DESC, m, p DESC) = 1 AS best
+FROM C WHERE size > 0"""
+
+
 def failed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Scoring batches with an HTTP error or an unreadable body."""
     return SJ.failed_batches(read_table(spark, root, "suggestions"))
