@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,20 +24,13 @@ from warcscope.plans.captures import reader_rows
 from warcscope.plans.collection import archives_in, captures_from_scan
 from warcscope.plans.subjects import SIGNIFICANCE
 from warcscope.sources import archives as AR
+from warcscope.sources.runs import new_run, publish, published_runs
 from warcscope.sources.tables import CONTENT_SCHEMA, SCORES_SCHEMA, WEBPAGES_SCHEMA
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("length", T.LongType()), T.StructField("records", T.LongType()),
     T.StructField("captures", T.LongType()), T.StructField("complete", T.BooleanType()), T.StructField("error", T.StringType())])
 STORED = {"webpages": WEBPAGES_SCHEMA, "page_content": CONTENT_SCHEMA, "scores": SCORES_SCHEMA, "archives": LEDGER_SCHEMA}
-DONE = "_PUBLISHED"
-
-
-def published_runs(spark: SparkSession, store: str) -> list[str]:
-    """Folders of the published runs, oldest first."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(store, "run-*", DONE))
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return sorted(x.getPath().getParent().toString() for x in found or [])
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -58,10 +50,6 @@ def summaries(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     return tuple(spark.read.parquet(os.path.join(run, x)) for x in ("domain_summary", "label_summary"))
 
 
-def _new_run(spark: SparkSession, store: str) -> str:
-    return os.path.join(store, f"run-{len(published_runs(spark, store)):06d}-{uuid.uuid4().hex}")
-
-
 def _publish(spark: SparkSession, store: str, run: str, vocab: DataFrame) -> None:
     """Refresh the summaries over all runs and this one, then publish it."""
     tables = {x: stored_table(spark, store, x).drop("newest").unionByName(spark.read.schema(STORED[x]).parquet(os.path.join(run, x)))
@@ -69,13 +57,12 @@ def _publish(spark: SparkSession, store: str, run: str, vocab: DataFrame) -> Non
     every = Collection(webpages=tables["webpages"], scores=tables["scores"], vocab=vocab)
     A.domain_summary(every).write.parquet(os.path.join(run, "domain_summary"))
     A.label_summary(every).write.parquet(os.path.join(run, "label_summary"))
-    mark = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(run, DONE))
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
+    publish(spark, run)
 
 
 def start_store(spark: SparkSession, store: str, webpages: DataFrame, content: DataFrame, scores: DataFrame, vocab: DataFrame) -> None:
     """Begin a store with imported tables: rows with nulls go, and one row per key stays, the one with the least date."""
-    run = _new_run(spark, store)
+    run = new_run(spark, store)
     tables = {"webpages": load_webpages(webpages), "page_content": load_content(content), "scores": load_scores(scores),
               "archives": spark.createDataFrame([], LEDGER_SCHEMA)}
     for name, frame in tables.items():
@@ -113,7 +100,7 @@ def update_collection(spark: SparkSession, archives: str, store: str, vocab: Dat
     file how many records it gave and whether it ends early.
     """
     profiles = subject_model(spark, store, vocab, examples)
-    run = _new_run(spark, store)
+    run = new_run(spark, store)
 
     def written(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(os.path.join(run, name))
