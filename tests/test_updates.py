@@ -70,3 +70,13 @@ def test_a_stopped_run_leaves_no_trace(spark, collection, monkeypatch):
             updates.update_collection(spark, archives, store, *tables)
     assert len(pages_of(updates.collection_pages(spark, store))) == 2
     assert len(pages_of(updates.update_collection(spark, archives, store, *tables))) == 3
+
+
+def test_removed_sites_stay_out(spark, collection):
+    archives, _, vocab, examples = collection
+    store = os.path.join(run_dir(spark, "update-test"), "store")
+    empty = [spark.createDataFrame([], updates.STORED[x]) for x in ("webpages", "page_content", "scores")]
+    updates.start_store(spark, store, *empty, vocab, spark.createDataFrame([("NEW.example",)], "site string"))
+    for _ in range(2):
+        pages = pages_of(updates.update_collection(spark, archives, store, vocab, examples))
+        assert list(pages) == ["http://old.example/2"]

@@ -22,6 +22,7 @@ from warcscope.operators import subjects as SJ
 from warcscope.operators.integrity import Collection, first_per_key, load_content, load_scores, load_vocab, load_webpages
 from warcscope.plans.captures import reader_rows
 from warcscope.plans.collection import archives_in, captures_from_scan
+from warcscope.plans.removal import on_sites
 from warcscope.plans.subjects import SIGNIFICANCE
 from warcscope.sources import archives as AR
 from warcscope.sources.runs import new_run, publish, published_runs
@@ -30,7 +31,8 @@ from warcscope.sources.tables import CONTENT_SCHEMA, SCORES_SCHEMA, WEBPAGES_SCH
 LEDGER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("length", T.LongType()), T.StructField("records", T.LongType()),
     T.StructField("captures", T.LongType()), T.StructField("complete", T.BooleanType()), T.StructField("error", T.StringType())])
-STORED = {"webpages": WEBPAGES_SCHEMA, "page_content": CONTENT_SCHEMA, "scores": SCORES_SCHEMA, "archives": LEDGER_SCHEMA}
+STORED = {"webpages": WEBPAGES_SCHEMA, "page_content": CONTENT_SCHEMA, "scores": SCORES_SCHEMA, "archives": LEDGER_SCHEMA,
+          "removed_sites": T.StructType([T.StructField("site", T.StringType())])}
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -60,11 +62,15 @@ def _publish(spark: SparkSession, store: str, run: str, vocab: DataFrame) -> Non
     publish(spark, run)
 
 
-def start_store(spark: SparkSession, store: str, webpages: DataFrame, content: DataFrame, scores: DataFrame, vocab: DataFrame) -> None:
-    """Begin a store with imported tables: rows with nulls go, and one row per key stays, the one with the least date."""
+def start_store(spark: SparkSession, store: str, webpages: DataFrame, content: DataFrame, scores: DataFrame, vocab: DataFrame,
+                removed_sites: DataFrame | None = None) -> None:
+    """Begin a store with imported tables: rows with nulls go, and one row per key stays, the one with the least date.
+
+    Updates skip captures of ``removed_sites`` (``site``) and of the sites below them."""
     run = new_run(spark, store)
     tables = {"webpages": load_webpages(webpages), "page_content": load_content(content), "scores": load_scores(scores),
-              "archives": spark.createDataFrame([], LEDGER_SCHEMA)}
+              "archives": spark.createDataFrame([], LEDGER_SCHEMA),
+              "removed_sites": removed_sites or spark.createDataFrame([], STORED["removed_sites"])}
     for name, frame in tables.items():
         frame.select(STORED[name].fieldNames()).write.parquet(os.path.join(run, name))
     _publish(spark, store, run, load_vocab(vocab))
@@ -111,7 +117,9 @@ def update_collection(spark: SparkSession, archives: str, store: str, vocab: Dat
     ended = scan.filter("kind = 'file'").select("path", "records", "captures", "complete", "error")
     written(files.join(ended, "path", "left").select(LEDGER_SCHEMA.fieldNames()), "archives")
 
-    captures = captures_from_scan(scan).filter(F.col("domain").isNotNull())
+    written(spark.createDataFrame([], STORED["removed_sites"]), "removed_sites")
+    captures = on_sites(captures_from_scan(scan).filter(F.col("domain").isNotNull()), "domain", stored_table(spark, store, "removed_sites"),
+                        "left_anti")
     rows = written(reader_rows(captures, at, dedupe=False), "_rows")
     known = stored_table(spark, store, "webpages").select("url")
     pages = first_per_key(rows.join(known, "url", "left_anti"), ["hash"], "crawl_date")
