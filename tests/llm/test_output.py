@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -72,6 +72,25 @@ def test_plans_need_the_fewest_sequences():
         assert sorted(x for lengths, many in made for x in lengths * many) == sorted(kinds)
 
 
+@given(st.dictionaries(st.integers(1, 12), st.integers(1, 4), max_size=5), st.integers(0, 30))
+def test_fullest_filling(counts, room):
+    pieces = [size for size, many in counts.items() for _ in range(many)]
+    sums = {0}
+    for size in pieces:
+        sums |= {x + size for x in sums if x + size <= room}
+    waste, taken = packing.fullest(sorted(counts), counts, room)
+    assert waste == room - max(sums) == room - sum(taken) and all(taken.count(x) <= counts[x] for x in taken)
+
+
+@given(st.lists(st.integers(300, 499), min_size=300, max_size=400))
+@settings(max_examples=10, deadline=None)
+def test_plans_are_never_worse_than_best_fit(sizes):
+    counts = {x: sizes.count(x) for x in set(sizes)}
+    made = packing.plan(counts, 1024)
+    assert sum(many for _, many in made) <= sum(many for _, many in packing.best_fit(counts, 1024))
+    assert sorted(x for lengths, many in made for x in lengths * many) == sorted(sizes)
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))
 def test_ids_come_back(ids):
     ids = np.array(ids, np.uint32)

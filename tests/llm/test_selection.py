@@ -43,6 +43,13 @@ def test_language_of_held_out_texts(spark):
     assert held_out_accuracy(found.filter("lang_pred != 'und'"), "lang_pred", "lang") > 0.95
 
 
+def test_languages_with_short_or_repeated_texts_are_learned(spark):
+    rows = [(k, "de", "der Hund und die Katze") for k in range(3)] + [(9, "en", "the cat and the dog " * 20)] * 5000 + [(10, "fr", "x"), (11, "fr", "le chat " * 40)]
+    found = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, lang string, text string"), each=1)
+    assert found["de"] == [b"der hund und die katze"] and found["en"] == [b"the cat and the dog " * 20]
+    assert found["fr"] == [b"le chat " * 40 + b"\nx"]
+
+
 def test_close_languages_are_not_confident():
     same = language_id.Languages({"a": [b"one two three four five " * 20], "b": [b"one two three four five " * 20]})
     assert not same.predict("one two three four", 0.01)[2]
@@ -83,6 +90,10 @@ def test_proximity(spark, documents):
     items = spark.createDataFrame([("a", "red green blue")], "item_id string, text string")
     near = decontaminate.find_benchmark(spark, docs, items, slop=1)
     assert {x["doc_id"]: x["n_hit"] for x in near.collect()} == {1: 4, 2: 0}
+    phrase = spark.createDataFrame([("a", "foo bar")], "item_id string, text string")
+    side_by_side = documents([(1, "x foo"), (2, "foo bar"), (3, "bar x")]).coalesce(1)
+    near = decontaminate.find_benchmark(spark, side_by_side, phrase, slop=1)
+    assert {x["doc_id"]: x["n_hit"] for x in near.collect()} == {1: 0, 2: 2, 3: 0}
 
 
 def test_large_benchmark_is_refused(spark, documents):

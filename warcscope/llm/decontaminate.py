@@ -63,21 +63,22 @@ def index_segments(docs: DataFrame, vocabulary, id_column: str = "doc_id", text_
     return frame.mapInArrow(segments, f"ids array<{kind}>, sizes array<int>, terms array<int>, counts array<int>, places array<int>")
 
 
-def phrase_places(lists: list[np.ndarray], slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """First and last positions of each occurrence of a phrase, given the sorted
-    positions of each of its terms in turn."""
+def phrase_places(lists: list[np.ndarray], sizes: np.ndarray, ends: np.ndarray, slop: int = 0) -> tuple[np.ndarray, ...]:
+    """Text, first and last position of each occurrence of a phrase, given the sorted positions
+    of each of its terms in turn, and each text's size and end. No occurrence crosses texts."""
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
     base = lists[order[0]] - order[0]
     first = last = lists[order[0]]
+    text = np.searchsorted(ends, first, "right")
     for k in order[1:]:
         if not len(base):
             break
-        near = np.searchsorted(lists[k], base + k - slop)
+        near = np.searchsorted(lists[k], np.maximum(base + k - slop, ends[text] - sizes[text]))
         found = lists[k][np.minimum(near, len(lists[k]) - 1)]
-        fits = (near < len(lists[k])) & (found <= base + k + slop)
-        base, found = base[fits], found[fits]
+        fits = (near < len(lists[k])) & (found <= base + k + slop) & (found < ends[text])
+        base, found, text = base[fits], found[fits], text[fits]
         first, last = np.minimum(first[fits], found), np.maximum(last[fits], found)
-    return first, last
+    return text, first, last
 
 
 def search_segment(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, places: np.ndarray,
@@ -94,12 +95,10 @@ def search_segment(sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, pla
         at = np.minimum(np.searchsorted(terms, windows), len(terms) - 1)
         for row in np.flatnonzero(((terms[at] == windows) | (windows < 0)).all(1)):
             lists = [places[begin[k]:begin[k + 1]] for k in at[row][windows[row] >= 0]]
-            first, last = phrase_places(lists, slop)
-            text = np.searchsorted(ends, first, "right")
-            inside = text == np.searchsorted(ends, last, "right")
-            np.add.at(change, first[inside], 1)
-            np.add.at(change, last[inside] + 1, -1)
-            for k in np.unique(text[inside]).tolist():
+            text, first, last = phrase_places(lists, sizes, ends, slop)
+            np.add.at(change, first, 1)
+            np.add.at(change, last + 1, -1)
+            for k in np.unique(text).tolist():
                 hit.setdefault(k, set()).add(int(items[row]))
     covered = np.concatenate(([0], np.cumsum(np.cumsum(change[:-1]) > 0)))
     return covered[ends] - covered[ends - sizes], hit

@@ -26,12 +26,22 @@ BLOCK = 4096
 def learn_dictionaries(docs: DataFrame, each: int = 3, size: int = 100_000, id_column: str = "doc_id", text_column: str = "text",
                        label_column: str = "lang") -> dict[str, list[bytes]]:
     """``each`` dictionaries of about ``size`` bytes for every label, from a bounded
-    sample of the labelled texts: the beginnings (1,000 characters) of those whose ids hash lowest."""
+    sample of the labelled texts: the beginnings (1,000 characters) of those whose ids hash lowest.
+    Texts under 200 characters only count where a label has too few longer ones."""
     wanted = math.ceil(each * size / 500)
-    ranked = (docs.filter(F.col(label_column).isNotNull() & (F.length(text_column) >= 200))
-              .select(F.col(label_column).cast("string").alias("label"), F.substring(text_column, 1, 1000).alias("text"),
-                      F.xxhash64(id_column, F.lit("dictionary")).alias("draw"))
-              .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("draw", "text"))))
+    short = F.length(text_column) < 200
+    labelled = (docs.filter(F.col(label_column).isNotNull() & (F.length(text_column) > 0))
+                .select(F.col(label_column).cast("string").alias("label"), F.substring(text_column, 1, 1000).alias("text"), short.alias("short"),
+                        F.concat(short.cast("string"), F.col(label_column).cast("string")).alias("pool"),
+                        F.xxhash64(id_column, F.lit("dictionary")).alias("draw")))
+    # Hashes are spread evenly, so those up to this limit are several times the texts wanted. Only they are ranked.
+    counts = labelled.groupBy("pool").agg(F.approx_count_distinct("draw").alias("many")).collect()
+    if not counts:
+        return {}
+    limits = F.create_map(*[F.lit(x) for row in counts
+                            for x in (row["pool"], min((1 << 63) - 1, (4 * wanted << 64) // row["many"] - (1 << 63)))])
+    ranked = (labelled.filter(F.col("draw") <= limits[F.col("pool")])
+              .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("short", "draw", "text"))))
     found: dict[str, list[bytes]] = {}
     for row in ranked.filter(F.col("place") <= wanted).orderBy("label", "place").collect():
         found.setdefault(row["label"], []).append(row["text"].lower().encode())

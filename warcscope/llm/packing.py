@@ -66,6 +66,26 @@ def lower_bound(counts: dict[int, int], capacity: int) -> int:
     return int(least)
 
 
+def fullest(sizes: list[int], counts: dict[int, int], room: int) -> tuple[int, tuple[int, ...]]:
+    """The least room that any filling leaves, and such a filling, with large pieces where possible."""
+    fit = sizes[:bisect_right(sizes, room)]
+    sums = [1]  # bit s is set if pieces of the sizes so far can fill s
+    for size in fit:
+        can, left, take = sums[-1], min(counts[size], room // size), 1
+        while left:
+            take = min(take, left)
+            can |= can << size * take
+            left, take = left - take, 2 * take
+        sums.append(can & (2 << room) - 1)
+    total = sums[-1].bit_length() - 1
+    waste, taken = room - total, []
+    for size, can in zip(reversed(fit), reversed(sums[:-1])):
+        many = next(n for n in range(min(counts[size], total // size), -1, -1) if can >> total - n * size & 1)
+        taken += [size] * many
+        total -= many * size
+    return waste, tuple(taken)
+
+
 def completions(sizes: list[int], counts: dict[int, int], room: int, most: int = 4) -> list[tuple[int, ...]]:
     """Ways to fill ``room``, least waste first. None leaves room for another piece
     or could take a larger piece in place of its last one."""
@@ -88,9 +108,8 @@ def completions(sizes: list[int], counts: dict[int, int], room: int, most: int =
     found = {greedy([], room)}
     if min(found)[0]:
         found |= {greedy([a], room - a) for a in sizes[:end]}
-    if min(found)[0] and end <= 200:
-        found |= {greedy([a, b], room - a - b) for i, a in enumerate(sizes[:end]) for b in sizes[:i + 1]
-                  if a + b <= room and (a != b or counts[a] > 1)}
+    if min(found)[0]:
+        found.add(fullest(sizes, counts, room))
     return [x for _, x in sorted(found, key=lambda x: (x[0], len(x[1]), [-s for s in x[1]]))[:most]]
 
 
@@ -110,6 +129,8 @@ def plan(counts: dict[int, int], capacity: int, nodes: int = 1500) -> list[Filli
             continue
         nodes -= 1
         if not left:
+            if used >= fewest:
+                continue
             best, fewest = [], used
             while so_far:
                 filling, so_far = so_far
@@ -125,7 +146,7 @@ def plan(counts: dict[int, int], capacity: int, nodes: int = 1500) -> list[Filli
             many = min(left[size] // n for size, n in need.items())
             gap = capacity - sum(filling)
             after = {size: n - many * need[size] for size, n in left.items() if n > many * need[size]}
-            branches.append((after, used + many, waste + many * gap if after else waste, ((filling, many), so_far)))
+            branches.append((after, used + many, waste + (many if after else many - 1) * gap, ((filling, many), so_far)))
         stack += reversed(branches)
     return best
 

@@ -114,21 +114,16 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
     ranks = spark.sparkContext.broadcast(rank_of)
 
     files = files or max(1, tokens.rdd.getNumPartitions())
-    steps = [k / files for k in range(1, files)]
-    bounds = (tokens.agg(F.percentile_approx("id", F.array(*map(F.lit, steps)), 100 * files)).first()[0] or []) if steps else []
-    edges = F.array(*[F.lit(x).cast("long") for x in sorted(set(bounds))]) if bounds else None
-    part = F.coalesce(F.size(F.filter(edges, lambda x: x <= F.col("id"))), F.lit(0)) if bounds else F.lit(0)
-    part = F.when(F.col("id").isNull(), 0).otherwise(part).cast("int")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
         name, first, n_docs, n_tokens = f"{uuid.uuid4().hex}.ids", None, 0, 0
         out, docs, held, size = None, [], [], 0
         for batch in batches:
-            for part, doc, ids in zip(batch.column("part").to_pylist(), batch.column("id").to_pylist(), ids_of(batch)):
+            for doc, ids in zip(batch.column("id").to_pylist(), ids_of(batch)):
                 if out is None:
                     store.create_dir(base, recursive=True)
-                    out, first = store.open_output_stream(f"{base}/{name}"), part
+                    out, first = store.open_output_stream(f"{base}/{name}"), doc
                 docs.append(doc)
                 held.append(ids)
                 n_docs, n_tokens = n_docs + 1, n_tokens + len(ids)
@@ -140,13 +135,13 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, fold
             if held:
                 write_block(out, docs, list(map(len, held)), ranks.value[np.concatenate(held)])
             out.close()
-            yield pa.RecordBatch.from_pydict({"part": pa.array([first], pa.int32()), "path": [f"{folder}/{name}"],
+            yield pa.RecordBatch.from_pydict({"first": pa.array([first], pa.int64()), "path": [f"{folder}/{name}"],
                                               "documents": [n_docs], "tokens": [n_tokens]})
 
-    dealt = tokens.select(part.alias("part"), "id", "width", "tokens").repartitionById(files, "part").sortWithinPartitions("id")
-    dealt.mapInArrow(write, "part int, path string, documents long, tokens long").write.parquet(f"{path}-index")
+    dealt = tokens.repartitionByRange(files, "id").sortWithinPartitions("id")
+    dealt.mapInArrow(write, "first long, path string, documents long, tokens long").write.parquet(f"{path}-index")
     index = spark.read.parquet(f"{path}-index")
-    before = F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    before = F.sum("tokens").over(Window.orderBy(F.asc_nulls_first("first")).rowsBetween(Window.unboundedPreceding, -1))
     return index.select("path", "documents", "tokens", F.coalesce(before, F.lit(0)).alias("start")), by_rank
 
 
