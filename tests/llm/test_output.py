@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from warcscope.llm import packing, token_files, warc_normalise
+from warcscope.llm.tokens import TextEncoder
 from warcscope.session import run_dir
 
 
@@ -91,6 +92,21 @@ def test_plans_are_never_worse_than_best_fit(sizes):
     assert sorted(x for lengths, many in made for x in lengths * many) == sorted(sizes)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("memory_bytes", [0, 1 << 20])
+def test_encoding_by_parts(tokenizers, name, memory_bytes):
+    path = os.path.join(tokenizers, name)
+    encoder, library = TextEncoder(path, memory_bytes), Tokenizer.from_file(path)
+
+    @given(st.lists(st.text(" \n\t\0\x01aB'é1.\u3000", max_size=30) | st.none(), max_size=20))
+    @settings(deadline=None)
+    def same(texts):
+        expected = [library.encode(x or "", add_special_tokens=False).ids for x in texts]
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
+
+    same()
+
+
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300)))
 def test_ids_come_back(ids):
     ids = np.array(ids, np.uint32)

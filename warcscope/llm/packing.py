@@ -160,21 +160,21 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int =
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, seen = np.array([end_id], "<u4").tobytes(), Counter()
-        with text_encoder(tokenizer) as encoder:
-            task = TaskContext.get().partitionId()
-            for batch in (part for whole in batches for part in slices(whole, "text")):
-                rows, owners = [], []
-                for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
-                    ids += end
-                    size = len(ids) // 4
-                    cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
-                    for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        rows.append((piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]), task, seen[b - a]))
-                        owners.append(row)
-                        seen[b - a] += 1
-                columns = [pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * 6
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owners, pa.int64())), *columns],
-                                                 ["id", "piece", "start", "length", "ids_crc32", "task", "nth"])
+        encoder = text_encoder(tokenizer)
+        task = TaskContext.get().partitionId()
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            rows, owners = [], []
+            for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                ids += end
+                size = len(ids) // 4
+                cuts = [0, *range(size % capacity or capacity, size + 1, capacity)]
+                for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    rows.append((piece, a, b - a, zlib.crc32(ids[4 * a:4 * b]), task, seen[b - a]))
+                    owners.append(row)
+                    seen[b - a] += 1
+            columns = [pa.array(x, pa.int64()) for x in zip(*rows)] or [pa.array([], pa.int64())] * 6
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owners, pa.int64())), *columns],
+                                             ["id", "piece", "start", "length", "ids_crc32", "task", "nth"])
 
     return frame.mapInArrow(made, f"id {kind}, piece long, start long, length long, ids_crc32 long, task long, nth long")
 

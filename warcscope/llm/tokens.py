@@ -1,23 +1,24 @@
 """Whole texts to token ids with the tokenizers library, at the speed of a lookup.
 
 Tokenizers that never let a token reach over a space give a text the ids of its
-space-separated parts, one after another. Parts repeat, so a task remembers the ids of
-those it met first (up to a number of bytes) and encodes the others many at a time. A
-tokenizer without that property encodes each text as a whole.
+space-separated parts, one after another. Parts repeat, so each different part of a batch
+is encoded once, many at a time, and a worker remembers the ids of those it met first, up
+to a number of bytes. A tokenizer without that property encodes each text as a whole.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _MARK = "\x01"
-_ENTRY = 190  # bytes of a dictionary's entry, a string and a bytes object without their contents
+_GROUP = 64  # parts encoded as one text
+_NONE = np.zeros(0, np.int64)
 _PROBE = "It's  a (test) of 12,345 parts.\nNew lines, ###!! and\tTabs. Élan vital's x"
 _UNSURE = re.compile(r"\s (?!\S)|\0")
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core
@@ -27,10 +28,10 @@ _loaded: dict[str, "TextEncoder"] = {}
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, memory_bytes: int = 48 << 20):
+    def __init__(self, path: str, memory_bytes: int = 32 << 20):
         self.tokenizer = Tokenizer.from_file(path)
-        self.memory: dict[str, bytes] = {}
-        self.memory_bytes = self.room = memory_bytes
+        self.memory_bytes = memory_bytes
+        self.forget()
         whole = self._plain([_PROBE])[0]
         # Does white space vanish (then a space goes between parts), or does it belong to the next part?
         self.drops_space = self._plain(["a b"]) == self._plain([" a   b "])
@@ -50,80 +51,84 @@ class TextEncoder:
 
     def forget(self) -> None:
         """Give back the memory of parts met so far."""
-        self.memory, self.room = {}, self.memory_bytes
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _parts(self, text: str) -> list[str] | None:
-        """Parts whose ids make up the ids of the text; None if unsure."""
-        if self.drops_space:
-            return text.replace("\n", " ").split(" ")
-        if _UNSURE.search(text):
-            return None
-        return text.replace(" ", "\0 ").split("\0")
-
-    def _learn(self, parts: list[str]) -> dict[str, bytes]:
-        """Ids of parts, many encoded at once with a mark between them."""
-        ids: dict[str, bytes] = {}
-        plain = [x for x in parts if _MARK not in x and (self.drops_space or x[:1] == " ")]
-        for at in range(0, len(plain), 64 * 256):
-            groups = [plain[i:i + 64] for i in range(at, min(at + 64 * 256, len(plain)), 64)]
-            joined = [(self.between if self.drops_space else "").join(g) for g in groups]
-            for group, encoding in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+    def _learn(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts one after another, many parts encoded at once, and how many ids each has."""
+        groups = [parts[i:i + _GROUP] for i in range(0, len(parts), _GROUP)]
+        found, sizes = [], []
+        for at in range(0, len(groups), 64):
+            joined = [(self.between if self.drops_space else "").join(x) for x in groups[at:at + 64]]
+            for group, encoding in zip(groups[at:at + 64], self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
                 row = np.array(encoding.ids, "<u4")
                 if self.drops_space:
-                    ends = np.append(np.flatnonzero(row == self.mark[0]), len(row))
-                    starts = np.concatenate(([0], ends[:-1] + 1))
+                    marks = row == self.mark[0]
+                    ends = np.append(np.flatnonzero(marks), len(row))
+                    size, row = np.diff(ends, prepend=-1) - 1, row[~marks]
                 else:
-                    starts = np.flatnonzero(self.opens[row])
-                    ends = np.append(starts[1:], len(row))
-                if len(starts) != len(group):
-                    ids.update(zip(group, self._plain(group)))
-                    continue
-                raw = row.tobytes()
-                for part, a, b in zip(group, (4 * starts).tolist(), (4 * ends).tolist()):
-                    ids[part] = raw[a:b]
-        odd = [x for x in parts if x not in ids]
-        ids.update(zip(odd, self._plain(odd) if odd else []))
-        return ids
+                    size = np.diff(np.flatnonzero(self.opens[row]), append=len(row))
+                if len(size) != len(group):
+                    row, size = self._one_by_one(group)
+                found.append(row)
+                sizes.append(size)
+        return np.concatenate(found or [_NONE]), np.concatenate(sizes or [_NONE])
+
+    def _one_by_one(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._plain(parts)
+        return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+
+    def _ids_of(self, parts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """A list of ids, and where in it each of these different parts has its own."""
+        places = pc.index_in(parts, value_set=self.known)
+        new = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
+        strings = parts.take(pa.array(new))
+        # A part with the mark in it, or one that opens a text without a space, can't stand among others.
+        alone = pc.match_substring(strings, _MARK)
+        if not self.drops_space:
+            alone = pc.or_(alone, pc.invert(pc.starts_with(strings, " ")))
+        alone = alone.to_numpy(zero_copy_only=False)
+        order = np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone)))
+        strings = strings.take(pa.array(order))
+        ids, sizes = (np.concatenate(x) for x in zip(self._learn(strings[:int((~alone).sum())].to_pylist()),
+                                                     self._one_by_one(strings[int((~alone).sum()):].to_pylist())))
+        ends = np.concatenate(([0], 4 * np.cumsum(sizes))).astype("<i8")
+        learned = pa.Array.from_buffers(pa.large_binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+        at = places.fill_null(0).to_numpy().astype(np.int64)
+        at[new[order]] = len(self.known) + np.arange(len(new))
+        ids = pa.concat_arrays([self.known_ids, learned])
+        if self.known.nbytes + self.known_ids.nbytes + strings.nbytes + learned.nbytes <= self.memory_bytes:
+            self.known, self.known_ids = pa.concat_arrays([self.known, strings]), ids
+        return ids, pa.array(at)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none) as bytes, four for each id."""
+        texts = [x or "" for x in texts]
         if not self.by_parts:
-            return self._plain([x or "" for x in texts])
-        found: list[list[bytes | None]] = []
-        gaps: list[tuple[int, int, str]] = []  # text, part, and what it says
-        get = self.memory.get
-        for row, text in enumerate(texts):
-            parts = self._parts(text or "")
-            if parts is None:
-                found.append(self._plain([text or ""]))
-                continue
-            ids = list(map(get, parts))
-            if None in ids:
-                gaps += [(row, k, parts[k]) for k, x in enumerate(ids) if x is None]
-            found.append(ids)
-        learned = self._learn(list({x for _, _, x in gaps}))
-        for row, k, part in gaps:
-            found[row][k] = learned[part]
-        if self.room > 0:
-            for part, ids in learned.items():
-                self.memory[part] = ids
-                self.room -= len(part) + len(ids) + _ENTRY
-                if self.room <= 0:
-                    break
-        return [b"".join(x) for x in found]
-
-
-@contextmanager
-def text_encoder(path: str) -> Iterator[TextEncoder]:
-    """The encoder of this worker process for a tokenizer file, for the time of a task."""
+            return self._plain(texts)
+        # White space before a space may belong to either part: such texts are encoded as a whole.
+        unsure = [] if self.drops_space else [k for k, x in enumerate(texts) if _UNSURE.search(x)]
+        whole = dict(zip(unsure, self._plain([texts[k] for k in unsure]) if unsure else []))
+        column = pa.array(["" if k in whole else x for k, x in enumerate(texts)], pa.large_string())
+        if self.drops_space:
+            lists = pc.split_pattern(pc.replace_substring(column, "\n", " "), " ")
+        else:
+            lists = pc.split_pattern(pc.replace_substring(column, " ", "\0 "), "\0")
+        parts = lists.flatten().dictionary_encode()
+        ids, places = self._ids_of(parts.dictionary)
+        found = ids.take(places.take(parts.indices))
+        _, ends, data = found.buffers()
+        edges = np.frombuffer(ends, "<i8")[lists.offsets.to_numpy()].tolist()
+        data = memoryview(data) if data else b""
+        return [whole[k] if k in whole else bytes(data[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+
+
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this worker process for a tokenizer file, with the parts that earlier tasks met."""
     if path not in _loaded:
         _loaded.clear()  # workers outlive jobs: keep one tokenizer at a time
         _loaded[path] = TextEncoder(path)
-    try:
-        yield _loaded[path]
-    finally:
-        _loaded[path].forget()
+    return _loaded[path]
