@@ -2,8 +2,8 @@
 
 Tokenizers that never let a token reach over a space give a text the ids of its
 space-separated parts, one after another. Parts repeat, so each different part of a batch
-is encoded once, many at a time, and a worker remembers the ids of those it met first, up
-to a number of bytes. A tokenizer without that property encodes each text as a whole.
+is encoded once, many at a time, and a worker remembers their ids, frequent parts first,
+up to a number of bytes. A tokenizer without that property encodes each text as a whole.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 _MARK = "\x01"
 _GROUP = 64  # parts encoded as one text
+_ENTRY = 150  # bytes of a dictionary's entry with its string and number, without the characters
 _NONE = np.zeros(0, np.int64)
 _PROBE = "It's  a (test) of 12,345 parts.\nNew lines, ###!! and\tTabs. Élan vital's x"
 _UNSURE = re.compile(r"\s (?!\S)|\0")
@@ -28,7 +29,7 @@ _loaded: dict[str, "TextEncoder"] = {}
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
-    def __init__(self, path: str, memory_bytes: int = 32 << 20):
+    def __init__(self, path: str, memory_bytes: int = 48 << 20):
         self.tokenizer = Tokenizer.from_file(path)
         self.memory_bytes = memory_bytes
         self.forget()
@@ -51,7 +52,8 @@ class TextEncoder:
 
     def forget(self) -> None:
         """Give back the memory of parts met so far."""
-        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        self.known: dict[str, int] = {}  # place of a part's ids in known_ids
+        self.known_ids, self.room = pa.array([], pa.large_binary()), self.memory_bytes
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -81,28 +83,28 @@ class TextEncoder:
         found = self._plain(parts)
         return np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
 
-    def _ids_of(self, parts: pa.Array) -> tuple[pa.Array, pa.Array]:
-        """A list of ids, and where in it each of these different parts has its own."""
-        places = pc.index_in(parts, value_set=self.known)
-        new = np.flatnonzero(places.is_null().to_numpy(zero_copy_only=False))
-        strings = parts.take(pa.array(new))
+    def _ids_of(self, parts: list[str], times: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """A list of ids, and where in it each of these different parts has its own.
+        Those that the texts have most ``times`` are remembered first."""
+        known = self.known
+        places = np.array([known.get(x, -1) for x in parts], np.int64)
+        new = np.flatnonzero(places < 0)
         # A part with the mark in it, or one that opens a text without a space, can't stand among others.
-        alone = pc.match_substring(strings, _MARK)
-        if not self.drops_space:
-            alone = pc.or_(alone, pc.invert(pc.starts_with(strings, " ")))
-        alone = alone.to_numpy(zero_copy_only=False)
-        order = np.concatenate((np.flatnonzero(~alone), np.flatnonzero(alone)))
-        strings = strings.take(pa.array(order))
-        ids, sizes = (np.concatenate(x) for x in zip(self._learn(strings[:int((~alone).sum())].to_pylist()),
-                                                     self._one_by_one(strings[int((~alone).sum()):].to_pylist())))
+        alone = np.array([_MARK in parts[k] or not (self.drops_space or parts[k][:1] == " ") for k in new.tolist()], bool)
+        new = np.concatenate((new[~alone], new[alone]))
+        strings, among = [parts[k] for k in new.tolist()], len(alone) - int(alone.sum())
+        ids, sizes = map(np.concatenate, zip(self._learn(strings[:among]), self._one_by_one(strings[among:])))
         ends = np.concatenate(([0], 4 * np.cumsum(sizes))).astype("<i8")
-        learned = pa.Array.from_buffers(pa.large_binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
-        at = places.fill_null(0).to_numpy().astype(np.int64)
-        at[new[order]] = len(self.known) + np.arange(len(new))
-        ids = pa.concat_arrays([self.known_ids, learned])
-        if self.known.nbytes + self.known_ids.nbytes + strings.nbytes + learned.nbytes <= self.memory_bytes:
-            self.known, self.known_ids = pa.concat_arrays([self.known, strings]), ids
-        return ids, pa.array(at)
+        learned = pa.Array.from_buffers(pa.large_binary(), len(new), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))])
+        places[new] = len(known) + np.arange(len(new))
+        found = pa.concat_arrays([self.known_ids, learned])
+        often = np.argsort(-times[new], kind="stable")[:max(0, self.room // _ENTRY)]
+        if len(often):
+            kept, words = learned.take(pa.array(often)), [strings[k] for k in often.tolist()]
+            known.update(zip(words, range(len(known), len(known) + len(words))))
+            self.known_ids = pa.concat_arrays([self.known_ids, kept])
+            self.room -= kept.nbytes + sum(map(len, words)) + _ENTRY * len(words)
+        return found, places
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none) as bytes, four for each id."""
@@ -118,8 +120,9 @@ class TextEncoder:
         else:
             lists = pc.split_pattern(pc.replace_substring(column, " ", "\0 "), "\0")
         parts = lists.flatten().dictionary_encode()
-        ids, places = self._ids_of(parts.dictionary)
-        found = ids.take(places.take(parts.indices))
+        indices = parts.indices.to_numpy()
+        ids, places = self._ids_of(parts.dictionary.to_pylist(), np.bincount(indices, minlength=len(parts.dictionary)))
+        found = ids.take(pa.array(places[indices]))
         _, ends, data = found.buffers()
         edges = np.frombuffer(ends, "<i8")[lists.offsets.to_numpy()].tolist()
         data = memoryview(data) if data else b""
