@@ -194,3 +194,13 @@ def test_batches_by_join_and_by_worker_agree(spark):
     found = [{x.hash: [(r.uri, round(r.score, 6)) for r in x.results] for x in rows} for rows in (by_worker, by_join)]
     assert found[0] == found[1]
     assert all(x.error is None for x in by_join)
+
+
+def test_a_word_of_many_subjects_moves_only_the_best(spark):
+    # 3,000 subjects share one word: 200 texts with it have 600,000 products, of which 1,000 are wanted.
+    profiles = spark.range(3000).selectExpr("concat('Q', lpad(id, 4, '0')) AS qid", "'common' AS term", "1 - id / 6000 AS weight")
+    texts = spark.range(200).selectExpr("concat('h', id) AS hash", "'common' AS text", "id AS extract_date")
+    found = SJ.suggest_subjects(texts, profiles)
+    assert "Join" not in found._jdf.queryExecution().toString()
+    assert sorted({(x.qid, x.score) for x in found.collect()}) == [(f"Q{k:04d}", round(1 - k / 6000, 8)) for k in range(5)]
+    assert found.count() == 1000

@@ -9,29 +9,33 @@ The scorer is a vector-space model kept as tables:
   inverse document frequency scaled to (0, 1];
 * a score is the dot product of the two, so it lies in [0, 1].
 
-Scoring joins document terms to profile terms on ``term``, sums per
-``(hash, qid)`` and cuts to the best subjects per page with a ranking window.
-Two things keep that join in proportion to the documents. Profiles can be held
-to words that the example pages use significantly more often than others do.
-And a word with many subjects only brings up those that it weighs most for;
-the others are looked up where they can still reach the best of a page.
-Document vectors are built once per run and reused for document
+Documents are scored where they lie: a worker holds the profiles as compact arrays
+(in blocks, if there are many), adds up the products of each document there and
+passes on only its best subjects. The products themselves, which grow with documents
+times subjects per word, are never stored or moved. :func:`score_vectors` gives them
+all, by a join. Document vectors are built once per run and reused for document
 frequencies, example centroids and scoring.
 """
 
 from __future__ import annotations
 
 import math
+import os
 import unicodedata
 import uuid
 from collections.abc import Callable, Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from warcscope.session import run_dir
+
 
 def _accent_fold_table() -> tuple[str, str]:
     """Lower-case Latin letters with diacritics and their base ASCII letters."""
@@ -54,23 +58,49 @@ def words(text: Column) -> Column:
     return F.filter(F.split(folded, r"[^\p{L}\p{N}]+"), lambda w: F.length(w) > 0)
 
 
+PACKED_SCHEMA = "hash string, words array<struct<term:string,w:double>>"
+
+
+def _word_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors of sublinear term frequencies from lists of words."""
+    for batch in batches:
+        lists = batch.column("words")
+        words = lists.flatten().dictionary_encode()
+        size = max(1, len(words.dictionary))
+        doc = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+        keys, tf = np.unique(doc * size + words.indices.to_numpy(zero_copy_only=False), return_counts=True)
+        doc, w = keys // size, 1.0 + np.log(tf)
+        norm = np.sqrt(np.bincount(doc, weights=w * w, minlength=len(lists)))
+        entries = pa.StructArray.from_arrays([words.dictionary.take(pa.array(keys % size)), pa.array(w / norm[doc])], ["term", "w"])
+        ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(lists)))])
+        packed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), entries)
+        yield pa.RecordBatch.from_arrays([batch.column("hash"), packed], ["hash", "words"])
+
+
+def packed_vectors(texts: DataFrame) -> DataFrame:
+    """(hash, words): the vectors of :func:`document_vectors` in one row per document, without a shuffle."""
+    split = texts.select("hash", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
+    return split.mapInArrow(_word_weights, PACKED_SCHEMA)
+
+
+def unpacked(vectors: DataFrame) -> DataFrame:
+    """Packed vectors in one row per word, beside their other columns; others as they are."""
+    if "words" not in vectors.columns:
+        return vectors
+    return vectors.select(*[x for x in vectors.columns if x != "words"], F.inline("words"))
+
+
 def document_vectors(texts: DataFrame) -> DataFrame:
     """(hash, term, w): unit-length sublinear term-frequency vector per document.
 
-    ``texts`` holds one (hash, text) per document. Term counts and the norm are
-    computed per hash; when ``texts`` is already partitioned by hash (as the
-    output of :func:`latest_text_per_hash` is), no further shuffle is needed.
+    ``texts`` holds one (hash, text) per document.
     """
-    tf = (texts.select("hash", F.explode(words(F.col("text"))).alias("term"))
-               .groupBy("hash", "term").agg(F.count(F.lit(1)).alias("tf")))
-    raw = tf.select("hash", "term", (F.lit(1.0) + F.log(F.col("tf"))).alias("w"))
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("hash")))
-    return raw.select("hash", "term", (F.col("w") / norm).alias("w"))
+    return unpacked(packed_vectors(texts))
 
 
 def document_frequencies(vectors: DataFrame) -> DataFrame:
     """(term, df): documents containing each term, combined map-side."""
-    return vectors.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return unpacked(vectors).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def _surplus(pages_with: Column, pages: Column, df: Column, n_docs: int) -> Column:
@@ -86,7 +116,7 @@ def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: Data
 
     ``vocab`` gives (qid, pref_label); ``examples`` gives indexer-assigned
     (hash, qid) pairs; ``vectors`` are the collection's document vectors (see
-    :func:`document_vectors`). Label words get ``label_weight``; example pages
+    :func:`document_vectors`), packed or not. Label words get ``label_weight``; example pages
     add ``example_weight`` times their centroid. Every term is weighted by
     idf / max idf over the collection, so one that every document has weighs
     nothing and falls away. Words of example pages also need a log-likelihood
@@ -102,7 +132,7 @@ def subject_profiles(vocab: DataFrame, examples: DataFrame | None, vectors: Data
     if examples is not None:
         pairs = examples.select("hash", "qid").distinct()
         per_subject = pairs.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
-        centroid = (pairs.join(vectors, "hash").groupBy("qid", "term")
+        centroid = (unpacked(pairs.join(vectors, "hash")).groupBy("qid", "term")
                     .agg(F.sum("w").alias("s"), F.count(F.lit(1)).alias("k")).join(per_subject, "qid"))
         least = min(significance, 1.5 * math.log(n_docs))
         if least > 0:
@@ -134,12 +164,8 @@ def score_vectors(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
     otherwise gather every occurrence of a common word into one partition.
     """
     terms = profiles.select("term").distinct()
-    return _rounded(_products(vectors.join(terms, "term", "left_semi"), profiles))
-
-
-def _products(vectors: DataFrame, profiles: DataFrame) -> DataFrame:
-    return (vectors.join(profiles, "term").groupBy("hash", "qid")
-                   .agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
+    products = vectors.join(terms, "term", "left_semi").join(profiles, "term")
+    return _rounded(products.groupBy("hash", "qid").agg(F.sum(F.col("w") * F.col("weight")).alias("score")))
 
 
 def _rounded(scored: DataFrame) -> DataFrame:
@@ -148,34 +174,88 @@ def _rounded(scored: DataFrame) -> DataFrame:
                   .filter(F.col("score") > 0))
 
 
-def best_subjects(vectors: DataFrame, profiles: DataFrame, limit: int = 5, subjects_per_term: int = 64) -> DataFrame:
+class ProfileBlock:
+    """Profile rows as arrays: for each term its subjects, numbered in the order of their ids."""
+
+    def __init__(self, folder: str):
+        import pyarrow.compute as pc
+        import pyarrow.dataset as ds
+        table = ds.dataset(folder.replace("file:", ""), format="parquet").to_table(columns=["qid", "term", "weight"])
+        qids, terms = (pc.unique(table.column(x)) for x in ("qid", "term"))
+        self.qids = qids.take(pc.sort_indices(qids))
+        self.terms = pd.Index(terms.to_pandas())
+        term = pc.index_in(table.column("term"), terms).to_numpy()
+        order = np.argsort(term, kind="stable")
+        self.subject = pc.index_in(table.column("qid"), self.qids).to_numpy()[order]
+        self.weight = table.column("weight").to_numpy()[order]
+        self.start = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))]).astype(np.int64)
+        self.total = np.zeros(len(qids))
+        self.last = np.zeros(len(qids), np.int64)
+
+    def best(self, terms: np.ndarray, w: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The best subjects of a document (numbers of terms and their weights) and their scores, to 8 decimals."""
+        counts = self.start[terms + 1] - self.start[terms]
+        rows = np.repeat(self.start[terms] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        subject = self.subject[rows]
+        np.add.at(self.total, subject, self.weight[rows] * np.repeat(w, counts))
+        self.last[subject] = np.arange(len(subject))
+        subject = subject[self.last[subject] == np.arange(len(subject))]
+        score = np.minimum(np.floor(self.total[subject] * 1e8 + 0.5) / 1e8, 1.0)
+        self.total[subject] = 0.0
+        if len(score) > limit:
+            high = score >= np.partition(score, -limit)[-limit]
+            subject, score = subject[high], score[high]
+        order = np.lexsort((subject, -score))[:limit]
+        order = order[score[order] > 0]
+        return subject[order], score[order]
+
+
+def _best_of_block(folder: str, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = _worker_scorer(folder, lambda: ProfileBlock(folder))
+        for batch in batches:
+            lists = batch.column("words")
+            entries = lists.flatten()
+            words = entries.field("term").dictionary_encode()
+            terms = block.terms.get_indexer(words.dictionary.to_pandas())[words.indices.to_numpy()]
+            w = entries.field("w").to_numpy()
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])
+            found = []
+            for a, b in zip(ends, ends[1:]):
+                known = terms[a:b] >= 0
+                found.append(block.best(terms[a:b][known], w[a:b][known], limit))
+            sizes = np.array([len(x) for x, _ in found], np.int64)
+            if sizes.sum():
+                subject, score = (np.concatenate(x) for x in zip(*found))
+                rank = np.arange(len(subject)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("hash").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), block.qids.take(pa.array(subject)),
+                     pa.array(score), pa.array(rank, pa.int32())], ["hash", "qid", "score", "rank"])
+    return run
+
+
+def best_subjects(vectors: DataFrame, profiles: DataFrame, limit: int = 5, thousand_rows: int = 8000) -> DataFrame:
     """(hash, qid, score, rank): the ``limit`` best rows of :func:`score_vectors` per document.
 
-    A term brings up only the ``subjects_per_term`` subjects that it weighs most for.
-    What the others could add to a document is at most the sum of its term weights
-    times the next profile weight of each term. Subjects that can't reach the best
-    ``limit`` even so are dropped; the rest get their missing terms looked up one by
-    one. Only documents for which unseen subjects could win are joined in full.
+    ``vectors`` may be packed, which saves gathering each document's words. The profiles are
+    written once under the shared working folder, where workers read them, in blocks of
+    about ``thousand_rows`` thousand rows. Each block takes a pass over the documents.
     """
-    place = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("weight"), "qid"))
-    placed = profiles.select("qid", "term", "weight", place.alias("place"))
-    light = placed.filter(F.col("place") > subjects_per_term).drop("place")
-    if light.isEmpty():
-        return top_subjects(score_vectors(vectors, profiles), limit)
-    seen = _products(vectors, placed.filter(F.col("place") <= subjects_per_term).drop("place"))
-    common = vectors.join(light.groupBy("term").agg(F.max("weight").alias("next")), "term")
-    room = common.groupBy("hash").agg(F.sum(F.col("w") * F.col("next")).alias("room"))
-    last = (seen.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy(F.desc("score"))))
-                .filter(F.col("n") == limit).select("hash", F.col("score").alias("last")))
-    bounds = room.join(last, "hash", "left").withColumn("last", F.coalesce("last", F.lit(0.0)) - 1e-7)
-    undecided = bounds.filter(F.col("room") >= F.col("last")).select("hash")
-    able = (seen.join(bounds.filter(F.col("room") < F.col("last")), "hash")
-                .filter(F.col("score") + F.col("room") >= F.col("last")).select("hash", "qid"))
-    missing = (common.select("hash", "term", "w").join(able, "hash").join(light, ["term", "qid"])
-                     .select("hash", "qid", (F.col("w") * F.col("weight")).alias("score")))
-    full = _products(common.select("hash", "term", "w").join(undecided, "hash", "left_semi"), light)
-    total = seen.unionByName(missing).unionByName(full).groupBy("hash", "qid").agg(F.sum("score").alias("score"))
-    return top_subjects(_rounded(total), limit)
+    spark = profiles.sparkSession
+    folder = run_dir(spark, "profile_blocks")
+    profiles.write.parquet(os.path.join(folder, "all"))
+    stored = spark.read.parquet(os.path.join(folder, "all"))
+    blocks = max(1, math.ceil(stored.count() / (1000 * thousand_rows)))
+    if "words" not in vectors.columns:
+        vectors = vectors.groupBy("hash").agg(F.collect_list(F.struct("term", "w")).alias("words"))
+    found = []
+    for k in range(blocks):
+        path = os.path.join(folder, "all")
+        if blocks > 1:
+            path = os.path.join(folder, f"block-{k}")
+            stored.filter(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == k).write.parquet(path)
+        found.append(vectors.mapInArrow(_best_of_block(path, limit), "hash string, qid string, score double, rank int"))
+    return found[0] if blocks == 1 else top_subjects(reduce(DataFrame.unionByName, found).drop("rank"), limit)
 
 
 def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> DataFrame:
@@ -233,7 +313,7 @@ def latest_text_per_hash(content: DataFrame) -> DataFrame:
 
 def suggest_subjects(content: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
     """(hash, qid, score): up to ``limit`` best subjects per page text."""
-    return suggest_from_vectors(document_vectors(latest_text_per_hash(content)), profiles, limit)
+    return suggest_from_vectors(packed_vectors(latest_text_per_hash(content)), profiles, limit)
 
 
 def suggest_from_vectors(vectors: DataFrame, profiles: DataFrame, limit: int = 5) -> DataFrame:
@@ -336,10 +416,10 @@ BATCH_RESULT_SCHEMA = T.StructType([
 # A scorer takes a list of (document_id, text) and returns
 # {document_id: [(uri, score), ...]}; it may raise for a failed batch.
 Scorer = Callable[[list[tuple[str, str]]], dict]
-_SCORERS: dict[str, Scorer] = {}
+_SCORERS: dict[str, Scorer | ProfileBlock] = {}
 
 
-def _worker_scorer(key: str, factory: Callable[[], Scorer]) -> Scorer:
+def _worker_scorer(key: str, factory: Callable[[], Scorer | ProfileBlock]) -> Scorer | ProfileBlock:
     """The worker's model for this job; that of an earlier job makes room."""
     if key not in _SCORERS:
         _SCORERS.clear()

@@ -69,7 +69,7 @@ def build(spark: SparkSession, files: DataFrame, vocab: DataFrame, examples: Dat
     v = load_vocab(vocab)
     profiles_path = os.path.join(out, "_profiles")
     vectors_path = os.path.join(out, "_vectors")
-    SJ.document_vectors(SJ.latest_text_per_hash(content)).write.mode("overwrite").parquet(vectors_path)
+    SJ.packed_vectors(SJ.latest_text_per_hash(content)).write.mode("overwrite").parquet(vectors_path)
     vectors = spark.read.parquet(vectors_path)
     if profiles is None:
         profiles = SJ.subject_profiles(v, examples, vectors)

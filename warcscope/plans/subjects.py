@@ -28,14 +28,19 @@ from warcscope.sources.tables import SCORES_SCHEMA, read_table
 SIGNIFICANCE = 10.83
 
 
-def collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Document vectors of the latest text per hash, written once under ``out``."""
+def packed_collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Vectors of the latest text per hash, one row per document, written once under ``out``."""
     path = os.path.join(out, "vectors")
     texts = SJ.latest_text_per_hash(read_table(spark, root, "page_content"))
-    SJ.document_vectors(texts).write.mode("overwrite").parquet(path)
+    SJ.packed_vectors(texts).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def collection_vectors(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The same vectors in one row per document and word."""
+    return SJ.unpacked(packed_collection_vectors(spark, root, out))
+
+
 def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | None = None,
                         vectors: DataFrame | None = None) -> DataFrame:
     """Subject profiles from the vocabulary and indexer examples under ``root``."""
@@ -43,14 +48,14 @@ def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | No
     if examples is None:
         examples = read_table(spark, root, "subject_examples")
     if vectors is None:
-        vectors = SJ.document_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
+        vectors = SJ.packed_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
     return SJ.subject_profiles(vocab, examples, vectors, significance=SIGNIFICANCE)
 
 
 def collection_model(spark: SparkSession, root: str, out: str,
                      examples: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(document vectors, subject profiles), both materialised under ``out``."""
-    vectors = collection_vectors(spark, root, out)
+    """(packed document vectors, subject profiles), both materialised under ``out``."""
+    vectors = packed_collection_vectors(spark, root, out)
     path = os.path.join(out, "profiles")
     collection_profiles(spark, root, examples, vectors=vectors).write.mode("overwrite").parquet(path)
     return vectors, spark.read.parquet(path)

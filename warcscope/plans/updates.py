@@ -83,7 +83,7 @@ def subject_model(spark: SparkSession, store: str, vocab: DataFrame, examples: D
     if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
         vectors = os.path.join(store, "model", "vectors")
         texts = SJ.latest_text_per_hash(stored_table(spark, store, "page_content"))
-        SJ.document_vectors(texts).write.mode("overwrite").parquet(vectors)
+        SJ.packed_vectors(texts).write.mode("overwrite").parquet(vectors)
         SJ.subject_profiles(load_vocab(vocab), examples, spark.read.parquet(vectors), significance=SIGNIFICANCE) \
           .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
