@@ -28,7 +28,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from warcscope.functions.dates import run_stamp
@@ -216,30 +215,7 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def score_winner(key, frames, state):
-    """Per (hash, qid): keep the score with the least suggest_date seen so far.
-
-    Emits a change only when the winner is new or replaced by an earlier
-    suggestion (with the score it replaces); repeated rows emit nothing.
-    """
-    best_date = best_score = None
-    for frame in frames:
-        if len(frame):
-            dates = frame["suggest_date"].to_numpy()
-            i = int(dates.argmin())
-            if best_date is None or dates[i] < best_date:
-                best_date, best_score = int(dates[i]), float(frame["score"].to_numpy()[i])
-    if best_date is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and old[0] <= best_date:
-        return
-    state.update((best_date, best_score))
-    yield pd.DataFrame({"hash": [key[0]], "qid": [key[1]],
-                        "old_score": [None if old is None else float(old[1])], "score": [best_score]})
-
-
-CHANGE_SCHEMA = "hash string, qid string, old_score double, score double"
+WINNER_SCHEMA = "hash string, qid string, score double, replaces boolean"
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("domain", T.StringType()), T.StructField("qid", T.StringType()),
     T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()),
@@ -251,26 +227,38 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
                           webpages: DataFrame, max_files: int = 1):
     """Keep the per-site summary current while score files arrive.
 
-    ``webpages`` is the loaded page table. The state store keeps each
-    (hash, qid)'s winning score; a micro-batch sees only winners that are new
-    or replaced. Per-(site, QID) partials (count, sum, max, min) are merged
-    with those changes; a group whose max or min may have been replaced is
-    recomputed exactly from the winner log, cut to its QIDs by a semi-join. The site summary is
-    then the aggregate of the partials, whose size is bounded by sites times
-    subjects, not by score rows.
+    ``webpages`` is the loaded page table. The state store keeps each (hash, qid)'s
+    winning score, with the times of the micro-batches that brought it and the first
+    score; a micro-batch goes on only with winners that it made or replaced itself.
+    Replaced scores are looked up in the log of earlier winners. Per-(site, QID)
+    partials (count, sum, max, min) are merged with those changes; a group whose max
+    or min may have been replaced is recomputed exactly from the winner log, cut to
+    its QIDs by a semi-join. The site summary is then the aggregate of the partials,
+    whose size is bounded by sites times subjects, not by score rows.
     """
     stream = (spark.readStream.schema(SCORES_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(source)).dropna(how="any")
-    changes = stream.groupBy("hash", "qid").applyInPandasWithState(
-        score_winner, CHANGE_SCHEMA, "suggest_date long, score double", "append",
-        GroupStateTimeout.NoTimeout)
+    # Within a micro-batch the current time is one value, also if the batch is repeated after a stop.
+    now = F.current_timestamp()
+    changes = (stream.withColumn("came", now).groupBy("hash", "qid")
+                     .agg(F.min(F.struct("suggest_date", "came", "score")).alias("best"), F.min("came").alias("first"))
+                     .filter(F.col("best.came") == now)
+                     .select("hash", "qid", F.col("best.score").alias("score"), (F.col("first") < now).alias("replaces")))
     winners, partials, snapshots = (os.path.join(out, d) for d in ("winners", "partials", "summary"))
     pages = webpages.select("hash", "domain")
 
     def write(batch: DataFrame, epoch: int) -> None:
         here = os.path.join(winners, f"epoch={epoch}")
-        batch.select("hash", "qid", "score").sortWithinPartitions("qid").write.mode("overwrite").parquet(here)
-        moved = spark.read.parquet(here).select("hash", "qid").join(batch, ["hash", "qid"]).join(pages, "hash")
+        batch.sortWithinPartitions("qid").write.mode("overwrite").parquet(here)
+        fresh = spark.read.schema(WINNER_SCHEMA).parquet(here)
+        replaced = fresh.filter("replaces").select("hash", "qid")
+        old = spark.createDataFrame([], "hash string, qid string, old_score double")
+        any_replaced = not replaced.isEmpty()
+        if any_replaced:
+            old = (spark.read.schema(WINNER_SCHEMA).parquet(winners).filter(F.col("epoch") < epoch)
+                        .join(replaced, ["hash", "qid"], "left_semi")
+                        .groupBy("hash", "qid").agg(F.max_by("score", "epoch").alias("old_score")))
+        moved = fresh.join(old, ["hash", "qid"], "left").join(pages, "hash")
         delta = (moved.groupBy("domain", "qid")
                       .agg(F.sum(F.col("old_score").isNull().cast("long")).alias("dn"),
                            F.sum(F.col("score") - F.coalesce(F.col("old_score"), F.lit(0.0))).alias("dt"),
@@ -287,7 +275,7 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
         stale = (moved.filter(F.col("old_score").isNotNull()).join(prev, ["domain", "qid"])
                       .filter((F.col("old_score") >= F.col("hi")) | (F.col("old_score") <= F.col("lo")))
                       .select("domain", "qid").distinct())
-        if not stale.isEmpty():
+        if any_replaced and not stale.isEmpty():
             log = (spark.read.parquet(winners).join(stale.select("qid").distinct(), "qid", "left_semi")
                         .groupBy("hash", "qid").agg(F.max_by("score", "epoch").alias("score")))
             exact = (log.join(pages, "hash").join(stale, ["domain", "qid"], "left_semi")
@@ -304,7 +292,7 @@ def domain_summary_stream(spark: SparkSession, source: str, out: str, checkpoint
                      F.count(F.lit(1)).alias("unique_label_count"))
                 .write.mode("overwrite").parquet(os.path.join(snapshots, f"epoch={epoch}")))
 
-    return _run(changes.writeStream.foreachBatch(write), checkpoint, max_files)
+    return _run(changes.writeStream.outputMode("update").foreachBatch(write), checkpoint, max_files)
 
 
 def current_summary(spark: SparkSession, out: str) -> DataFrame:
