@@ -3,7 +3,7 @@
 The scorer is a vector-space model kept as tables:
 
 * a document is the L2-normalised vector of sublinear term frequencies
-  ``1 + ln(tf)`` over its words (counted per document, normalised by a window over the document);
+  ``1 + ln(tf)`` over its words (counted and normalised within each document's row);
 * a subject profile is a unit vector built from its label words and from the
   centroid of pages that indexers gave it, with each term weighted by its
   inverse document frequency scaled to (0, 1];

@@ -23,8 +23,6 @@ import datetime as dt
 import os
 import re
 
-import pandas as pd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
