@@ -61,3 +61,21 @@ def test_a_long_chain_is_one_community(spark):
     table = {f"s{k:03d}": {k: 1, k + 1: 1} for k in range(70)} | {"x": {900: 1}, "Y": {901: 2}, "y": {901: 1}}
     found = {x.domain: (x.community, x.members) for x in communities(spark, counts(spark, table), run_dir(spark, "chain-test"), 0.4).collect()}
     assert found == {f"s{k:03d}": ("s000", 70) for k in range(70)} | {"x": ("x", 1), "Y": ("Y", 2), "y": ("Y", 2)}
+
+
+def test_communities_are_those_of_all_pairs(spark):
+    table = vectors(6, 80)
+    name = {x: x for x in table}
+    for a, b in all_pairs(table, 0.8):
+        name = {x: min(name[a], name[b]) if y in (name[a], name[b]) else y for x, y in name.items()}
+    found = communities(spark, counts(spark, table), run_dir(spark, "communities-test"), 0.8, block=7, widest=4).collect()
+    assert {x.domain: (x.community, x.members) for x in found} == {x: (y, list(name.values()).count(y)) for x, y in name.items()}
+
+
+def test_sites_of_one_community_are_not_all_compared(spark):
+    # Made-up sites that write about hardly anything but one subject: all pairs of them are alike.
+    table = {f"s{k:03d}": {0: 20, k + 1: 1} for k in range(150)}
+    folder = run_dir(spark, "communities-test")
+    assert {x.members for x in communities(spark, counts(spark, table), folder).collect()} == {150}
+    compared = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    assert sum(compared.parquet(f"{folder}/{x}/candidates").count() for x in ("hubs", "rest")) < 300
