@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import numpy as np
+from pyspark.sql import functions as F
 from warcscope.llm import near_dedup, sentence_spans, suffix_dedup
 
 
@@ -56,6 +57,13 @@ def test_repeated_passages(spark, documents, prose):
     assert found[3]["version"] == "x"
 
 
+def test_repeated_passages_are_cut_once_for_all_uses(spark, documents, prose):
+    found = sentence_spans.remove_repeated_passages(spark, documents([(1, prose(60)), (2, prose(60))]))
+    kept = found.filter((F.col("n_removed_bytes") == 0) | F.col("text").rlike(r"\S"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_repeated_passages_in_mid_sentence(spark, documents, prose):
     plain = lambda count: prose(count).replace(".", "")
     texts, passages = {}, {}

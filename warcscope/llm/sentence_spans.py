@@ -125,7 +125,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sentences: in
     found = found.select(*[F.col(x).alias(f"_found_{x}") for x in found.columns])
     joined = docs.join(found, F.col(id_column).eqNullSafe(F.col("_found_id"))
                        & (F.hash(text_column) == F.col("_found_version")), "left")
-    remove = F.udf(cut, "string", useArrow=True)
+    # A filter on the text would otherwise cut it once more, in a second Python worker for each task.
+    remove = F.udf(cut, "string", useArrow=True).asNondeterministic()
     text = F.when(F.col("_found_starts").isNull(), F.col(text_column)).otherwise(
         remove(text_column, "_found_starts", "_found_ends"))
     left = joined.withColumn("_found_text", text)
