@@ -34,3 +34,14 @@ def test_case_order_and_repeats_change_nothing(spark, index):
     assert not by_search["nosuchword"] and not by_search[""]
     one = [(r["rank"], r["hash"], round(r["score"], 9)) for r in search_one(spark, index, searches[0]).collect()]
     assert sorted(one) == sorted(by_search[searches[0]])
+
+
+def test_texts_out_of_reach_are_dropped_early(spark):
+    # 500 made-up texts of different lengths share a word: only the best ten go on.
+    texts = spark.range(500).selectExpr("concat('h', id) AS hash", "concat('shared', repeat(' filler', int(id))) AS text")
+    folder, out = run_dir(spark, "search-test"), run_dir(spark, "search-test")
+    build_index(texts, folder)
+    found = search_many(spark, folder, spark.createDataFrame([("shared",)], "search string"), out).collect()
+    assert sorted((x["rank"], x["hash"]) for x in found) == [(k + 1, f"h{k}") for k in range(10)]
+    assert spark.read.parquet(f"{out}/seen").count() == 500
+    assert 10 <= spark.read.parquet(f"{out}/able").count() < 20

@@ -75,10 +75,12 @@ def search_many(spark: SparkSession, folder: str, searches: DataFrame, out: str,
         frame.write.parquet(os.path.join(out, name))
         return spark.read.parquet(os.path.join(out, name))
 
-    asked = stored(searches.select("search").distinct().select("search", search_words(F.col("search")).alias("words")), "asked")
+    asked = stored(searches.select("search").distinct().select("search", search_words(F.col("search")).alias("terms")), "asked")
+    # Each set of words has a short number: it stands in every row that is moved for a search.
+    numbered = stored(asked.select("terms").distinct().withColumn("words", F.monotonically_increasing_id()), "numbered")
     index = spark.read.parquet(os.path.join(folder, "words"))
     postings = spark.read.parquet(os.path.join(folder, "postings"))
-    parts = asked.select("words").distinct().select("words", F.explode("words").alias("word")).join(index, "word")
+    parts = numbered.select("words", F.explode("terms").alias("word")).join(index, "word")
     rarest = F.row_number().over(Window.partitionBy("words").orderBy("texts", "word")) == 1
     parts = stored(parts.withColumn("early", rarest | (F.col("texts") <= first_texts)), "parts")
 
@@ -88,12 +90,15 @@ def search_many(spark: SparkSession, folder: str, searches: DataFrame, out: str,
     seen = stored(products(parts.filter("early").select("words", "word", "weight"), postings), "seen")
     late = parts.filter("not early")
     room = late.groupBy("words").agg(F.sum("most").alias("room"))
-    last = _ranked(seen, n).filter(F.col("rank") == n).select("words", F.col("score").alias("last"))
-    bounds = room.join(last, "words", "left").select("words", "room", (F.coalesce("last", F.lit(0.0)) - 1e-5).alias("last"))
+    last = _ranked(seen, n).filter(F.col("rank") == n).select("words", (F.col("score") - 1e-5).alias("last"))
+    bounds = stored(last.join(room, "words", "full").select("words", F.coalesce("room", F.lit(0.0)).alias("room"),
+                                                            F.coalesce("last", F.lit(0.0)).alias("last")), "bounds")
+    # Texts that can't reach the best any more go here, before anything else is looked up or moved.
+    able = stored(seen.join(bounds, "words", "left").filter("last IS NULL OR score + room >= last")
+                      .select("words", "hash", "score", F.coalesce(F.expr("room < last"), F.lit(False)).alias("sure")), "able")
     unsure = late.join(bounds.filter("room >= last").select("words"), "words", "left_semi")
-    able = seen.join(bounds.filter("room < last"), "words").filter("score + room >= last").select("words", "hash")
-    looked_up = able.join(late.select("words", "word", "weight"), "words").join(postings, ["word", "hash"])
+    looked_up = able.filter("sure").join(late.select("words", "word", "weight"), "words").join(postings, ["word", "hash"])
     more = looked_up.select("words", "hash", (F.col("gain") * F.col("weight")).alias("score"))
-    everything = seen.unionByName(more).unionByName(products(unsure.select("words", "word", "weight"), postings))
+    everything = able.drop("sure").unionByName(more).unionByName(products(unsure.select("words", "word", "weight"), postings))
     best = _ranked(everything.groupBy("words", "hash").agg(F.sum("score").alias("score")), n)
-    return asked.join(best, "words").select("search", "rank", "hash", "score")
+    return asked.join(numbered, "terms").join(best, "words").select("search", "rank", "hash", "score")
