@@ -234,28 +234,39 @@ def _best_of_block(folder: str, limit: int) -> Callable[[Iterator[pa.RecordBatch
     return run
 
 
-def best_subjects(vectors: DataFrame, profiles: DataFrame, limit: int = 5, thousand_rows: int = 8000) -> DataFrame:
-    """(hash, qid, score, rank): the ``limit`` best rows of :func:`score_vectors` per document.
-
-    ``vectors`` may be packed, which saves gathering each document's words. The profiles are
-    written once under the shared working folder, where workers read them, in blocks of
-    about ``thousand_rows`` thousand rows. Each block takes a pass over the documents.
-    """
+def profile_blocks(profiles: DataFrame, thousand_rows: int = 8000) -> list[str]:
+    """Write the profiles once under the shared working folder, where workers read them, in
+    blocks of about ``thousand_rows`` thousand rows. Returns the blocks' folders."""
     spark = profiles.sparkSession
     folder = run_dir(spark, "profile_blocks")
-    profiles.write.parquet(os.path.join(folder, "all"))
-    stored = spark.read.parquet(os.path.join(folder, "all"))
+    whole = os.path.join(folder, "all")
+    profiles.write.parquet(whole)
+    stored = spark.read.parquet(whole)
     blocks = max(1, math.ceil(stored.count() / (1000 * thousand_rows)))
+    if blocks == 1:
+        return [whole]
+    paths = [os.path.join(folder, f"block-{k}") for k in range(blocks)]
+    for k, path in enumerate(paths):
+        stored.filter(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == k).write.parquet(path)
+    return paths
+
+
+def best_in_blocks(vectors: DataFrame, blocks: list[str], limit: int = 5) -> DataFrame:
+    """:func:`best_subjects` with profiles that :func:`profile_blocks` has written.
+
+    Each block takes a pass over the documents."""
     if "words" not in vectors.columns:
         vectors = vectors.groupBy("hash").agg(F.collect_list(F.struct("term", "w")).alias("words"))
-    found = []
-    for k in range(blocks):
-        path = os.path.join(folder, "all")
-        if blocks > 1:
-            path = os.path.join(folder, f"block-{k}")
-            stored.filter(F.pmod(F.xxhash64("qid"), F.lit(blocks)) == k).write.parquet(path)
-        found.append(vectors.mapInArrow(_best_of_block(path, limit), "hash string, qid string, score double, rank int"))
-    return found[0] if blocks == 1 else top_subjects(reduce(DataFrame.unionByName, found).drop("rank"), limit)
+    found = [vectors.mapInArrow(_best_of_block(path, limit), "hash string, qid string, score double, rank int") for path in blocks]
+    return found[0] if len(found) == 1 else top_subjects(reduce(DataFrame.unionByName, found).drop("rank"), limit)
+
+
+def best_subjects(vectors: DataFrame, profiles: DataFrame, limit: int = 5, thousand_rows: int = 8000) -> DataFrame:
+    """(hash, qid, score, rank): the ``limit`` best rows of :func:`score_vectors` per document.
+
+    ``vectors`` may be packed, which saves gathering each document's words.
+    """
+    return best_in_blocks(vectors, profile_blocks(profiles, thousand_rows), limit)
 
 
 def top_subjects(scored: DataFrame, limit: int = 5, threshold: float = 0.0) -> DataFrame:

@@ -48,7 +48,8 @@ def collection_profiles(spark: SparkSession, root: str, examples: DataFrame | No
     if examples is None:
         examples = read_table(spark, root, "subject_examples")
     if vectors is None:
-        vectors = SJ.packed_vectors(SJ.latest_text_per_hash(read_table(spark, root, "page_content")))
+        # Written once: the profiles need them several times.
+        vectors = packed_collection_vectors(spark, root, run_dir(spark, "collection_profiles"))
     return SJ.subject_profiles(vocab, examples, vectors, significance=SIGNIFICANCE)
 
 

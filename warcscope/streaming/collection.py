@@ -10,7 +10,7 @@ adding to it: restarts neither lose nor repeat rows.
   usable batch with the latest ``sent_at`` in Spark's state store (a
   streaming ``max_by`` aggregate in update mode) and logs each change.
 * :func:`index_content_stream` scores arriving page texts not yet scored,
-  keeping the set of scored pages in the state store.
+  leaving out the pages that earlier micro-batches noted.
 * :func:`domain_summary_stream` keeps each (page, subject) winner in the
   state store and merges only changed winners into per-site partials.
 * :func:`reader_row_stream` extracts English main text from arriving
@@ -26,12 +26,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from warcscope.functions.dates import run_stamp
 from warcscope.operators import subjects as SJ
 from warcscope.operators.pages import distinct_records
 from warcscope.plans.captures import reader_rows
+from warcscope.session import run_dir
 from warcscope.sources.tables import SCORES_SCHEMA
 
 SUGGESTIONS_SCHEMA = T.StructType([
@@ -131,42 +131,7 @@ CONTENT_SCHEMA = T.StructType([
     T.StructField("hash", T.StringType()), T.StructField("text", T.StringType()),
     T.StructField("extract_date", T.LongType()),
 ])
-
-
-class FirstUnscoredText(StatefulProcessor):
-    """Per hash, passes the latest non-null text once, unless the hash is scored.
-
-    The state store holds one flag per hash that was scored before the stream
-    started (the initial state) or offered to the scorer since, so skipping
-    scored pages costs a state lookup per arriving hash rather than a scan of
-    the score table per micro-batch.
-    """
-
-    def init(self, handle) -> None:
-        self.seen = handle.getValueState("seen", "flag boolean")
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        self.seen.update((True,))
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.seen.exists():
-            return
-        best = None
-        for frame in rows:
-            frame = frame[frame["text"].notna()]
-            if len(frame):
-                latest = frame.sort_values("extract_date", kind="stable").iloc[-1:]
-                if best is None or latest["extract_date"].iloc[0] > best["extract_date"].iloc[0]:
-                    best = latest
-        if best is not None:
-            self.seen.update((True,))
-            yield best[["hash", "text", "extract_date"]]
-
-    def close(self) -> None:
-        pass
-
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PAGE_KEY_SCHEMA = T.StructType([T.StructField("hash", T.StringType())])
 
 
 def index_content_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -174,29 +139,33 @@ def index_content_stream(spark: SparkSession, source: str, out: str, checkpoint:
                          at: dt.datetime | None = None, max_files: int = 1, limit: int = 5):
     """Score arriving page texts and append up to ``limit`` subjects each.
 
-    A stateful step keyed by hash lets each page through once (its latest
-    text in the micro-batch), and never a page of ``existing`` scores; each
-    micro-batch then scores what passed and writes its own epoch folder. The
-    per-hash state needs the RocksDB state store, which is selected for the
-    session if another provider is set.
+    Each page is scored once, by its latest text in the micro-batch that first brings
+    one, and never if ``existing`` has scores of it. Each micro-batch notes the pages it
+    brought under ``out``, and later ones leave these out by a join on page keys alone.
+    The profiles are laid out for scoring once, not for each micro-batch.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stamp = run_stamp(at)
     stream = (spark.readStream.schema(CONTENT_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(source))
-    initial = None
+    scored = None
     if existing is not None:
-        initial = existing.select("hash").filter(F.col("hash").isNotNull()).distinct().groupBy("hash")
-    fresh = stream.filter(F.col("hash").isNotNull()).groupBy("hash").transformWithStateInPandas(
-        FirstUnscoredText(), CONTENT_SCHEMA, "append", "None", initialState=initial)
-    log = os.path.join(out, "log")
+        path = os.path.join(run_dir(spark, "index_content_stream"), "scored")
+        existing.select("hash").filter(F.col("hash").isNotNull()).distinct().write.parquet(path)
+        scored = spark.read.schema(PAGE_KEY_SCHEMA).parquet(path)
+    blocks = SJ.profile_blocks(profiles)
+    log, offered = os.path.join(out, "log"), os.path.join(out, "offered")
 
     def write(batch: DataFrame, epoch: int) -> None:
-        rows = SJ.suggest_subjects(batch, profiles, limit).withColumn("suggest_date", stamp)
-        rows.write.mode("overwrite").parquet(os.path.join(log, f"epoch={epoch}"))
-
-    return _run(fresh.writeStream.foreachBatch(write), checkpoint, max_files)
+        texts = SJ.latest_text_per_hash(batch)
+        for done in (scored, read_epochs(spark, offered, PAGE_KEY_SCHEMA, below=epoch)):
+            if done is not None:
+                texts = texts.join(done, "hash", "left_anti")
+        rows = SJ.best_in_blocks(SJ.packed_vectors(texts), blocks, limit).select("hash", "qid", "score")
+        rows.withColumn("suggest_date", stamp).write.mode("overwrite").parquet(os.path.join(log, f"epoch={epoch}"))
+        brought = batch.filter(F.col("text").isNotNull() & F.col("hash").isNotNull()).select("hash").distinct()
+        brought.write.mode("overwrite").parquet(os.path.join(offered, f"epoch={epoch}"))
+
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, max_files)
 
 
 def indexed_scores(spark: SparkSession, out: str) -> DataFrame:
